@@ -387,42 +387,49 @@ def latest_facility_records(raw: DataFrame) -> DataFrame:
     return latest.withColumn("__name", upper_trim("facility_name"))
 
 
-def match_facilities(records: DataFrame) -> DataFrame:
+def match_facilities(records: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Pair OMS and VEMS facility records: by code first, then by name among the rest;
     each record joins at most one match. Returns (oms, vems, match_method, confidence).
 
     Both passes are equi-joins on (key, rank of the record within the key).
     """
-    cols = [c for c in records.columns if c != "source_system"]
-    oms = records.where(F.col("source_system") == "OMS").select(F.struct(*cols).alias("oms"))
-    vems = records.where(F.col("source_system") == "VEMS").select(F.struct(*cols).alias("vems"))
+    g = list(group)
+    cols = [c for c in records.columns if c != "source_system" and c not in g]
+    oms = records.where(F.col("source_system") == "OMS").select(*g, F.struct(*cols).alias("oms"))
+    vems = records.where(F.col("source_system") == "VEMS").select(*g, F.struct(*cols).alias("vems"))
 
     def paired(o: DataFrame, v: DataFrame, key: str) -> DataFrame:
         # The k-th OMS record of a key meets the k-th VEMS record of that key, so
         # every record joins at most one partner and no pairs are multiplied.
         from pyspark.sql import Window
 
-        ro = o.withColumn("__ko", F.row_number().over(Window.partitionBy(f"oms.{key}").orderBy("oms.source_record_id")))
-        rv = v.withColumn("__kv", F.row_number().over(Window.partitionBy(f"vems.{key}").orderBy("vems.source_record_id")))
+        ro = o.withColumn("__ko", F.row_number().over(Window.partitionBy(*g, f"oms.{key}").orderBy("oms.source_record_id")))
+        rv = v.withColumn("__kv", F.row_number().over(Window.partitionBy(*g, f"vems.{key}").orderBy("vems.source_record_id")))
+        rv = rv.select(*[F.col(c).alias(f"__v_{c}") for c in g], "vems", "__kv")
         cond = (F.col(f"oms.{key}") == F.col(f"vems.{key}")) & (F.col("__ko") == F.col("__kv"))
-        return ro.join(rv, cond).drop("__ko", "__kv")
+        for c in g:
+            cond = cond & (F.col(c) == F.col(f"__v_{c}"))
+        return ro.join(rv, cond).select(*g, "oms", "vems")
 
     by_code = paired(oms, vems, "facility_code")
-    rest_o = oms.join(by_code.select(F.col("oms.source_record_id").alias("__id")),
-                      F.col("oms.source_record_id") == F.col("__id"), "left_anti")
-    rest_v = vems.join(by_code.select(F.col("vems.source_record_id").alias("__id")),
-                       F.col("vems.source_record_id") == F.col("__id"), "left_anti")
+    def without(side: DataFrame, name: str, used: DataFrame) -> DataFrame:
+        ids = used.select(*[F.col(c).alias(f"__g_{c}") for c in g], F.col(f"{name}.source_record_id").alias("__id"))
+        cond = F.col(f"{name}.source_record_id") == F.col("__id")
+        for c in g:
+            cond = cond & (F.col(c) == F.col(f"__g_{c}"))
+        return side.join(ids, cond, "left_anti")
+
+    rest_o = without(oms, "oms", by_code)
+    rest_v = without(vems, "vems", by_code)
     by_name = paired(rest_o, rest_v, "__name")
     matched = by_code.withColumn("match_method", F.lit("CODE_MATCH")).unionByName(
         by_name.withColumn("match_method", F.lit("NAME_MATCH"))
     )
-    ids_o = matched.select(F.col("oms.source_record_id").alias("__id"))
-    ids_v = matched.select(F.col("vems.source_record_id").alias("__id"))
-    only_o = rest_o.join(ids_o, F.col("oms.source_record_id") == F.col("__id"), "left_anti").select(
-        "oms", F.lit(None).cast(vems.schema["vems"].dataType).alias("vems"), F.lit("OMS_ONLY").alias("match_method")
+    only_o = without(rest_o, "oms", by_name).select(
+        *g, "oms", F.lit(None).cast(vems.schema["vems"].dataType).alias("vems"), F.lit("OMS_ONLY").alias("match_method")
     )
-    only_v = rest_v.join(ids_v, F.col("vems.source_record_id") == F.col("__id"), "left_anti").select(
-        F.lit(None).cast(oms.schema["oms"].dataType).alias("oms"), "vems", F.lit("VEMS_ONLY").alias("match_method")
+    only_v = without(rest_v, "vems", by_name).select(
+        *g, F.lit(None).cast(oms.schema["oms"].dataType).alias("oms"), "vems", F.lit("VEMS_ONLY").alias("match_method")
     )
     out = matched.unionByName(only_o).unionByName(only_v)
     conf = F.when(F.col("match_method") == "CODE_MATCH", 100).when(F.col("match_method") == "NAME_MATCH", 95).otherwise(90)
@@ -442,7 +449,9 @@ def golden_facilities(pairs: DataFrame) -> DataFrame:
 
     master = F.coalesce(F.col("oms.facility_code"), F.col("vems.facility_code"),
                         F.concat(F.lit("VEMS-"), F.col("vems.source_record_id")))
+    keep = [c for c in pairs.columns if c not in ("oms", "vems", "match_method", "match_confidence")]
     g = pairs.select(
+        *keep,
         master.alias("master_facility_id"),
         oms_first("facility_code").alias("facility_code"),
         oms_first("facility_name").alias("facility_name"),
