@@ -34,7 +34,7 @@ AS_OF = "2026-01-15"
 
 VETERAN_FIELDS = (
     "source_record_id", "first_name", "last_name", "date_of_birth", "email", "phone_primary", "state",
-    "zip_code", "country", "disability_rating", "service_connected_flag", "combat_veteran_flag",
+    "zip_code", "country", "disability_rating", "service_connected_flag", "combat_veteran_flag", "service_branch",
 )
 
 
@@ -92,6 +92,7 @@ def golden_veterans(pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         record_hash(raw_first, raw_last, raw_dob, raw_rating, raw_email, raw_phone).alias("record_hash"),
         _pick("service_connected_flag").alias("service_connected_flag"),
         _pick("combat_veteran_flag").alias("combat_veteran_flag"),
+        upper_trim(_pick("service_branch")).alias("service_branch"),
     )
     return g.withColumns({"dq_score": score(VETERAN_RULES), "dq_issues": issues(VETERAN_RULES)})
 
