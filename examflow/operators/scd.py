@@ -37,23 +37,27 @@ def batch_order(raw: DataFrame) -> DataFrame:
 
 
 def running_source_state(
-    keyed: DataFrame, key: str, fields: Sequence[str], steps: DataFrame, sources: Sequence[str] = ("OMS", "VEMS")
+    keyed: DataFrame, key: str, fields: Sequence[str], steps: DataFrame | None = None,
+    sources: Sequence[str] = ("OMS", "VEMS"),
 ) -> DataFrame:
-    """For every (key, batch that carries the key): each source's newest row among all
-    batches up to that one, as structs named after the sources in lower case.
+    """For every (key, step that carries the key): each source's newest row among all
+    steps up to that one, as structs named after the sources in lower case.
 
-    Rows are first reduced to one per (key, batch) with a partial aggregate, so a
-    key's window holds at most one row per batch, however many rows a batch has.
+    Steps are batches from ``batch_order`` joined on batch_id; with ``steps=None`` the
+    rows already carry ``step`` and ``batch_ts`` columns (for example the extraction
+    time itself). Rows are first reduced to one per (key, step) with a partial
+    aggregate, so a key's window holds at most one row per step.
     """
-    per_batch = keyed.groupBy(key, "batch_id").agg(*[
+    if steps is not None:
+        keyed = keyed.join(F.broadcast(steps.select("batch_id", "batch_ts", "step")), "batch_id")
+    per_step = keyed.groupBy(key, "step", "batch_ts").agg(*[
         F.max(F.when(F.col("source_system") == s, F.struct(F.col("extraction_timestamp"), *[F.col(f) for f in fields]))).alias(
             s.lower()
         )
         for s in sources
     ])
-    with_steps = per_batch.join(F.broadcast(steps.select("batch_id", "batch_ts", "step")), "batch_id")
     w = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    return with_steps.select(key, "batch_id", "batch_ts", "step", *[F.max(s.lower()).over(w).alias(s.lower()) for s in sources])
+    return per_step.select(key, "batch_ts", "step", *[F.max(s.lower()).over(w).alias(s.lower()) for s in sources])
 
 
 def _changed(cols: Sequence[str], w) -> Column:

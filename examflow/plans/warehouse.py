@@ -43,12 +43,19 @@ VERSION_TIME_COLUMNS = ("effective_start", "effective_end", "is_current")
 
 # ---------------------------------------------------------------- veteran dimension
 
-def veteran_dimension(raw: DataFrame) -> DataFrame:
+def veteran_dimension(raw: DataFrame, by_extraction_time: bool = False) -> DataFrame:
     """Type-2 veteran versions over all batches: a version opens when the staged record hash
-    of an SSN seen in a batch differs from its current version."""
+    of an SSN seen in a batch differs from its current version.
+
+    With ``by_extraction_time`` every distinct extraction time is a batch of its own.
+    """
     keyed = raw.withColumn("veteran_ssn", clean_ssn("veteran_ssn")).where(F.col("veteran_ssn").isNotNull())
-    states = running_source_state(keyed, "veteran_ssn", VETERAN_FIELDS, batch_order(raw))
-    golden = golden_veterans(states, extra=("batch_id", "batch_ts", "step"))
+    if by_extraction_time:
+        keyed = keyed.withColumns({"step": F.col("extraction_timestamp"), "batch_ts": F.col("extraction_timestamp")})
+        states = running_source_state(keyed, "veteran_ssn", VETERAN_FIELDS)
+    else:
+        states = running_source_state(keyed, "veteran_ssn", VETERAN_FIELDS, batch_order(raw))
+    golden = golden_veterans(states, extra=("batch_ts", "step"))
     return versions_from_states(golden, ["veteran_ssn"], "step", "batch_ts", ["record_hash"])
 
 
@@ -85,7 +92,7 @@ EVALUATOR_TRACKED = (
 def evaluator_dimension(raw: DataFrame, mappings: DataFrame, as_of=AS_OF) -> DataFrame:
     keyed = raw.withColumn("evaluator_npi", blank_to_null("evaluator_npi")).where(F.col("evaluator_npi").isNotNull())
     states = running_source_state(keyed, "evaluator_npi", EVALUATOR_FIELDS, batch_order(raw))
-    golden = golden_evaluators(states, mappings, as_of, extra=("batch_id", "batch_ts", "step"))
+    golden = golden_evaluators(states, mappings, as_of, extra=("batch_ts", "step"))
     return versions_from_states(golden, ["evaluator_npi"], "step", "batch_ts", list(EVALUATOR_TRACKED))
 
 
