@@ -37,8 +37,9 @@ def issues(rules: list[Rule], sep: str = "; ") -> Column:
     return F.when(F.length(joined) > 0, joined)
 
 
-def not_null(c: str) -> Column:
-    return F.col(c).isNotNull()
+def not_null(c: str) -> str:
+    """Condition text: the column is present."""
+    return f"{c} IS NOT NULL"
 
 
 # Weights of the golden veteran record (sum 100).
@@ -49,7 +50,7 @@ VETERAN_RULES = [
     Rule("date_of_birth", not_null("date_of_birth"), 15, "Missing DOB"),
     Rule("email", not_null("email"), 10, "Missing email"),
     Rule("phone", not_null("phone"), 10, "Missing phone"),
-    Rule("disability_rating", F.col("disability_rating").between(0, 100), 10, "Invalid disability rating"),
+    Rule("disability_rating", "disability_rating BETWEEN 0 AND 100", 10, "Invalid disability rating"),
     Rule("state", not_null("state"), 5, "Missing state"),
 ]
 
@@ -59,7 +60,7 @@ EVALUATOR_RULES = [
     Rule("first_name", not_null("first_name"), 15, "Missing first name"),
     Rule("last_name", not_null("last_name"), 15, "Missing last name"),
     Rule("specialty", not_null("specialty_code"), 15, "Unmapped specialty"),
-    Rule("va_certified", F.col("va_certified_flag"), 15, "Not VA certified"),
+    Rule("va_certified", "va_certified_flag", 15, "Not VA certified"),
     Rule("credentials", not_null("credentials"), 10, "Missing credentials"),
     Rule("license_expiration", not_null("license_expiration_date"), 10, "Missing licence expiry"),
 ]
@@ -73,5 +74,5 @@ FACILITY_RULES = [
     Rule("phone", not_null("phone"), 10, "Missing phone"),
     Rule("email", not_null("email"), 10, "Missing email"),
     Rule("time_zone", not_null("time_zone"), 10, "Missing time zone"),
-    Rule("active", F.col("active_flag"), 5, "Inactive"),
+    Rule("active", "active_flag", 5, "Inactive"),
 ]
