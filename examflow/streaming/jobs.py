@@ -24,15 +24,17 @@ from examflow.streaming.state import VersionedTable, run_available, run_folder
 FILES_PER_TRIGGER = 4
 
 
-def _stream_source(spark: SparkSession, df: DataFrame, root: str, schema) -> DataFrame:
-    """Deliver ``df`` as monthly files under ``root`` and open it as a file stream."""
-    write_by_period(df, f"{root}/source")
+def _stream_source(spark: SparkSession, df: DataFrame, root: str, schema, deliver: bool = True) -> DataFrame:
+    """Deliver ``df`` as monthly files under ``root/source`` (unless the files are already
+    delivered there) and open that folder as a file stream."""
+    if deliver:
+        write_by_period(df, f"{root}/source")
     return (spark.readStream.schema(schema.add("_period", "string")).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
             .parquet(f"{root}/source").drop("_period"))
 
 
-def _extract_stream(spark: SparkSession, folder: str, entity: str, root: str) -> DataFrame:
-    return _stream_source(spark, read_table(spark, folder, entity), root, declared_schema(entity))
+def _extract_stream(spark: SparkSession, folder: str, entity: str, root: str, deliver: bool = True) -> DataFrame:
+    return _stream_source(spark, read_table(spark, folder, entity), root, declared_schema(entity), deliver)
 
 
 # ---------------------------------------------------------------- newest row per request (lookback)
@@ -42,7 +44,7 @@ LATEST_SCHEMA = ("exam_request_id string, extraction_timestamp timestamp_ntz, __
 
 
 def stream_latest_requests(spark: SparkSession, folder: str, as_of="2026-01-14 23:59:59", lookback_days: int = 7,
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, deliver: bool = True) -> DataFrame:
     """Newest row per exam request within a 7-day lookback, refreshed from a stream.
 
     Rows older than the lookback can never be the newest row of a key inside it, so
@@ -50,7 +52,7 @@ def stream_latest_requests(spark: SparkSession, folder: str, as_of="2026-01-14 2
     with an older timestamp never replaces a newer one."""
     root = root or run_folder(spark, "latest_requests")
     start = as_ts(as_of) - F.expr(f"INTERVAL {lookback_days} DAYS")
-    stream = _extract_stream(spark, folder, "exam_request_extracts", root).where(F.col("extraction_timestamp") >= start)
+    stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver).where(F.col("extraction_timestamp") >= start)
     target = VersionedTable(spark, f"{root}/target", LATEST_SCHEMA)
     cols = ["source_record_id", "source_system", "request_status", "facility_code"]
 
@@ -102,11 +104,11 @@ def request_change_feed(requests: DataFrame) -> DataFrame:
 APPLIED_SCHEMA = "exam_request_id string, seq bigint, request_status string, deleted boolean"
 
 
-def stream_apply_request_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_apply_request_changes(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Apply the request change stream to a target: upsert inserts and updates, remove on deletes."""
     root = root or run_folder(spark, "apply_changes")
     feed = request_change_feed(Extracts(spark, folder).exam_request_extracts)
-    stream = _stream_source(spark, feed, root, feed.schema)
+    stream = _stream_source(spark, feed, root, feed.schema, deliver)
     target = VersionedTable(spark, f"{root}/target", APPLIED_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -125,12 +127,12 @@ FACT_SCHEMA = ("evaluation_id string, medical_condition_code string, extraction_
                "evaluation_cost_amount decimal(10,2), facility_known boolean, evaluator_known boolean")
 
 
-def stream_append_evaluation_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_append_evaluation_facts(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Evaluation facts from a stream with facility and evaluator lookups (stream-static
     joins), one row per (evaluation, condition) from its first row, exactly once."""
     root = root or run_folder(spark, "evaluation_facts")
     ex = Extracts(spark, folder)
-    stream = _extract_stream(spark, folder, "evaluation_extracts", root)
+    stream = _extract_stream(spark, folder, "evaluation_extracts", root, deliver)
     stream = flag_known(stream, ex.facility_extracts.select("facility_code"), F.col("facility_code"), "facility_known")
     stream = flag_known(stream, ex.evaluator_extracts.select(F.trim("evaluator_npi")), F.trim(F.col("evaluator_npi")),
                         "evaluator_known")
@@ -189,13 +191,13 @@ def audit_rows(history: DataFrame) -> DataFrame:
         F.col("e.old_value").cast("string").alias("old_value"), F.col("e.new_value").cast("string").alias("new_value"))
 
 
-def stream_request_change_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_request_change_audit(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Audit of every change of the watched request columns, from the extract stream.
 
     The per-request history is kept in the target; each micro-batch recomputes the audit
     of the requests it touches only, so rows arriving late still land in order."""
     root = root or run_folder(spark, "change_audit")
-    stream = _extract_stream(spark, folder, "exam_request_extracts", root)
+    stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
     history = VersionedTable(spark, f"{root}/history", HISTORY_SCHEMA)
     audit = VersionedTable(spark, f"{root}/audit", AUDIT_SCHEMA)
 
@@ -230,11 +232,11 @@ def classify_arrivals(history: DataFrame, late_days: int = 7) -> DataFrame:
                           cls.alias("arrival_class"), days_late.cast("int").alias("days_late"))
 
 
-def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Classify arriving request rows (new, update, late-arriving, current), upsert the
     request fact with the newest status and keep the arrival log."""
     root = root or run_folder(spark, "late_facts")
-    stream = _extract_stream(spark, folder, "exam_request_extracts", root)
+    stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
     history = VersionedTable(spark, f"{root}/history", HISTORY_SCHEMA)
     log = VersionedTable(spark, f"{root}/arrivals", CLASS_SCHEMA)
     fact = VersionedTable(spark, f"{root}/fact", "exam_request_id string, extraction_timestamp timestamp_ntz, "
@@ -281,13 +283,13 @@ def late_arrival_summary(spark: SparkSession, folder: str, alert_rows: int = 50)
 METRICS_SCHEMA = "batch_id string, rows bigint, invalid_rows bigint, completed bigint, cancelled bigint, flagged boolean"
 
 
-def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Per source batch of streamed appointment rows: invalid rows, completed and cancelled
     counts and a flag. Spark's streaming aggregation keeps the per-batch counts in its
     state store; each micro-batch's updated rows replace theirs in the target."""
     root = root or run_folder(spark, "batch_metrics")
     ex = Extracts(spark, folder)
-    stream = _extract_stream(spark, folder, "appointment_extracts", root)
+    stream = _extract_stream(spark, folder, "appointment_extracts", root, deliver)
     m = active_code_map(ex.code_mappings, "APPOINTMENT_STATUS").select(
         F.col("source_system").alias("__ms"), F.col("source_code").alias("__mc"), F.col("standard_code").alias("status"))
     s = stream.join(m, (F.col("source_system") == F.col("__ms")) & (F.col("appointment_status") == F.col("__mc")), "left")
@@ -309,7 +311,7 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
 
 # ---------------------------------------------------------------- streaming golden veteran dimension
 
-def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Golden veteran records from both sources' streams, versioned in a type-2 dimension.
 
     The raw rows of each SSN are kept in the target's history; a micro-batch recomputes
@@ -317,7 +319,7 @@ def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | No
     so a change from one source never blanks the other source's fields."""
     root = root or run_folder(spark, "golden_veterans")
     schema = declared_schema("veteran_extracts")
-    stream = _extract_stream(spark, folder, "veteran_extracts", root)
+    stream = _extract_stream(spark, folder, "veteran_extracts", root, deliver)
     history = VersionedTable(spark, f"{root}/history", schema)
     dim_schema = ("veteran_ssn string, version_number int, record_hash string, effective_start timestamp_ntz, "
                   "effective_end timestamp_ntz, is_current boolean")
