@@ -26,10 +26,13 @@ def exact_percentiles(
     """
     g = list(groups)
     hist = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("__cnt"))
-    w = Window.partitionBy(*g).orderBy(value) if g else Window.orderBy(value)
-    ranked = hist.withColumn("__cum", F.sum("__cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = hist.groupBy(*g).agg(F.sum("__cnt").alias("measured"))
-    joined = ranked.join(totals, g, "inner") if g else ranked.crossJoin(totals)
+    part = Window.partitionBy(*g) if g else Window.partitionBy()
+    # Both windows share the partitioning of the histogram's groups, and so does the
+    # final aggregate: one exchange after the histogram.
+    joined = hist.withColumns({
+        "__cum": F.sum("__cnt").over(part.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+        "measured": F.sum("__cnt").over(part),
+    })
     aggs = [F.first("measured").alias("measured")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("measured") - 1)

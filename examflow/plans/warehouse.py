@@ -36,6 +36,7 @@ from examflow.plans.staging import (
     match_facilities,
     staged_veterans,
 )
+from examflow.session import checkpoint_dir
 from examflow.sources.tables import Extracts
 
 VERSION_TIME_COLUMNS = ("effective_start", "effective_end", "is_current")
@@ -132,7 +133,9 @@ def facility_states(raw: DataFrame) -> DataFrame:
         "source_system", "source_record_id", *FACILITY_FIELDS,
         F.explode(F.sequence(F.col("step"), F.coalesce(F.col("__next") - 1, F.col("__last")))).alias("step"),
     )
-    records = records.withColumn("__name", upper_trim("facility_name"))
+    # The per-batch records feed several joins of the matching; materialise them once.
+    checkpoint_dir(raw.sparkSession)
+    records = records.withColumn("__name", upper_trim("facility_name")).checkpoint()
     golden = golden_facilities(match_facilities(records, group=("step",)))
     return golden.join(F.broadcast(steps.select("step", "batch_ts")), "step")
 
