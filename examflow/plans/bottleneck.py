@@ -214,12 +214,15 @@ def qa_rollup(qa_events: DataFrame) -> DataFrame:
         F.max(F.when(review & (outcome == "APPROVED"), F.col("event_timestamp"))).alias("__last_approval"),
         F.min(F.when(t == "DELIVERED_TO_VA", F.col("event_timestamp"))).alias("first_delivery"),
         F.max(F.when(review & (outcome == "CLARIFICATION_REQUESTED"), True)).alias("__clar"),
+        F.min(F.when(review & (outcome == "DEFICIENCY_FOUND") & F.col("deficiency_category").isNotNull(),
+                     F.struct("event_timestamp", "deficiency_category")))["deficiency_category"].alias("first_deficiency"),
     ).select(
         "evaluation_id", "cycles", "deficiencies", "clarifications", "first_pass", "mean_quality_score",
         hours_between("__first_submit", "__last_approval").alias("hours_to_approval"),
         F.col("__first_submit").alias("first_submission"),
         "first_delivery",
         F.coalesce(F.col("__clar"), F.lit(False)).alias("had_clarification"),
+        "first_deficiency",
     )
 
 
@@ -341,6 +344,8 @@ def bottleneck_fact(state: DataFrame, assignments: DataFrame, appointments: Data
         F.min(F.col("first_pass").cast("int")).cast("boolean").alias("qa_first_pass"),
         F.avg("mean_quality_score").alias("qa_mean_quality_score"),
         F.max("hours_to_approval").alias("qa_hours_to_approval"),
+        F.min(F.when(F.col("first_deficiency").isNotNull(),
+                     F.struct("first_submission", "first_deficiency")))["first_deficiency"].alias("qa_first_deficiency"),
     )
     fact = (
         hours.join(assignment_rollup(assignments), "exam_request_id", "left")

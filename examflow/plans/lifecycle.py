@@ -160,3 +160,24 @@ def duration_by_cycles(qa: DataFrame) -> DataFrame:
 def qa_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Days from first submission to delivery by cycles and clarification: median and p90."""
     return duration_by_cycles(distinct_qa_events(Extracts(spark, folder).qa_event_extracts))
+
+
+def timeline(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Ordered history per appointment with the request's current status and the previous and
+    next event dates (windows per appointment, a handful of events each)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("appointment_id").orderBy("event_sequence")
+    return events.join(state.select("exam_request_id", F.col("request_status").alias("request_status")), "exam_request_id",
+                       "left").select(
+        "appointment_id", "event_sequence", "event_status", "event_date", "exam_request_id", "request_status",
+        F.lag("event_date").over(w).alias("previous_event_date"), F.lead("event_date").over(w).alias("next_event_date"),
+        F.datediff("event_date", F.lag("event_date").over(w)).alias("days_since_previous"))
+
+
+def event_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered status history of every appointment with its request's state."""
+    from examflow.plans.requests import load_request_state
+
+    ex = Extracts(spark, folder)
+    return timeline(appointment_events(ex.appointment_extracts, ex.code_mappings), load_request_state(spark, folder))

@@ -357,3 +357,199 @@ def claim_processing(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> Da
     return claims_by_status(Extracts(spark, folder).claim_extracts, as_of)
 
 
+
+
+# ---------------------------------------------------------------- executive and dimensional views
+
+def kpis(state: DataFrame, evals: DataFrame, as_of=REPORT_AS_OF, targets: dict | None = None) -> DataFrame:
+    """Month-to-date against the prior month for six KPIs, with change, trend and percent of
+    target. One conditional aggregate per input, then unpivoted."""
+    t = {"REQUESTS_RECEIVED": 25000, "EXAMS_COMPLETED": 23000, "MEAN_CYCLE_DAYS": 14, "SLA_MET_PCT": 95,
+         "MEAN_COMPLETENESS": 90, "ACTIVE_EVALUATORS": 500, **(targets or {})}
+    m0 = F.trunc(as_date(as_of), "month")
+    m1 = F.add_months(m0, -1)
+
+    def period(c):
+        return F.when((c >= m0) & (c <= as_date(as_of)), "cur").when((c >= m1) & (c < m0), "prev")
+
+    closed = F.col("request_closed_date")
+    r = state.agg(*[agg for p in ("cur", "prev") for agg in (
+        F.count(F.when(period(F.col("request_received_date")) == p, 1)).alias(f"REQUESTS_RECEIVED_{p}"),
+        F.avg(F.when(period(closed) == p, F.col("cycle_days"))).alias(f"MEAN_CYCLE_DAYS_{p}"),
+        (ratio(F.count(F.when((period(closed) == p) & F.col("sla_met"), 1)),
+               F.count(F.when((period(closed) == p) & F.col("sla_met").isNotNull(), 1))) * 100).alias(f"SLA_MET_PCT_{p}"),
+    )])
+    e = evals.agg(*[agg for p in ("cur", "prev") for agg in (
+        F.count_distinct(F.when(period(F.col("evaluation_date")) == p, F.col("evaluation_id"))).alias(f"EXAMS_COMPLETED_{p}"),
+        F.avg(F.when(period(F.col("evaluation_date")) == p, F.col("report_completeness_score"))).alias(f"MEAN_COMPLETENESS_{p}"),
+        F.count_distinct(F.when(period(F.col("evaluation_date")) == p, F.col("evaluator_npi"))).alias(f"ACTIVE_EVALUATORS_{p}"),
+    )])
+    one = r.crossJoin(e)
+    rows = one.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kpi"), F.col(f"{k}_cur").cast("double").alias("month_to_date"),
+                 F.col(f"{k}_prev").cast("double").alias("prior_month"), F.lit(float(v)).alias("target"))
+        for k, v in t.items()])).alias("k")).select("k.*")
+    lower_is_better = F.col("kpi") == "MEAN_CYCLE_DAYS"
+    change = F.col("month_to_date") - F.col("prior_month")
+    return rows.select(
+        "kpi", "month_to_date", "prior_month", change.alias("change"),
+        F.when(change.isNull() | (change == 0), "FLAT").when((change > 0) != lower_is_better, "UP_GOOD").otherwise(
+            "DOWN_BAD").alias("trend"),
+        (ratio(F.col("month_to_date"), F.col("target")) * 100).alias("pct_of_target"))
+
+
+def kpi_overview(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Six executive KPIs, month to date against the prior month and a target."""
+    return kpis(load_request_state(spark, folder, AS_OF), _evaluations(spark, folder), as_of)
+
+
+def geography(state: DataFrame, facilities: DataFrame, evals: DataFrame, as_of=REPORT_AS_OF, days: int = 90) -> DataFrame:
+    recent = state.where(F.col("request_received_date") > F.date_sub(as_date(as_of), days))
+    fac = facilities.select("facility_code", "state").where(F.col("facility_code").isNotNull()).dropDuplicates(["facility_code"])
+    per_state = recent.join(fac, "facility_code", "left").groupBy("state").agg(
+        F.count(F.lit(1)).alias("requests"),
+        (ratio(F.count(F.when(F.col("sla_met"), 1)), F.count("sla_met")) * 100).alias("sla_met_pct"),
+        F.avg(F.when(F.col("request_closed_date").isNotNull(), F.col("cycle_days"))).cast("double").alias("mean_cycle_days"))
+    ev = evals.where(F.col("evaluation_date") > F.date_sub(as_date(as_of), days)).join(fac, "facility_code", "left").groupBy(
+        "state").agg(F.count_distinct("evaluator_npi").alias("evaluators"))
+    j = per_state.join(ev, per_state["state"].eqNullSafe(ev["state"]), "left").drop(ev["state"])
+    return j.withColumns({
+        "low_sla": F.col("sla_met_pct") < 90, "slow_cycle": F.col("mean_cycle_days") > 21,
+        "few_evaluators": F.coalesce(F.col("evaluators"), F.lit(0)) < 5})
+
+
+def geographic_distribution(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Requests of the last 90 days by facility state, flagging low SLA, slow cycles and few evaluators."""
+    from examflow.plans.staging import staged_facilities
+
+    ex = Extracts(spark, folder)
+    return geography(load_request_state(spark, folder, AS_OF), staged_facilities(ex.facility_extracts),
+                     _evaluations(spark, folder), as_of)
+
+
+def facility_volume(evals: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+    fy0 = fiscal_year_start(as_of)
+    d = F.col("evaluation_date")
+    per = _per_evaluation(evals, "facility_code", "evaluator_npi")
+    return per.groupBy("facility_code").agg(
+        F.count_distinct(F.when((d > F.date_sub(as_date(as_of), 30)) & (d <= as_date(as_of)), F.col("evaluation_id"))).alias(
+            "evaluations_30d"),
+        F.count_distinct(F.when((d >= F.lit(fy0)) & (d <= as_date(as_of)), F.col("evaluation_id"))).alias(
+            "evaluations_fiscal_ytd"),
+        ratio(F.sum("__score_sum"), F.sum("__score_n")).alias("mean_completeness"),
+        F.count_distinct("evaluator_npi").alias("staff"))
+
+
+def facility_performance(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per facility: 30-day and fiscal year-to-date evaluations, completeness and staff count."""
+    return facility_volume(_evaluations(spark, folder), as_of)
+
+
+def completion_by_facility_month(state: DataFrame) -> DataFrame:
+    return state.groupBy("facility_code", F.trunc("request_received_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("request_closed_date").isNotNull(), 1)).alias("completed"),
+        ratio(F.count(F.when(F.col("request_closed_date").isNotNull(), 1)), F.count(F.lit(1))).alias("completion_rate"))
+
+
+def facility_completion_rate(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Completed share of requests by facility and month of receipt."""
+    return completion_by_facility_month(load_request_state(spark, folder, as_of))
+
+
+def wait_compliance(events: DataFrame, state: DataFrame, veterans: DataFrame) -> DataFrame:
+    """Completed appointments by service branch: mean wait and share within the goal
+    (20 days for urgent requests, 28 otherwise)."""
+    from examflow.functions.cleanse import clean_ssn
+
+    done = events.where(F.col("event_status") == "COMPLETED").select("exam_request_id", "event_date")
+    req = state.select("exam_request_id", "request_received_date", "request_priority", clean_ssn("veteran_ssn").alias("veteran_ssn"))
+    j = done.join(req, "exam_request_id").join(veterans.select("veteran_ssn", "service_branch"), "veteran_ssn", "left")
+    wait = F.datediff("event_date", "request_received_date")
+    goal = F.when(F.col("request_priority") == "URGENT", 20).otherwise(28)
+    return j.groupBy("service_branch").agg(
+        F.count(F.lit(1)).alias("appointments"), F.avg(wait).cast("double").alias("mean_wait_days"),
+        ratio(F.count(F.when(wait <= goal, 1)), F.count(F.lit(1))).alias("within_goal_rate"))
+
+
+def wait_time_compliance(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Attended appointments by service branch: mean wait and share within the wait goal."""
+    from examflow.plans.staging import appointment_events, staged_veterans
+
+    ex = Extracts(spark, folder)
+    return wait_compliance(appointment_events(ex.appointment_extracts, ex.code_mappings),
+                           load_request_state(spark, folder, as_of), staged_veterans(ex.veteran_extracts))
+
+
+def snapshot_window(snapshot: DataFrame, as_of=REPORT_AS_OF, days: int = 30) -> DataFrame:
+    """Facility levels over the last ``days`` days: flows are summed, levels (backlog, active
+    evaluators) are averaged or taken at the last day, never summed across days."""
+    recent = snapshot.where(F.col("snapshot_date") > F.date_sub(as_date(as_of), days))
+    return recent.groupBy("facility_code").agg(
+        F.sum("received").alias("received"), F.sum("completed").alias("completed"), F.sum("closed").alias("closed"),
+        F.avg("backlog").alias("mean_backlog"),
+        F.max(F.struct("snapshot_date", "backlog"))["backlog"].alias("backlog_at_end"),
+        F.avg("active_evaluators").alias("mean_active_evaluators"))
+
+
+def snapshot_dashboard(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Facility flows and levels over the last 30 days of the daily snapshot."""
+    from examflow.plans.warehouse import daily_snapshot
+
+    ex = Extracts(spark, folder)
+    snap = daily_snapshot(load_request_state(spark, folder, as_of), ex.assignment_events, "2024-01-01", as_of)
+    return snapshot_window(snap, as_of)
+
+
+def weekly_figures(state: DataFrame, impact: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+    """Seven-day volume, SLA and cycle time against 5,000, 95 and 14, with the costliest bottleneck."""
+    d = F.col("request_closed_date")
+    week = state.where((d > F.date_sub(as_date(as_of), 7)) & (d <= as_date(as_of))).agg(
+        F.count(F.lit(1)).alias("completed_7d"),
+        (ratio(F.count(F.when(F.col("sla_met"), 1)), F.count("sla_met")) * 100).alias("sla_met_pct_7d"),
+        F.avg("cycle_days").cast("double").alias("mean_cycle_days_7d"))
+    top = impact.orderBy(F.col("delay_hours").desc(), "primary_stage").limit(1).select(
+        F.col("primary_stage").alias("costliest_stage"), F.col("delay_cost").alias("costliest_stage_cost"))
+    return week.crossJoin(top).withColumns({
+        "volume_target_met": F.col("completed_7d") >= 5000, "sla_target_met": F.col("sla_met_pct_7d") >= 95,
+        "cycle_target_met": F.col("mean_cycle_days_7d") <= 14})
+
+
+def weekly_summary(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Figures of the weekly executive report: 7-day volume, SLA and cycle, costliest bottleneck."""
+    from examflow.plans.bottleneck import build_bottleneck_fact
+    from examflow.plans.bottleneck_reports import cost_impact
+
+    return weekly_figures(load_request_state(spark, folder, AS_OF),
+                          cost_impact(build_bottleneck_fact(spark, folder, AS_OF), as_of), as_of)
+
+
+def period_summary(fact: DataFrame, date_col: str, grain: str, dims: list[str], measures: dict) -> DataFrame:
+    """Stored aggregate of a fact at a date grain (day, week, month) and dimensions."""
+    return fact.groupBy(F.to_date(F.date_trunc(grain, date_col)).alias("period"), *dims).agg(
+        *[F.expr(e).alias(n) for n, e in measures.items()])
+
+
+def daily_exam_volume(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Stored daily aggregate: requests by day of receipt and status."""
+    return period_summary(load_request_state(spark, folder, as_of), "request_received_date", "day", ["request_status"],
+                          {"requests": "count(1)", "mean_cycle_days": "avg(cycle_days)"})
+
+
+def drill_across_facilities(state: DataFrame, evals: DataFrame, qa: DataFrame) -> DataFrame:
+    """Measures of three facts on the shared facility dimension: each fact is aggregated to
+    facility grain first, then the results are joined, so no measure is inflated."""
+    req = state.groupBy("facility_code").agg(F.count(F.lit(1)).alias("requests"),
+                                             F.avg("cycle_days").cast("double").alias("mean_cycle_days"))
+    ev = evals.groupBy("facility_code").agg(F.count_distinct("evaluation_id").alias("evaluations"),
+                                            F.sum("evaluation_cost_amount").alias("evaluation_cost"))
+    fac_of_eval = evals.select("evaluation_id", "facility_code").dropDuplicates(["evaluation_id"])
+    reviews = qa.where(F.col("event_type") == "REVIEW_COMPLETED").join(fac_of_eval, "evaluation_id").groupBy(
+        "facility_code").agg(F.count(F.lit(1)).alias("qa_reviews"),
+                             F.avg("overall_quality_score").cast("double").alias("mean_quality_score"))
+    return req.join(ev, "facility_code", "full").join(reviews, "facility_code", "full")
+
+
+def drill_across(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Requests, evaluations and QA reviews side by side per facility."""
+    return drill_across_facilities(load_request_state(spark, folder, as_of), _evaluations(spark, folder),
+                                   distinct_qa_events(Extracts(spark, folder).qa_event_extracts))

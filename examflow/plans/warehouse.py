@@ -466,3 +466,112 @@ def load_warehouse_batch(spark: SparkSession, folder: str, batch_date: str | Non
         out = out.unionByName(c)
     return out.withColumn("batch_date", as_date(batch_date))
 
+
+
+# ---------------------------------------------------------------- calendar
+
+# US federal holidays with fixed dates, as (month, day, name).
+FIXED_HOLIDAYS = ((1, 1, "New Year's Day"), (7, 4, "Independence Day"), (11, 11, "Veterans Day"), (12, 25, "Christmas Day"))
+
+
+def holiday_name(d) -> F.Column:
+    """Fixed-date holidays plus the last Monday of May, the first Monday of September and the
+    fourth Thursday of November. No observed-day shift."""
+    m, day, dow = F.month(d), F.dayofmonth(d), F.dayofweek(d)  # dayofweek: Sunday = 1
+    cases = [((m == mm) & (day == dd), name) for mm, dd, name in FIXED_HOLIDAYS]
+    cases += [((m == 5) & (dow == 2) & (day > 24), "Memorial Day"),
+              ((m == 9) & (dow == 2) & (day <= 7), "Labor Day"),
+              ((m == 11) & (dow == 5) & day.between(22, 28), "Thanksgiving Day")]
+    from examflow.functions.cleanse import first_match
+
+    return first_match(cases)
+
+
+def date_dimension(spark: SparkSession, start, end, fiscal_start_month: int = 10) -> DataFrame:
+    """One row per day with its key (yyyyMMdd), calendar parts and names, week of month,
+    weekend flag (Saturday and Sunday), fiscal year, quarter and month, and holidays."""
+    from examflow.functions.dates import date_spine
+
+    d = F.col("full_date")
+    shift = 13 - fiscal_start_month
+    days = date_spine(spark, start, end, "full_date")
+    return days.select(
+        F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"), d,
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"), F.dayofmonth(d).alias("day_of_month"),
+        F.dayofweek(d).alias("day_of_week"), F.date_format(d, "EEEE").alias("day_name"),
+        F.weekofyear(d).alias("week_of_year"), F.ceil(F.dayofmonth(d) / 7).cast("int").alias("week_of_month"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        (F.year(d) + F.when(F.month(d) >= fiscal_start_month, 1).otherwise(0)).cast("int").alias("fiscal_year"),
+        (F.floor(((F.month(d) + shift - 1) % 12) / 3) + 1).cast("int").alias("fiscal_quarter"),
+        (((F.month(d) + shift - 1) % 12) + 1).cast("int").alias("fiscal_month"),
+        holiday_name(d).isNotNull().alias("is_holiday"), holiday_name(d).alias("holiday_name"),
+    )
+
+
+def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar covering every date the exam requests carry, from the first receipt to the last closure."""
+    from examflow.plans.requests import MILESTONES
+
+    req = Extracts(spark, folder).exam_request_extracts
+    bounds = req.select(F.least(*[F.col(m) for m in MILESTONES]).alias("lo"),
+                        F.greatest(*[F.col(m) for m in MILESTONES]).alias("hi")).agg(F.min("lo"), F.max("hi")).first()
+    return date_dimension(spark, bounds[0], bounds[1])
+
+
+# ---------------------------------------------------------------- dimension queries
+
+def rating_increases(dim: DataFrame, year: int) -> DataFrame:
+    """Keys whose current rating exceeds that of their last version closed in ``year``."""
+    closed = dim.where(~F.col("is_current") & (F.year("effective_end") == year)).groupBy("veteran_ssn").agg(
+        F.max(F.struct("effective_end", "disability_rating"))["disability_rating"].alias("closed_rating"))
+    cur = dim.where("is_current").select("veteran_ssn", F.col("disability_rating").alias("current_rating"))
+    return cur.join(closed, "veteran_ssn").where(F.col("current_rating") > F.col("closed_rating"))
+
+
+def veteran_rating_increases(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Veterans whose current rating is higher than the version closed last in a year."""
+    return rating_increases(veteran_dimension(Extracts(spark, folder).veteran_extracts), year)
+
+
+def evaluations_in_window(state: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Per request, evaluations of the same veteran dated from its appointment scheduling to its
+    exam completion (an equi-join on the veteran plus a range condition), with totals."""
+    req = state.select("exam_request_id", clean_ssn("veteran_ssn").alias("ssn"), "appointment_scheduled_date",
+                       "exam_completed_date").where(F.col("ssn").isNotNull() & F.col("exam_completed_date").isNotNull())
+    ev = evaluations.select(clean_ssn("veteran_ssn").alias("__ssn"), "evaluation_id", "evaluation_date",
+                            "evaluation_cost_amount").dropDuplicates(["evaluation_id", "evaluation_date", "__ssn"])
+    j = req.join(ev, (F.col("ssn") == F.col("__ssn"))
+                 & F.col("evaluation_date").between(F.col("appointment_scheduled_date"), F.col("exam_completed_date")))
+    return j.groupBy("exam_request_id").agg(F.count_distinct("evaluation_id").alias("evaluations"),
+                                            F.min("evaluation_date").alias("first_evaluation"),
+                                            F.max("evaluation_date").alias("last_evaluation"))
+
+
+def evaluations_in_request_window(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Evaluations of a request's veteran dated between scheduling and exam completion."""
+    ex = Extracts(spark, folder)
+    return evaluations_in_window(load_request_state(spark, folder, as_of), ex.evaluation_extracts)
+
+
+def keyed_request_fact(fact: DataFrame, vet_dim: DataFrame, eval_dim: DataFrame) -> DataFrame:
+    """Swap business keys for the surrogate keys of current dimension rows (NULL when missing)
+    and dates for yyyyMMdd date keys. The current rows are one per key, so joins never
+    multiply fact rows."""
+    vets = with_surrogate_key(vet_dim, ["veteran_ssn"], "veteran_key").where("is_current").select(
+        F.col("veteran_ssn").alias("__vssn"), "veteran_key")
+    evs = with_surrogate_key(eval_dim, ["evaluator_npi"], "evaluator_key").where("is_current").select(
+        F.col("evaluator_npi").alias("__npi"), "evaluator_key")
+    f = (fact.join(vets, clean_ssn("veteran_ssn") == F.col("__vssn"), "left")
+         .join(evs, F.trim("assigned_evaluator_npi") == F.col("__npi"), "left").drop("__vssn", "__npi"))
+    return f.withColumns({f"{m.replace('_date', '')}_date_key": F.date_format(m, "yyyyMMdd").cast("int") for m in MILESTONES})
+
+
+def request_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Exam-request fact with veteran and evaluator surrogate keys and role-playing date keys."""
+    ex = Extracts(spark, folder)
+    fact = request_fact(ex.exam_request_extracts, ex.veteran_extracts, ex.evaluator_extracts, ex.facility_extracts)
+    return keyed_request_fact(fact, veteran_dimension(ex.veteran_extracts),
+                              evaluator_dimension(ex.evaluator_extracts, ex.code_mappings)).select(
+        "exam_request_id", "veteran_key", "evaluator_key", *[f"{m.replace('_date', '')}_date_key" for m in MILESTONES],
+        "request_status", "cycle_days")
