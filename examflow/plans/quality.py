@@ -269,3 +269,83 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct source codes in the extracts without an active standard mapping."""
     ex = Extracts(spark, folder)
     return unmapped(ex.evaluator_extracts, ex.exam_request_extracts, ex.appointment_extracts, ex.code_mappings)
+
+
+# ---------------------------------------------------------------- assertions
+
+@dataclass(frozen=True)
+class Assertion:
+    """A scalar data check: an aggregate over one table and what it must be."""
+
+    name: str
+    category: str
+    priority: str
+    table: str
+    actual: Column
+    expect: str  # ZERO, POSITIVE or TRUE
+    blocks: bool = False
+
+
+def run_assertion_cases(tables: dict[str, DataFrame], cases: list[Assertion]) -> DataFrame:
+    """Evaluate every case with one aggregate per table. A failed blocking case, or one
+    whose value cannot be computed (NULL), blocks the load."""
+    parts = []
+    for table, df in tables.items():
+        cs = [c for c in cases if c.table == table]
+        if not cs:
+            continue
+        row = df.agg(*[c.actual.cast("double").alias(f"a{i}") for i, c in enumerate(cs)])
+        parts.append(row.select(F.explode(F.array(*[
+            F.struct(F.lit(c.name).alias("case_name"), F.lit(c.category).alias("category"), F.lit(c.priority).alias("priority"),
+                     F.lit(c.expect).alias("expected"), F.col(f"a{i}").alias("actual"), F.lit(c.blocks).alias("blocking"))
+            for i, c in enumerate(cs)])).alias("e")).select("e.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    a, e = F.col("actual"), F.col("expected")
+    passed = F.when(e == "ZERO", a == 0).when(e == "POSITIVE", a > 0).when(e == "TRUE", a == 1)
+    return out.withColumn("passed", F.coalesce(passed, F.lit(False))).withColumn(
+        "blocks_load", F.col("blocking") & ~F.col("passed"))
+
+
+def run_assertions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Integration, data-quality, unit and end-to-end checks over the staged and loaded tables."""
+    from examflow.functions.cleanse import clean_ssn
+    from examflow.functions.dates import business_days
+    from examflow.operators.scd import validate_scd2
+    from examflow.plans.warehouse import request_fact, veteran_dimension
+
+    ex = Extracts(spark, folder)
+    vets = staged_veterans(ex.veteran_extracts)
+    state = request_state(ex.exam_request_extracts, ex.code_mappings, as_of)
+    fact = request_fact(ex.exam_request_extracts, ex.veteran_extracts, ex.evaluator_extracts, ex.facility_extracts)
+    dim = veteran_dimension(ex.veteran_extracts)
+    probe = spark.range(1).select(
+        business_days(F.lit("2024-01-01").cast("date"), F.lit("2024-01-05").cast("date")).alias("bd"),
+        clean_ssn(F.lit("123-45-6789")).alias("ssn"))
+    cases = [
+        Assertion("staged veterans exist", "INTEGRATION", "HIGH", "veterans", F.count(F.lit(1)), "POSITIVE", True),
+        Assertion("one staged row per SSN", "DATA_QUALITY", "CRITICAL", "veterans",
+                  F.count(F.lit(1)) - F.count_distinct("veteran_ssn"), "ZERO", True),
+        Assertion("scores within 0-100", "DATA_QUALITY", "HIGH", "veterans", count_if(~F.col("dq_score").between(0, 100)), "ZERO"),
+        Assertion("request state exists", "INTEGRATION", "HIGH", "requests", F.count(F.lit(1)), "POSITIVE", True),
+        Assertion("closed before received", "DATA_QUALITY", "MEDIUM", "requests",
+                  count_if(F.col("request_closed_date") < F.col("request_received_date")), "ZERO"),
+        Assertion("one fact row per request", "INTEGRATION", "CRITICAL", "fact",
+                  F.count(F.lit(1)) - F.count_distinct("exam_request_id"), "ZERO", True),
+        Assertion("received date never erased", "DATA_QUALITY", "HIGH", "fact", count_if(F.col("request_received_date").isNull()),
+                  "ZERO"),
+        Assertion("one current version per veteran", "DATA_QUALITY", "CRITICAL", "dimension_checks",
+                  count_if(F.col("check_name").isin("MULTIPLE_CURRENT", "NO_CURRENT")), "ZERO", True),
+        Assertion("versions do not overlap or leave gaps", "DATA_QUALITY", "HIGH", "dimension_checks",
+                  count_if(F.col("check_name").isin("OVERLAP", "GAP")), "ZERO"),
+        Assertion("business days Monday to Friday is 4", "UNIT", "LOW", "probe", F.max(F.col("bd") == 4).cast("int"), "TRUE"),
+        Assertion("SSN cleansing drops dashes", "UNIT", "LOW", "probe", F.max(F.col("ssn") == "123456789").cast("int"), "TRUE"),
+        Assertion("every fact request is staged", "END_TO_END", "HIGH", "fact_vs_state",
+                  count_if(F.col("__in_state").isNull()), "ZERO"),
+    ]
+    in_state = fact.select("exam_request_id").join(state.select("exam_request_id", F.lit(True).alias("__in_state")),
+                                                   "exam_request_id", "left")
+    tables = {"veterans": vets, "requests": state, "fact": fact, "dimension_checks": validate_scd2(dim, ["veteran_ssn"]),
+              "probe": probe, "fact_vs_state": in_state}
+    return run_assertion_cases(tables, cases)

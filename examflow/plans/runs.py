@@ -229,3 +229,45 @@ def data_freshness(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Hours since the last extract of each source table, graded."""
     ex = Extracts(spark, folder)
     return freshness({t: ex.table(t) for t in FRESHNESS_TABLES}, as_of)
+
+
+def classify(runs: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Runs of the last day plus failed runs of the last week, classed FAILED, VERY_SLOW
+    (over 60 minutes), SLOW (over 30) or OK."""
+    day, end = _since(1, as_of)
+    week, _ = _since(7, as_of)
+    t = F.col("execution_start_time")
+    failed = F.col("execution_status") == "FAILED"
+    d = F.col("duration_minutes")
+    keep = ((t >= day) & (t < end)) | (failed & (t >= week) & (t < end))
+    return runs.where(keep).select(
+        "execution_id", "pipeline_name", "execution_status", "execution_start_time", "duration_minutes",
+        first_match([(failed, "FAILED"), (d > 60, "VERY_SLOW"), (d > 30, "SLOW")], "OK").alias("run_class"))
+
+
+def classify_runs(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Recent, failed and slow job runs with their class."""
+    return classify(Extracts(spark, folder).run_history, as_of)
+
+
+def compliance(runs: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Thirty-day share of runs within their layer's duration target, graded at 99, 95 and 90,
+    and the trend from breaches in the second half of the window against the first."""
+    start, end = _since(days, as_of)
+    mid, _ = _since(days / 2, as_of)
+    r = with_sla_flag(runs).where((F.col("execution_start_time") >= start) & (F.col("execution_start_time") < end))
+    late = F.col("execution_start_time") >= mid
+    agg = r.groupBy("pipeline_name").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("breached"), 1)).alias("breaches"),
+        F.count(F.when(F.col("breached") & late, 1)).alias("__late"), F.count(F.when(F.col("breached") & ~late, 1)).alias("__early"))
+    rate = ratio((F.col("runs") - F.col("breaches")) * 100, F.col("runs"))
+    return agg.select(
+        "pipeline_name", "runs", "breaches", rate.alias("compliance_pct"),
+        first_match([(rate >= 99, "EXCELLENT"), (rate >= 95, "GOOD"), (rate >= 90, "FAIR")], "POOR").alias("grade"),
+        first_match([(F.col("__late") < F.col("__early"), "IMPROVING"), (F.col("__late") > F.col("__early"), "DEGRADING")],
+                    "STABLE").alias("trend"))
+
+
+def sla_compliance(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Thirty-day duration-target compliance per job, graded, with its trend."""
+    return compliance(Extracts(spark, folder).run_history, as_of)
