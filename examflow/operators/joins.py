@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side that is broadcast by hand; bigger sides take a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after a bounded count proves the side small.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a frame (no job runs). Unknown sizes come out huge."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count reads at most ``max_rows + 1`` rows. Beyond the bound the
-    frame is returned as is and Spark chooses a shuffle join.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint only when the optimizer's size estimate proves the side small.
+
+    The estimate comes from file sizes and plan statistics, so the check costs no
+    job. Beyond the bound the frame is returned as is and Spark chooses a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def active_code_map(mappings: DataFrame, category: str) -> DataFrame:

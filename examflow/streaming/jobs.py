@@ -19,7 +19,7 @@ from examflow.operators.latest import latest_per_key, source_rank
 from examflow.plans.warehouse import veteran_dimension
 from examflow.sources.files import declared_schema, write_by_period
 from examflow.sources.tables import Extracts, read_table
-from examflow.streaming.state import VersionedTable, run_available, run_folder
+from examflow.streaming.state import AppendLog, VersionedTable, run_available, run_folder
 
 FILES_PER_TRIGGER = 4
 
@@ -194,19 +194,19 @@ def audit_rows(history: DataFrame) -> DataFrame:
 def stream_request_change_audit(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Audit of every change of the watched request columns, from the extract stream.
 
-    The per-request history is kept in the target; each micro-batch recomputes the audit
-    of the requests it touches only, so rows arriving late still land in order."""
+    The per-request history is an append-only log (one partition per micro-batch); each
+    micro-batch recomputes the audit of the requests it touches only, so rows arriving
+    late still land in order."""
     root = root or run_folder(spark, "change_audit")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
-    history = VersionedTable(spark, f"{root}/history", HISTORY_SCHEMA)
+    history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
     audit = VersionedTable(spark, f"{root}/audit", AUDIT_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = _history_rows(batch)
-        h = _merge_history(history.read(before=batch_id), rows)
-        history.write(h, batch_id)
-        h = history.read()
-        fresh = audit_rows(_touched(h, rows))
+        history.write(rows, batch_id)
+        h = _merge_history(spark.createDataFrame([], HISTORY_SCHEMA), _touched(history.read(upto=batch_id), rows))
+        fresh = audit_rows(h)
         kept = audit.read(before=batch_id).join(rows.select("exam_request_id").distinct(), "exam_request_id", "left_anti")
         audit.write(kept.unionByName(fresh), batch_id)
 
@@ -237,16 +237,15 @@ def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None
     request fact with the newest status and keep the arrival log."""
     root = root or run_folder(spark, "late_facts")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
-    history = VersionedTable(spark, f"{root}/history", HISTORY_SCHEMA)
+    history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
     log = VersionedTable(spark, f"{root}/arrivals", CLASS_SCHEMA)
     fact = VersionedTable(spark, f"{root}/fact", "exam_request_id string, extraction_timestamp timestamp_ntz, "
                                                  "source_record_id string, request_status string")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = _history_rows(batch)
-        history.write(_merge_history(history.read(before=batch_id), rows), batch_id)
-        h = history.read()
-        touched = _touched(h, rows)
+        history.write(rows, batch_id)
+        touched = _merge_history(spark.createDataFrame([], HISTORY_SCHEMA), _touched(history.read(upto=batch_id), rows))
         kept = log.read(before=batch_id).join(rows.select("exam_request_id").distinct(), "exam_request_id", "left_anti")
         log.write(kept.unionByName(classify_arrivals(touched)), batch_id)
         newest = latest_per_key(touched, ["exam_request_id"], ["extraction_timestamp", "source_record_id"],
@@ -314,23 +313,24 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
 def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Golden veteran records from both sources' streams, versioned in a type-2 dimension.
 
-    The raw rows of each SSN are kept in the target's history; a micro-batch recomputes
-    the versions of the SSNs it touches, with every distinct extraction time as a step,
-    so a change from one source never blanks the other source's fields."""
+    The raw rows are kept in an append-only history (one partition per micro-batch); a
+    micro-batch recomputes the versions of the SSNs it touches only, with every distinct
+    extraction time as a step, so a change from one source never blanks the other
+    source's fields and late rows land in order. Exact repeats give equal states and
+    open no version."""
     root = root or run_folder(spark, "golden_veterans")
     schema = declared_schema("veteran_extracts")
     stream = _extract_stream(spark, folder, "veteran_extracts", root, deliver)
-    history = VersionedTable(spark, f"{root}/history", schema)
+    history = AppendLog(spark, f"{root}/history", schema)
     dim_schema = ("veteran_ssn string, version_number int, record_hash string, effective_start timestamp_ntz, "
                   "effective_end timestamp_ntz, is_current boolean")
     dim = VersionedTable(spark, f"{root}/dimension", dim_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schema.fieldNames())
-        history.write(history.read(before=batch_id).unionByName(rows).dropDuplicates(
-            ["source_system", "source_record_id", "extraction_timestamp"]), batch_id)
+        history.write(rows, batch_id)
         ssns = rows.select(clean_ssn("veteran_ssn").alias("veteran_ssn")).where(F.col("veteran_ssn").isNotNull()).distinct()
-        h = history.read().withColumn("__ssn", clean_ssn("veteran_ssn")).join(
+        h = history.read(upto=batch_id).withColumn("__ssn", clean_ssn("veteran_ssn")).join(
             ssns.withColumnRenamed("veteran_ssn", "__ssn"), "__ssn", "left_semi").drop("__ssn")
         fresh = veteran_dimension(h, by_extraction_time=True).select(*[c.split()[0] for c in dim_schema.split(", ")])
         kept = dim.read(before=batch_id).join(ssns, "veteran_ssn", "left_anti")

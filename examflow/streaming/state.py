@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from examflow.session import scratch_path
 
@@ -65,3 +65,34 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+class AppendLog:
+    """Append-only history with one partition per micro-batch id (``<path>/batch_id=<n>``).
+
+    A micro-batch writes only its own rows; a retry overwrites only its own partition,
+    so replays add nothing. ``read(upto=n)`` returns the rows of micro-batches up to n.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+        from pyspark.sql.utils import AnalysisException
+
+        empty = self.spark.createDataFrame([], self.schema)
+        # The declared schema spares reading every file footer on each micro-batch.
+        full = StructType([*empty.schema.fields, StructField("batch_id", IntegerType())])
+        try:
+            df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return empty
+        if upto is not None:
+            df = df.where(F.col("batch_id") <= upto)
+        return df.select(*empty.columns)
