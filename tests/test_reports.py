@@ -32,7 +32,8 @@ def test_facility_matching_is_one_to_one(spark):
     df = spark.createDataFrame(rows, "source_system string, source_record_id string, facility_code string, __name string")
     m = match_facilities(df).select(F.col("oms.source_record_id").alias("o"), F.col("vems.source_record_id").alias("v"),
                                     "match_method", "match_confidence")
-    got = sorted((r["o"], r["v"], r["match_method"], r["match_confidence"]) for r in m.collect())
+    got = sorted(((r["o"], r["v"], r["match_method"], r["match_confidence"]) for r in m.collect()),
+                 key=lambda t: tuple("" if x is None else str(x) for x in t))
     assert got == [(None, "v5", "VEMS_ONLY", 90), ("o1", "v1", "CODE_MATCH", 100), ("o2", "v2", "NAME_MATCH", 95),
                    ("o3", "v3", "NAME_MATCH", 95), ("o4", None, "OMS_ONLY", 90)]
 
