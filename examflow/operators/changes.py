@@ -38,8 +38,16 @@ def apply_changes(state: DataFrame, changes: DataFrame, keys: Sequence[str], seq
     """
     c = changes.where(~((F.col("action") == "DELETE") & F.coalesce(F.col("is_update"), F.lit(False))))
     c = c.select(*keys, F.col(seq).alias("seq"), *columns, (F.col("action") == "DELETE").alias("deleted"))
-    allrows = state.select(*keys, "seq", *columns, "deleted").unionByName(c)
-    last = allrows.groupBy(*keys).agg(F.max(F.struct("seq", "deleted", *columns)).alias("r"))
+    return resolve_state(state.select(*keys, "seq", *columns, "deleted").unionByName(c), keys, columns)
+
+
+def resolve_state(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the row (``seq``, ``deleted``, columns) with the largest sequence.
+
+    A partial aggregate: states appended by many batches resolve without any one key's
+    rows gathering in one task before the map-side combine.
+    """
+    last = rows.groupBy(*keys).agg(F.max(F.struct("seq", "deleted", *columns)).alias("r"))
     return last.select(*keys, "r.seq", *[F.col(f"r.{x}").alias(x) for x in columns], "r.deleted")
 
 

@@ -2,8 +2,9 @@
 
 Each job delivers its input table as files (one group per month of extraction,
 the layout a landing zone would have), reads it with ``readStream`` in
-micro-batches of a few files, and keeps its state in a versioned target table.
-The result after the whole stream equals the batch answer for any split.
+micro-batches of a few files, and writes per micro-batch only the rows that
+micro-batch produces (see ``examflow.streaming.state``). The result after the whole
+stream equals the batch answer for any split.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import clean_ssn, upper_trim
 from examflow.functions.dates import as_date, as_ts
-from examflow.operators.changes import apply_changes, derive_changes, global_sequence
+from examflow.operators.changes import apply_changes, derive_changes, global_sequence, resolve_state
 from examflow.operators.joins import active_code_map, flag_known
 from examflow.operators.latest import latest_per_key, source_rank
 from examflow.plans.warehouse import veteran_dimension
 from examflow.sources.files import declared_schema, write_by_period
 from examflow.sources.tables import Extracts, read_table
-from examflow.streaming.state import AppendLog, VersionedTable, run_available, run_folder
+from examflow.streaming.state import AppendLog, KeyedLog, run_available, run_folder
 
 FILES_PER_TRIGGER = 4
 
@@ -53,18 +54,22 @@ def stream_latest_requests(spark: SparkSession, folder: str, as_of="2026-01-14 2
     root = root or run_folder(spark, "latest_requests")
     start = as_ts(as_of) - F.expr(f"INTERVAL {lookback_days} DAYS")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver).where(F.col("extraction_timestamp") >= start)
-    target = VersionedTable(spark, f"{root}/target", LATEST_SCHEMA)
+    target = AppendLog(spark, f"{root}/target", LATEST_SCHEMA)
     cols = ["source_record_id", "source_system", "request_status", "facility_code"]
+    names = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["exam_request_id"], ["extraction_timestamp", "__rank", "source_record_id"],
+                              ["extraction_timestamp", "__rank", *cols]).select(*names)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Only the micro-batch's newest row per request is kept; the newest over all
+        # micro-batches is resolved when the table is read.
         rows = batch.select("exam_request_id", "extraction_timestamp", source_rank("OMS").alias("__rank"), *cols)
-        merged = target.read(before=batch_id).unionByName(rows)
-        target.write(latest_per_key(merged, ["exam_request_id"], ["extraction_timestamp", "__rank", "source_record_id"],
-                                    ["extraction_timestamp", "__rank", *cols]).select(*[c.split()[0] for c in LATEST_SCHEMA.split(", ")]),
-                     batch_id)
+        target.write(newest(rows), batch_id)
 
     run_available(stream, process, f"{root}/checkpoint")
-    out = target.read()
+    out = newest(target.read())
     return out.where((F.col("extraction_timestamp") >= start) & (F.col("extraction_timestamp") <= as_ts(as_of))).select(
         "exam_request_id", "source_system", upper_trim("request_status").alias("request_status"), "facility_code",
         "extraction_timestamp")
@@ -109,14 +114,17 @@ def stream_apply_request_changes(spark: SparkSession, folder: str, root: str | N
     root = root or run_folder(spark, "apply_changes")
     feed = request_change_feed(Extracts(spark, folder).exam_request_extracts)
     stream = _stream_source(spark, feed, root, feed.schema, deliver)
-    target = VersionedTable(spark, f"{root}/target", APPLIED_SCHEMA)
+    target = AppendLog(spark, f"{root}/target", APPLIED_SCHEMA)
+    empty = spark.createDataFrame([], APPLIED_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        nxt = apply_changes(target.read(before=batch_id), batch, ["exam_request_id"], "seq", ["request_status"])
-        target.write(nxt, batch_id)
+        # The micro-batch's winning change per request (tombstones included) is appended;
+        # applying the appended rows again picks the winner over all micro-batches.
+        target.write(apply_changes(empty, batch, ["exam_request_id"], "seq", ["request_status"]), batch_id)
 
     run_available(stream, process, f"{root}/checkpoint")
-    return target.read().where(~F.col("deleted")).select("exam_request_id", "request_status", "seq")
+    current = resolve_state(target.read(), ["exam_request_id"], ["request_status"])
+    return current.where(~F.col("deleted")).select("exam_request_id", "request_status", "seq")
 
 
 # ---------------------------------------------------------------- appending facts exactly once
@@ -136,17 +144,20 @@ def stream_append_evaluation_facts(spark: SparkSession, folder: str, root: str |
     stream = flag_known(stream, ex.facility_extracts.select("facility_code"), F.col("facility_code"), "facility_known")
     stream = flag_known(stream, ex.evaluator_extracts.select(F.trim("evaluator_npi")), F.trim(F.col("evaluator_npi")),
                         "evaluator_known")
-    target = VersionedTable(spark, f"{root}/target", FACT_SCHEMA)
+    target = AppendLog(spark, f"{root}/target", FACT_SCHEMA)
     keys = ["evaluation_id", "medical_condition_code"]
 
+    def first(rows: DataFrame) -> DataFrame:
+        r = rows.groupBy(*keys).agg(F.min(F.struct("extraction_timestamp", "source_record_id", *FACT_FIELDS)).alias("r"))
+        return r.select(*keys, "r.*")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*keys, "extraction_timestamp", "source_record_id", *FACT_FIELDS)
-        merged = target.read(before=batch_id).unionByName(rows)
-        first = merged.groupBy(*keys).agg(F.min(F.struct("extraction_timestamp", "source_record_id", *FACT_FIELDS)).alias("r"))
-        target.write(first.select(*keys, "r.*"), batch_id)
+        # Each micro-batch appends its first row per fact key; a key seen again in a later
+        # micro-batch keeps its earliest row when read.
+        target.write(first(batch.select(*keys, "extraction_timestamp", "source_record_id", *FACT_FIELDS)), batch_id)
 
     run_available(stream, process, f"{root}/checkpoint")
-    return target.read().select(*keys, "exam_request_id", "evaluation_date", "evaluation_cost_amount", "facility_known",
+    return first(target.read()).select(*keys, "exam_request_id", "evaluation_date", "evaluation_cost_amount", "facility_known",
                                 "evaluator_known")
 
 
@@ -200,18 +211,16 @@ def stream_request_change_audit(spark: SparkSession, folder: str, root: str | No
     root = root or run_folder(spark, "change_audit")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
     history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
-    audit = VersionedTable(spark, f"{root}/audit", AUDIT_SCHEMA)
+    audit = KeyedLog(spark, f"{root}/audit", AUDIT_SCHEMA, ["exam_request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = _history_rows(batch)
         history.write(rows, batch_id)
         h = _merge_history(spark.createDataFrame([], HISTORY_SCHEMA), _touched(history.read(upto=batch_id), rows))
-        fresh = audit_rows(h)
-        kept = audit.read(before=batch_id).join(rows.select("exam_request_id").distinct(), "exam_request_id", "left_anti")
-        audit.write(kept.unionByName(fresh), batch_id)
+        audit.write(audit_rows(h), rows, batch_id)
 
     run_available(stream, process, f"{root}/checkpoint")
-    return audit.read()
+    return audit.current()
 
 
 CLASS_SCHEMA = ("source_system string, source_record_id string, extraction_timestamp timestamp_ntz, "
@@ -238,23 +247,21 @@ def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None
     root = root or run_folder(spark, "late_facts")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
     history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
-    log = VersionedTable(spark, f"{root}/arrivals", CLASS_SCHEMA)
-    fact = VersionedTable(spark, f"{root}/fact", "exam_request_id string, extraction_timestamp timestamp_ntz, "
-                                                 "source_record_id string, request_status string")
+    log = KeyedLog(spark, f"{root}/arrivals", CLASS_SCHEMA, ["exam_request_id"])
+    fact = KeyedLog(spark, f"{root}/fact", "exam_request_id string, extraction_timestamp timestamp_ntz, "
+                                           "source_record_id string, request_status string", ["exam_request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = _history_rows(batch)
         history.write(rows, batch_id)
         touched = _merge_history(spark.createDataFrame([], HISTORY_SCHEMA), _touched(history.read(upto=batch_id), rows))
-        kept = log.read(before=batch_id).join(rows.select("exam_request_id").distinct(), "exam_request_id", "left_anti")
-        log.write(kept.unionByName(classify_arrivals(touched)), batch_id)
+        log.write(classify_arrivals(touched), rows, batch_id)
         newest = latest_per_key(touched, ["exam_request_id"], ["extraction_timestamp", "source_record_id"],
                                 ["extraction_timestamp", "source_record_id", "request_status"])
-        prev_fact = fact.read(before=batch_id).join(rows.select("exam_request_id").distinct(), "exam_request_id", "left_anti")
-        fact.write(prev_fact.unionByName(newest), batch_id)
+        fact.write(newest, rows, batch_id)
 
     run_available(stream, process, f"{root}/checkpoint")
-    return log.read()
+    return log.current()
 
 
 def late_rows(requests: DataFrame, late_days: int = 7) -> DataFrame:
@@ -297,15 +304,15 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
         F.count(F.lit(1)).alias("rows"), F.count(F.when(invalid, 1)).alias("invalid_rows"),
         F.count(F.when(F.col("status") == "COMPLETED", 1)).alias("completed"),
         F.count(F.when(F.col("status") == "CANCELLED", 1)).alias("cancelled"))
-    target = VersionedTable(spark, f"{root}/target", METRICS_SCHEMA)
+    target = KeyedLog(spark, f"{root}/target", METRICS_SCHEMA, ["batch_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         upd = batch.withColumn("flagged", (F.col("invalid_rows") > 0) | (F.col("cancelled") > 100))
-        kept = target.read(before=batch_id).join(upd.select("batch_id"), "batch_id", "left_anti")
-        target.write(kept.unionByName(upd.select(*[c.split()[0] for c in METRICS_SCHEMA.split(", ")])), batch_id)
+        upd = upd.select(*[c.split()[0] for c in METRICS_SCHEMA.split(", ")])
+        target.write(upd, upd, batch_id)
 
     run_available(agg, process, f"{root}/checkpoint", output_mode="update")
-    return target.read()
+    return target.current()
 
 
 # ---------------------------------------------------------------- streaming golden veteran dimension
@@ -324,7 +331,7 @@ def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | No
     history = AppendLog(spark, f"{root}/history", schema)
     dim_schema = ("veteran_ssn string, version_number int, record_hash string, effective_start timestamp_ntz, "
                   "effective_end timestamp_ntz, is_current boolean")
-    dim = VersionedTable(spark, f"{root}/dimension", dim_schema)
+    dim = KeyedLog(spark, f"{root}/dimension", dim_schema, ["veteran_ssn"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schema.fieldNames())
@@ -333,8 +340,7 @@ def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | No
         h = history.read(upto=batch_id).withColumn("__ssn", clean_ssn("veteran_ssn")).join(
             ssns.withColumnRenamed("veteran_ssn", "__ssn"), "__ssn", "left_semi").drop("__ssn")
         fresh = veteran_dimension(h, by_extraction_time=True).select(*[c.split()[0] for c in dim_schema.split(", ")])
-        kept = dim.read(before=batch_id).join(ssns, "veteran_ssn", "left_anti")
-        dim.write(kept.unionByName(fresh), batch_id)
+        dim.write(fresh, ssns, batch_id)
 
     run_available(stream, process, f"{root}/checkpoint")
-    return dim.read()
+    return dim.current()

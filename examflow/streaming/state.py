@@ -1,4 +1,10 @@
-"""Versioned target tables for ``foreachBatch`` sinks, and the stream runner."""
+"""Append-only targets for ``foreachBatch`` sinks, and the stream runner.
+
+Every micro-batch writes only the rows it produces, into a partition named after its
+id, so a retried micro-batch replaces exactly its own output (an exactly-once effect
+on at-least-once delivery) and its cost does not grow with the table. The current
+state is resolved when read.
+"""
 
 from __future__ import annotations
 
@@ -11,46 +17,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from examflow.session import scratch_path
 
 
-class VersionedTable:
-    """A table stored as ``<path>/v=<n>`` folders, one per committed micro-batch.
-
-    ``read(before=n)`` returns the newest committed version below n, so a rerun of
-    micro-batch n always starts from the same state. Versions older than the one
-    before the newest are removed after each commit (only folders this table wrote).
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        root = self._Path(self.path)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for st in self._fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        for v in self.versions():
-            if v < version - 1:
-                self._fs.delete(self._Path(f"{self.path}/v={v}"), True)
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a stream, under the shared checkpoint folder."""
     return scratch_path(spark, f"streams/{name}-{uuid.uuid4().hex[:12]}")
@@ -68,31 +34,73 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
 
 class AppendLog:
-    """Append-only history with one partition per micro-batch id (``<path>/batch_id=<n>``).
+    """Append-only table with one partition per micro-batch id (``<path>/micro_batch=<n>``).
 
     A micro-batch writes only its own rows; a retry overwrites only its own partition,
-    so replays add nothing. ``read(upto=n)`` returns the rows of micro-batches up to n.
+    so replays add nothing, and the cost of a micro-batch is that of its own rows,
+    whatever the size of the table. ``read(upto=n)`` returns the rows of micro-batches
+    up to n.
     """
 
+    PART = "micro_batch"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(f"{self.path}/{self.PART}={batch_id}")
 
-    def read(self, upto: int | None = None) -> DataFrame:
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read_tagged(self, upto: int | None = None) -> DataFrame:
+        """Rows with the id of the micro-batch that wrote them (column ``micro_batch``)."""
         from pyspark.sql import functions as F
         from pyspark.sql.utils import AnalysisException
 
-        empty = self.spark.createDataFrame([], self.schema)
+        empty = self._empty()
         # The declared schema spares reading every file footer on each micro-batch.
-        full = StructType([*empty.schema.fields, StructField("batch_id", IntegerType())])
+        full = StructType([*empty.schema.fields, StructField(self.PART, IntegerType())])
         try:
             df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
         except AnalysisException:
-            return empty
+            return empty.withColumn(self.PART, F.lit(None).cast("int"))
         if upto is not None:
-            df = df.where(F.col("batch_id") <= upto)
-        return df.select(*empty.columns)
+            df = df.where(F.col(self.PART) <= upto)
+        return df
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        return self.read_tagged(upto).select(*self._empty().columns)
+
+
+class KeyedLog:
+    """Rows recomputed per key, stored append-only: each micro-batch writes the rows of
+    the keys it touched (``rows/``) and the touched keys themselves (``keys/``).
+
+    A key's current rows are those written by the newest micro-batch that touched it,
+    so a key may lose rows (or all of them) in a later micro-batch. Resolving that is
+    one aggregate over the key log and one join; no micro-batch rewrites the rows of
+    keys it did not touch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: list[str]):
+        self.rows = AppendLog(spark, f"{path.rstrip('/')}/rows", schema)
+        key_types = ", ".join(f"{k} {t}" for k, t in ((f.name, f.dataType.simpleString())
+                                                      for f in self.rows._empty().schema.fields) if k in keys)
+        self.keys = AppendLog(spark, f"{path.rstrip('/')}/keys", key_types)
+        self.key_names = list(keys)
+
+    def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        # Keys first: should the rows write fail, the retry rewrites both.
+        self.keys.write(touched.select(*self.key_names).distinct(), batch_id)
+        self.rows.write(rows, batch_id)
+
+    def current(self, upto: int | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        part = AppendLog.PART
+        newest = self.keys.read_tagged(upto).groupBy(*self.key_names).agg(F.max(part).alias(part))
+        rows = self.rows.read_tagged(upto)
+        return rows.join(newest, [*self.key_names, part], "left_semi").select(*self.rows._empty().columns)

@@ -115,3 +115,20 @@ def test_cancelled_rows_become_deletes(spark, status):
     feed = J.request_change_feed(df).orderBy("seq").collect()
     assert [r["action"] for r in feed] == ["INSERT", "DELETE"]
     assert upper_trim(F.lit(status)) is not None
+
+
+def test_keyed_log_takes_each_keys_newest_micro_batch(spark, tmp_path):
+    from examflow.streaming.state import KeyedLog
+
+    schema = "k string, v int"
+    log = KeyedLog(spark, str(tmp_path / "keyed"), schema, ["k"])
+    log.write(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema),
+              spark.createDataFrame([("a",), ("b",)], "k string"), 0)
+    # Micro-batch 1 touches a and leaves it with no rows; b keeps its rows from micro-batch 0.
+    log.write(spark.createDataFrame([], schema), spark.createDataFrame([("a",)], "k string"), 1)
+    log.write(spark.createDataFrame([("c", 5)], schema), spark.createDataFrame([("c",)], "k string"), 2)
+    assert _rows(log.current(), ["k", "v"]) == [("b", 3), ("c", 5)]
+    assert _rows(log.current(upto=0), ["k", "v"]) == [("a", 1), ("a", 2), ("b", 3)]
+    # A retried micro-batch replaces its own output only.
+    log.write(spark.createDataFrame([("c", 6)], schema), spark.createDataFrame([("c",)], "k string"), 2)
+    assert _rows(log.current(), ["k", "v"]) == [("b", 3), ("c", 6)]
