@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup side that is broadcast by hand; bigger sides take a shuffle join.
@@ -92,3 +92,44 @@ def flag_known(df: DataFrame, keys: DataFrame, key: Column, name: str) -> DataFr
 
 def distinct_keys(df: DataFrame, key: Column, names: Sequence[str] = ("__k",)) -> DataFrame:
     return df.select(key.alias(names[0])).where(F.col(names[0]).isNotNull()).distinct()
+
+
+def lookup_band(df: DataFrame, value: str, bands: DataFrame, as_of, lo: str = "min_rating", hi: str = "max_rating",
+                attrs: tuple[str, ...] = ("category_code", "category_label", "benefit_tier"),
+                max_bands: int = 100_000) -> DataFrame:
+    """Attach the attributes of the active band, in force on ``as_of``, whose [lo, hi]
+    range holds the value; NULL attributes when no band holds it.
+
+    The band table is small and its size is checked before it is broadcast; the join is a
+    range condition, so without a broadcast Spark would fall back to a nested loop over
+    the shuffle. Overlapping bands are refused rather than multiplying rows.
+    """
+    from examflow.functions.dates import as_date
+
+    d = as_date(as_of)
+    live = bands.where(F.col("active_flag") & (F.col("effective_date").isNull() | (F.col("effective_date") <= d))
+                       & (F.col("end_date").isNull() | (F.col("end_date") > d)))
+    live = live.select(F.col(lo).alias("__lo"), F.col(hi).alias("__hi"), *attrs)
+    # One small job over the band table proves its size and that no two bands overlap.
+    w = Window.orderBy("__lo")
+    check = live.withColumn("__prev_hi", F.lag("__hi").over(w)).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("__prev_hi") >= F.col("__lo"), 1)).alias("overlaps")).first()
+    if check["overlaps"]:
+        raise ValueError("bands overlap; a value would match more than one band")
+    if check["n"] > max_bands:
+        raise ValueError(f"{check['n']} bands; a range lookup broadcasts at most {max_bands}")
+    small = F.broadcast(live)
+    return df.join(small, (F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi")), "left").drop("__lo", "__hi")
+
+
+def enrich(df: DataFrame, key: str, table: DataFrame, table_key: str, attrs: tuple[str, ...],
+           max_rows: int = 100_000) -> DataFrame:
+    """Left-join the attributes of a reference table's active rows on one key.
+
+    The table is broadcast when a count proves it has at most ``max_rows`` rows (a
+    frame built from literals has no size estimate); a larger table takes a shuffle
+    join instead.
+    """
+    t = table.where(F.col("active_flag")).select(F.col(table_key).alias("__k"), *attrs)
+    small = F.broadcast(t) if t.count() <= max_rows else t
+    return df.join(small, F.col(key) == F.col("__k"), "left").drop("__k")

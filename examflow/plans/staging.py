@@ -25,9 +25,11 @@ from examflow.functions.cleanse import (
 )
 from examflow.functions.dates import as_date, hours_between
 from examflow.functions.scoring import EVALUATOR_RULES, FACILITY_RULES, VETERAN_RULES, issues, score
-from examflow.operators.joins import map_codes
+from examflow.functions.identity import age_at, business_key, display_name, full_address, years_of_service
+from examflow.operators.joins import enrich, lookup_band, map_codes
 from examflow.operators.latest import latest_per_key, source_rank
 from examflow.operators.stats import share_pct
+from examflow.sources.reference import priority_groups, rating_categories
 from examflow.sources.tables import Extracts
 
 AS_OF = "2026-01-15"
@@ -46,12 +48,12 @@ def _source_struct(fields, source: str) -> Column:
     )
 
 
-def veteran_pairs(raw: DataFrame) -> DataFrame:
+def veteran_pairs(raw: DataFrame, fields: tuple[str, ...] = VETERAN_FIELDS) -> DataFrame:
     """Per cleaned SSN: the newest OMS row and the newest VEMS row as structs."""
     keyed = raw.withColumn("veteran_ssn", clean_ssn("veteran_ssn")).where(F.col("veteran_ssn").isNotNull())
     return keyed.groupBy("veteran_ssn").agg(
-        F.max(_source_struct(VETERAN_FIELDS, "OMS")).alias("oms"),
-        F.max(_source_struct(VETERAN_FIELDS, "VEMS")).alias("vems"),
+        F.max(_source_struct(fields, "OMS")).alias("oms"),
+        F.max(_source_struct(fields, "VEMS")).alias("vems"),
     )
 
 
@@ -228,6 +230,40 @@ def veteran_priority_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+PROFILE_FIELDS = (*VETERAN_FIELDS, "veteran_va_id", "middle_name", "address_line1", "city", "service_start_date",
+                  "service_end_date")
+
+
+def veteran_profiles(raw: DataFrame, categories: DataFrame, groups: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Per staged veteran: business key, display name, address, age and years of service,
+    the rating category in force and the priority group with its copay terms.
+
+    Identity fields follow the system-of-record rule (OMS when present, else VEMS). Both
+    lookups are broadcast joins against small, size-checked reference tables.
+    """
+    p = veteran_pairs(raw, PROFILE_FIELDS)
+    rating = in_range(_pick("disability_rating"), 0, 100)
+    g = p.select(
+        business_key(_pick("veteran_va_id"), F.col("veteran_ssn")).alias("veteran_id"),
+        "veteran_ssn",
+        display_name(_pick("last_name"), _pick("first_name"), _pick("middle_name")).alias("full_name"),
+        full_address(_pick("address_line1"), _pick("city"), _pick("state"), clean_zip(_pick("zip_code"))).alias("full_address"),
+        age_at(_pick("date_of_birth"), as_of).alias("age"),
+        years_of_service(_pick("service_start_date"), _pick("service_end_date"), as_of).alias("years_of_service"),
+        rating.alias("disability_rating"),
+        priority_group(rating, _pick("service_connected_flag"), _pick("combat_veteran_flag")).alias("priority_group"),
+    )
+    g = lookup_band(g, "disability_rating", categories, as_of, attrs=("category_label", "benefit_tier"))
+    g = enrich(g, "priority_group", groups, "priority_group",
+               ("group_name", "copay_required", "income_limits_apply", "pharmacy_copay_tier", "inpatient_copay_tier"))
+    return g.withColumnRenamed("category_label", "rating_category").withColumnRenamed("group_name", "priority_group_name")
+
+
+def veteran_profile_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Profile of every staged veteran with rating category and priority-group copay terms."""
+    return veteran_profiles(Extracts(spark, folder).veteran_extracts, rating_categories(spark), priority_groups(spark), as_of)
+
+
 def masked_veterans(staged: DataFrame, role: str = "PARTIAL", state: str | None = None) -> DataFrame:
     """Per-role extract: SSN in full, last four digits or hidden; rows of one state or all."""
     df = staged if state is None else staged.where(F.col("state") == state)

@@ -76,3 +76,42 @@ def test_veteran_score_and_issues(spark):
     assert rows[0]["s"] == 100 and rows[0]["i"] is None
     assert rows[1]["s"] == 100 - 15 - 15 - 10 - 10
     assert rows[1]["i"] == "Missing first name; Missing DOB; Missing email; Invalid disability rating"
+
+
+def test_identity_and_tenure(spark):
+    import datetime as dt
+
+    from examflow.functions.identity import age_at, business_key, display_name, full_address, years_of_service
+
+    rows = [("V1", "123", " smith ", "ann", "marie", "1 Main St", "", "NY", dt.date(1980, 12, 31), dt.date(2000, 1, 1), None),
+            (None, "456", "Doe", "John", None, None, "Austin", None, None, dt.date(2010, 1, 1), dt.date(2015, 1, 1)),
+            ("  ", None, "Roe", "Al", "  ", None, None, None, dt.date(2000, 1, 1), None, None)]
+    df = spark.createDataFrame(rows, "va string, ssn string, last string, first string, middle string, addr string, "
+                                     "city string, state string, dob date, s date, e date")
+    got = df.select(business_key("va", "ssn").alias("id"), display_name("last", "first", "middle").alias("name"),
+                    full_address("addr", "city", "state").alias("addr"), age_at("dob", "2025-01-01").alias("age"),
+                    years_of_service("s", "e", "2025-01-01").alias("yos")).collect()
+    assert [r["id"] for r in got] == ["V1", "SSN-456", None]
+    assert [r["name"] for r in got] == ["SMITH, ANN M.", "DOE, JOHN", "ROE, AL"]
+    assert [r["addr"] for r in got] == ["1 Main St, NY", "Austin", ""]
+    assert [r["age"] for r in got] == [45, None, 25]          # year boundaries, not whole years lived
+    assert [None if r["yos"] is None else float(r["yos"]) for r in got] == [25.0, 5.0, None]
+
+
+def test_band_lookup_and_group_terms(spark):
+    import pytest
+
+    from examflow.operators.joins import enrich, lookup_band
+    from examflow.sources.reference import priority_groups, rating_categories
+
+    df = spark.createDataFrame([(0, 1), (35, 8), (100, 5), (None, None)], "r int, g int")
+    out = enrich(lookup_band(df, "r", rating_categories(spark), "2025-01-01"), "g", priority_groups(spark), "priority_group",
+                 ("copay_required", "pharmacy_copay_tier"))
+    got = sorted(((r["r"], r["category_label"], r["copay_required"], r["pharmacy_copay_tier"]) for r in out.collect()),
+                 key=lambda t: -1 if t[0] is None else t[0])
+    assert got == [(None, None, None, None), (0, "0%", False, "EXEMPT"), (35, None, True, "TIER_4"), (100, "100%", True, "TIER_1")]
+    bad = spark.createDataFrame([(0, 50, "A", True, None, None), (40, 100, "B", True, None, None)],
+                                "min_rating int, max_rating int, category_label string, active_flag boolean, "
+                                "effective_date date, end_date date")
+    with pytest.raises(ValueError):
+        lookup_band(df, "r", bad, "2025-01-01", attrs=("category_label",))
