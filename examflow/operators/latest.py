@@ -61,3 +61,14 @@ def earliest_value(value: str | Column, order: Sequence[str | Column], name: str
 def latest_struct(cols: Sequence[str], order: Sequence[str | Column], name: str) -> Column:
     """Aggregate: several columns of the greatest row, as one struct."""
     return F.max(F.struct(*_order_struct(order), *[F.col(c) for c in cols])).alias(name)
+
+
+def rows_at_batch_max(raw: DataFrame, batch: str = "batch_id", ts: str = "extraction_timestamp") -> DataFrame:
+    """Rows extracted at their batch's latest extraction time (one time per batch, not per key).
+
+    The per-batch maxima are one row per batch (they grow with elapsed days, not with
+    data volume). No hint is given: adaptive execution measures that side after its
+    aggregate and turns the join into a broadcast when it is small.
+    """
+    top = raw.groupBy(batch).agg(F.max(ts).alias("__top"))
+    return raw.join(top, batch).where(F.col(ts) == F.col("__top")).drop("__top")

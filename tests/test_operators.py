@@ -174,3 +174,13 @@ def test_scd1_upsert_lets_null_overwrite(spark):
     dim = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, v string")
     batch = spark.createDataFrame([("a", None), ("c", "z")], "k string, v string")
     assert sorted(tuple(r) for r in scd1_upsert(dim, batch, ["k"]).collect()) == [("a", None), ("b", "y"), ("c", "z")]
+
+
+def test_rows_at_batch_max_keeps_every_row_of_the_last_time(spark):
+    from examflow.operators.latest import rows_at_batch_max
+
+    rows = [("b1", "k1", "2024-01-01 10:00:00"), ("b1", "k2", "2024-01-01 11:00:00"), ("b1", "k3", "2024-01-01 11:00:00"),
+            ("b2", "k1", "2024-01-02 09:00:00"), ("b2", "k1", "2024-01-02 09:00:00")]   # a copied row stays a copy
+    df = spark.createDataFrame(rows, "batch_id string, k string, extraction_timestamp string")
+    got = sorted((r["batch_id"], r["k"]) for r in rows_at_batch_max(df).collect())
+    assert got == [("b1", "k2"), ("b1", "k3"), ("b2", "k1"), ("b2", "k1")]
