@@ -133,3 +133,21 @@ def enrich(df: DataFrame, key: str, table: DataFrame, table_key: str, attrs: tup
     t = table.where(F.col("active_flag")).select(F.col(table_key).alias("__k"), *attrs)
     small = F.broadcast(t) if t.count() <= max_rows else t
     return df.join(small, F.col(key) == F.col("__k"), "left").drop("__k")
+
+
+def resolve_master_ids(df: DataFrame, source_col: str, id_col: str, crosswalk: DataFrame, master_col: str,
+                       record_cols: dict[str, str], out: str) -> DataFrame:
+    """Swap source-local ids for master ids; an id with no crosswalk entry keeps its local value.
+
+    ``record_cols`` maps a source system to the crosswalk column holding its record id.
+    The crosswalk is unpivoted to (source_system, source_id, master_id) and joined on both
+    columns, so every fact row meets at most one master (crosswalk rows are unique per
+    source record).
+    """
+    pairs = crosswalk.select(master_col, F.explode(F.array(*[
+        F.struct(F.lit(src).alias("__src"), F.col(c).alias("__sid")) for src, c in record_cols.items()])).alias("p"))
+    pairs = pairs.select(F.col("p.__src").alias("__src"), F.col("p.__sid").alias("__sid"), F.col(master_col).alias("__master"))
+    # A record listed under two masters would duplicate fact rows; the least master wins.
+    pairs = pairs.where(F.col("__sid").isNotNull()).groupBy("__src", "__sid").agg(F.min("__master").alias("__master"))
+    j = df.join(pairs, (F.col(source_col) == F.col("__src")) & (F.col(id_col) == F.col("__sid")), "left")
+    return j.withColumn(out, F.coalesce(F.col("__master"), F.col(id_col))).drop("__src", "__sid", "__master")
