@@ -151,3 +151,17 @@ def resolve_master_ids(df: DataFrame, source_col: str, id_col: str, crosswalk: D
     pairs = pairs.where(F.col("__sid").isNotNull()).groupBy("__src", "__sid").agg(F.min("__master").alias("__master"))
     j = df.join(pairs, (F.col(source_col) == F.col("__src")) & (F.col(id_col) == F.col("__sid")), "left")
     return j.withColumn(out, F.coalesce(F.col("__master"), F.col(id_col))).drop("__src", "__sid", "__master")
+
+
+def with_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
+    """Attach the columns of one-row frames (totals, medians, a top row) to every row of ``df``.
+
+    Each frame becomes one scalar subquery returning a struct: it runs once and its value
+    is a constant of the outer plan, so no join and no pairing of rows takes place. A
+    frame with no rows gives NULLs; one with more than one row is an error.
+    """
+    tags = [f"__s{i}" for i in range(len(one_row))]
+    out = df
+    for tag, o in zip(tags, one_row):
+        out = out.withColumn(tag, o.select(F.struct(*o.columns).alias("v")).scalar())
+    return out.select(*df.columns, *[F.col(f"{tag}.{c}").alias(c) for tag, o in zip(tags, one_row) for c in o.columns])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import first_match
 from examflow.functions.dates import as_date
+from examflow.operators.joins import with_scalars
 from examflow.operators.stats import exact_percentiles, ratio, share_pct
 from examflow.plans.bottleneck import build_bottleneck_fact
 from examflow.plans.requests import AS_OF, STAGE_COLUMN
@@ -220,7 +221,7 @@ def overview(f: DataFrame) -> DataFrame:
         ratio(F.count(F.when(F.col("sla_met"), 1)), F.count("sla_met")).alias("sla_met_rate"),
         ratio(F.count(F.when(F.col("qa_first_pass"), 1)), F.count("qa_first_pass")).alias("first_pass_rate"))
     med = exact_percentiles(f, [], "cycle_days", {"median_cycle_days": 0.5}).drop("measured")
-    return agg.crossJoin(med)
+    return with_scalars(agg, med)
 
 
 def bottleneck_overview(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import first_match, upper_trim
 from examflow.operators.chains import walk_chains
-from examflow.operators.joins import map_codes
+from examflow.operators.joins import map_codes, with_scalars
 from examflow.operators.latest import latest_non_null, latest_per_key, source_rank
 from examflow.operators.stats import exact_percentiles, ratio, share_pct
 from examflow.plans.bottleneck import distinct_qa_events, qa_rollup
@@ -71,7 +71,7 @@ def funnel(events: DataFrame) -> DataFrame:
     total = events.agg(F.count_distinct("appointment_id").alias("__all"))
     per = events.where(F.col("event_status").isNotNull()).groupBy("event_status").agg(
         F.count_distinct("appointment_id").alias("appointments"))
-    return per.crossJoin(total).select("event_status", "appointments",
+    return with_scalars(per, total).select("event_status", "appointments",
                                        (F.col("appointments") * 100.0 / F.col("__all")).alias("share_pct"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import first_match, upper_trim
 from examflow.functions.dates import as_ts
+from examflow.operators.joins import with_scalars
 from examflow.operators.scd import batch_date
 from examflow.operators.stats import ratio, share_pct
 from examflow.plans.quality import run_quality_rules
@@ -110,7 +111,7 @@ def fingerprint(df: DataFrame, key: str, score: str, columns: list[str]) -> Data
 def compare_fingerprints(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
     n = new.select(*[F.col(c).alias(f"new_{c}") for c in new.columns])
-    j = o.crossJoin(n)
+    j = with_scalars(o, n)
     return j.withColumn("identical", F.col("old_content_hash") == F.col("new_content_hash"))
 
 
@@ -251,7 +252,7 @@ def health_checks(batches: DataFrame, runs: DataFrame, crosswalk: DataFrame, con
     x = crosswalk.agg(F.count(F.when(F.col("match_confidence") < 95, 1)).alias("weak_matches"))
     c = conflicts.agg(F.count(F.lit(1)).alias("conflicts"))
     d = dim.agg(F.count(F.when(F.col("is_current"), 1)).alias("current_rows"))
-    one = b.crossJoin(r).crossJoin(x).crossJoin(c).crossJoin(d)
+    one = with_scalars(b, r, x, c, d)
     checks = [("BATCH_AGE_HOURS", "hours_since_batch", 26, 48), ("FAILED_BATCHES_7D", "failed_batches", 0, 5),
               ("FAILED_RUNS_7D", "failed_runs", 0, 10), ("WEAK_MATCHES", "weak_matches", 1000, 10000),
               ("CONFLICTS", "conflicts", 1000, 10000), ("CURRENT_DIMENSION_ROWS", "current_rows", None, None)]
@@ -287,11 +288,12 @@ def batch_checks(spark: SparkSession, folder: str, batch_day: str | None = None)
 
     vets = upto(ex.veteran_extracts)
     state = request_state(upto(ex.exam_request_extracts), ex.code_mappings, day)
-    one = (veteran_crosswalk(vets).agg(F.count(F.lit(1)).alias("crosswalk_rows"))
-           .crossJoin(staged_veterans(vets).agg(F.avg("dq_score").alias("mean_score")))
-           .crossJoin(conflicts_from_pairs(veteran_pairs(vets)).agg(F.count(F.lit(1)).alias("conflicts")))
-           .crossJoin(state.where(F.col("request_closed_date") == F.lit(str(day)).cast("date")).agg(
-               F.count(F.when(F.col("sla_met") == F.lit(False), 1)).alias("breaches_today"))))
+    one = with_scalars(
+        veteran_crosswalk(vets).agg(F.count(F.lit(1)).alias("crosswalk_rows")),
+        staged_veterans(vets).agg(F.avg("dq_score").alias("mean_score")),
+        conflicts_from_pairs(veteran_pairs(vets)).agg(F.count(F.lit(1)).alias("conflicts")),
+        state.where(F.col("request_closed_date") == F.lit(str(day)).cast("date")).agg(
+            F.count(F.when(F.col("sla_met") == F.lit(False), 1)).alias("breaches_today")))
     checks = [("CROSSWALK_NOT_EMPTY", "crosswalk_rows", F.col("crosswalk_rows") > 0),
               ("MEAN_SCORE_80_PLUS", "mean_score", F.col("mean_score") >= 80),
               ("CONFLICTS_UNDER_1000", "conflicts", F.col("conflicts") < 1000),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import blank_to_null, first_match, upper_trim
 from examflow.functions.dates import as_date, date_spine, fiscal_quarter, fiscal_year, fiscal_year_start
-from examflow.operators.joins import map_codes
+from examflow.operators.joins import map_codes, with_scalars
 from examflow.operators.latest import latest_per_key
 from examflow.operators.stats import exact_percentiles, ratio
 from examflow.plans.bottleneck import distinct_qa_events
@@ -384,7 +384,7 @@ def kpis(state: DataFrame, evals: DataFrame, as_of=REPORT_AS_OF, targets: dict |
         F.avg(F.when(period(F.col("evaluation_date")) == p, F.col("report_completeness_score"))).alias(f"MEAN_COMPLETENESS_{p}"),
         F.count_distinct(F.when(period(F.col("evaluation_date")) == p, F.col("evaluator_npi"))).alias(f"ACTIVE_EVALUATORS_{p}"),
     )])
-    one = r.crossJoin(e)
+    one = with_scalars(r, e)
     rows = one.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("kpi"), F.col(f"{k}_cur").cast("double").alias("month_to_date"),
                  F.col(f"{k}_prev").cast("double").alias("prior_month"), F.lit(float(v)).alias("target"))
@@ -509,7 +509,7 @@ def weekly_figures(state: DataFrame, impact: DataFrame, as_of=REPORT_AS_OF) -> D
         F.avg("cycle_days").cast("double").alias("mean_cycle_days_7d"))
     top = impact.orderBy(F.col("delay_hours").desc(), "primary_stage").limit(1).select(
         F.col("primary_stage").alias("costliest_stage"), F.col("delay_cost").alias("costliest_stage_cost"))
-    return week.crossJoin(top).withColumns({
+    return with_scalars(week, top).withColumns({
         "volume_target_met": F.col("completed_7d") >= 5000, "sla_target_met": F.col("sla_met_pct_7d") >= 95,
         "cycle_target_met": F.col("mean_cycle_days_7d") <= 14})
 

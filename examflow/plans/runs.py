@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import first_match
 from examflow.functions.dates import as_ts
+from examflow.operators.joins import with_scalars
 from examflow.operators.stats import ratio
 from examflow.sources.tables import Extracts
 
@@ -164,7 +165,8 @@ def golden_signal_view(runs: DataFrame, batches: DataFrame, as_of=AS_OF, window_
         (ratio(F.count(F.when(F.col("execution_status") == "SUCCESS", 1)), F.count(F.lit(1))) * 100).alias("success"),
         F.avg(F.col("data_quality_score").cast("double")).alias("quality"),
         F.sum(F.col("credits_used").cast("double")).alias("cost"),
-    ).crossJoin(batches.agg(
+    )
+    one = with_scalars(one, batches.agg(
         ((F.unix_micros(end.cast("timestamp")) - F.unix_micros(F.max(F.when(finished, F.col("batch_end_timestamp")))
                                                                .cast("timestamp"))) / 3.6e9).alias("freshness")))
     # (signal, value, limit, unit, healthy when value is below the limit)

@@ -26,7 +26,7 @@ from examflow.functions.cleanse import (
 from examflow.functions.dates import as_date, hours_between
 from examflow.functions.scoring import EVALUATOR_RULES, FACILITY_RULES, VETERAN_RULES, issues, score
 from examflow.functions.identity import age_at, business_key, display_name, full_address, years_of_service
-from examflow.operators.joins import enrich, lookup_band, map_codes
+from examflow.operators.joins import enrich, lookup_band, map_codes, with_scalars
 from examflow.operators.latest import latest_per_key, source_rank
 from examflow.operators.stats import share_pct
 from examflow.sources.reference import priority_groups, rating_categories
@@ -297,7 +297,7 @@ def issue_counts(staged: DataFrame, k: int = 50) -> DataFrame:
     items = staged.select(F.explode(F.split(F.col("dq_issues"), ";")).alias("issue")).select(F.trim("issue").alias("issue"))
     counts = items.where(F.length("issue") > 0).groupBy("issue").agg(F.count(F.lit(1)).alias("occurrences"))
     return (
-        counts.crossJoin(total)
+        with_scalars(counts, total)
         .select("issue", "occurrences", (F.col("occurrences") * 100.0 / F.col("__n")).alias("pct_of_rows"))
         .orderBy(F.col("occurrences").desc(), F.col("issue"))
         .limit(k)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import blank_to_null, clean_ssn, upper_trim
 from examflow.functions.dates import as_date, business_days, days_between
-from examflow.operators.joins import flag_known, point_in_time_join
+from examflow.operators.joins import flag_known, point_in_time_join, with_scalars
 from examflow.operators.latest import source_rank
 from examflow.operators.scd import (
     assign_surrogate_keys,
@@ -129,7 +129,7 @@ def facility_states(raw: DataFrame) -> DataFrame:
     per = per.select("source_system", "source_record_id", "step", "__next",
                      *[F.col(f"r.{f}").alias(f) for f in FACILITY_FIELDS])
     last_step = steps.agg(F.max("step").alias("__last"))
-    records = per.crossJoin(F.broadcast(last_step)).select(
+    records = with_scalars(per, last_step).select(
         "source_system", "source_record_id", *FACILITY_FIELDS,
         F.explode(F.sequence(F.col("step"), F.coalesce(F.col("__next") - 1, F.col("__last")))).alias("step"),
     )
