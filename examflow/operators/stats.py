@@ -1,5 +1,5 @@
-"""Distribution statistics that scale: exact percentiles from value histograms,
-one-pass column profiles and shares of a total."""
+"""Distribution statistics that scale: exact percentiles by a two-level rank search,
+and shares of a total."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Coarse buckets per doubling of (1 + |value|); 32 gives buckets about 2% wide.
+BUCKETS_PER_DOUBLING = 32
+
+
+def _coarse_bucket(v: Column) -> Column:
+    """Order-preserving bucket of a value: equal values share a bucket and a larger value
+    never falls in a smaller bucket. Buckets are narrow in relative terms, so their number
+    per group is bounded by the measure's range (about 32 per doubling), not by rows."""
+    key = F.floor(F.log2(F.abs(v) + F.lit(1.0)) * F.lit(BUCKETS_PER_DOUBLING))
+    return F.when(v >= 0, key).otherwise(-key - 1).cast("bigint")
+
+
 def exact_percentiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -17,31 +29,46 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between ranks, per group.
 
-    Instead of buffering every value of a group in one task (as ``percentile``
-    does), values are first counted per (group, value) with a partial
-    aggregate. Rank positions are found with a running sum over that
-    histogram, which is as large as the number of distinct values only.
-    For day- or hour-valued measures that is small however many rows there are.
+    No task ever holds a whole group. A first pass counts values per (group, coarse
+    bucket) with a partial aggregate; a running sum over those few buckets gives the
+    rank range each bucket covers, and so the buckets that hold the ranks asked for.
+    A second pass counts distinct values per (group, bucket, value), spread over tasks
+    by value, keeps only the target buckets, and ranks the values inside each of them.
+    A group that holds most of the rows is split across buckets and tasks like any other.
     Returns ``groups`` + ``measured`` + one column per entry of ``probs``.
     """
     g = list(groups)
-    hist = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    v = F.col(value)
+    rows = df.where(v.isNotNull()).select(*g, v.alias("__v")).withColumn("__b", _coarse_bucket(F.col("__v")))
+    coarse = rows.groupBy(*g, "__b").agg(F.count(F.lit(1)).alias("__bn"))
     part = Window.partitionBy(*g) if g else Window.partitionBy()
-    # Both windows share the partitioning of the histogram's groups, and so does the
-    # final aggregate: one exchange after the histogram.
-    joined = hist.withColumns({
-        "__cum": F.sum("__cnt").over(part.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
-        "measured": F.sum("__cnt").over(part),
-    })
+    coarse = coarse.withColumns({
+        "__upto": F.sum("__bn").over(part.orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)),
+        "measured": F.sum("__bn").over(part),
+    }).withColumn("__before", F.col("__upto") - F.col("__bn"))
+    positions = []
+    for p in probs.values():
+        pos = F.lit(p) * (F.col("measured") - 1)
+        positions += [F.floor(pos), F.ceil(pos)]
+    # A bucket is a target when one of the 0-based rank positions falls in [before, upto).
+    hit = F.lit(False)
+    for pos in positions:
+        hit = hit | ((pos >= F.col("__before")) & (pos < F.col("__upto")))
+    targets = coarse.where(hit).select(*g, "__b", "__before", "measured")
+    fine = rows.groupBy(*g, "__b", "__v").agg(F.count(F.lit(1)).alias("__cnt"))
+    fine = fine.join(targets, [*g, "__b"])
+    inner = Window.partitionBy(*g, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = fine.withColumn("__cum", F.col("__before") + F.sum("__cnt").over(inner))
     aggs = [F.first("measured").alias("measured")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("measured") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        v_lo = F.min(F.when(F.col("__cum") > lo, F.col(value)))
-        v_hi = F.min(F.when(F.col("__cum") > hi, F.col(value)))
+        v_lo = F.min(F.when(F.col("__cum") > lo, F.col("__v")))
+        v_hi = F.min(F.when(F.col("__cum") > hi, F.col("__v")))
         frac = F.first(pos - lo)
         aggs.append((v_lo + frac * (v_hi - v_lo)).cast("double").alias(name))
-    return joined.groupBy(*g).agg(*aggs)
+    # Without groups this is a global aggregate: one row, NULLs when there were no values.
+    return ranked.groupBy(*g).agg(*aggs)
 
 
 def share_pct(count: str | Column, over: Sequence[str] = (), digits: int | None = None) -> Column:

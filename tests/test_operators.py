@@ -184,3 +184,23 @@ def test_rows_at_batch_max_keeps_every_row_of_the_last_time(spark):
     df = spark.createDataFrame(rows, "batch_id string, k string, extraction_timestamp string")
     got = sorted((r["batch_id"], r["k"]) for r in rows_at_batch_max(df).collect())
     assert got == [("b1", "k2"), ("b1", "k3"), ("b2", "k1"), ("b2", "k1")]
+
+
+def test_exact_percentiles_split_a_hot_group_and_stay_exact(spark):
+    rnd = random.Random(7)
+    rows = [("hot", rnd.choice([rnd.gauss(50, 30), rnd.expovariate(0.01), 0.0, -3.5, 12.25, None])) for _ in range(5000)]
+    rows += [(f"g{k}", float(rnd.randint(-5, 5)) if k % 2 else rnd.random() * 1e6)
+             for k in range(12) for _ in range(rnd.randint(1, 30))]
+    rows += [("one", 7.0), ("only_nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    groups = {g for g, v in rows if v is not None}
+    assert set(got) == groups
+    for g in groups:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g]["measured"] == len(vals)
+        for n, p in probs.items():
+            assert got[g][n] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12, abs=1e-12)
+    empty = exact_percentiles(df.where("v > 1e12"), [], "v", {"p50": 0.5}).collect()
+    assert len(empty) == 1 and empty[0]["p50"] is None
