@@ -428,47 +428,39 @@ def match_facilities(records: DataFrame, group: tuple[str, ...] = ()) -> DataFra
     """Pair OMS and VEMS facility records: by code first, then by name among the rest;
     each record joins at most one match. Returns (oms, vems, match_method, confidence).
 
-    Both passes are equi-joins on (key, rank of the record within the key).
+    Each pass ranks a source's records sharing a key by record id; the k-th OMS record of
+    a key and the k-th VEMS record of that key fill one slot, so a pass is one window and
+    one aggregate, with no join and no pairing beyond one record per source in a slot.
+    A NULL key pairs with nothing.
     """
     g = list(group)
     cols = [c for c in records.columns if c != "source_system" and c not in g]
-    oms = records.where(F.col("source_system") == "OMS").select(*g, F.struct(*cols).alias("oms"))
-    vems = records.where(F.col("source_system") == "VEMS").select(*g, F.struct(*cols).alias("vems"))
+    rec = records.select(*g, "source_system", F.struct(*cols).alias("r"))
 
-    def paired(o: DataFrame, v: DataFrame, key: str) -> DataFrame:
-        # The k-th OMS record of a key meets the k-th VEMS record of that key, so
-        # every record joins at most one partner and no pairs are multiplied.
+    def slots(df: DataFrame, key: str) -> DataFrame:
         from pyspark.sql import Window
 
-        ro = o.withColumn("__ko", F.row_number().over(Window.partitionBy(*g, f"oms.{key}").orderBy("oms.source_record_id")))
-        rv = v.withColumn("__kv", F.row_number().over(Window.partitionBy(*g, f"vems.{key}").orderBy("vems.source_record_id")))
-        rv = rv.select(*[F.col(c).alias(f"__v_{c}") for c in g], "vems", "__kv")
-        cond = (F.col(f"oms.{key}") == F.col(f"vems.{key}")) & (F.col("__ko") == F.col("__kv"))
-        for c in g:
-            cond = cond & (F.col(c) == F.col(f"__v_{c}"))
-        return ro.join(rv, cond).select(*g, "oms", "vems")
-
-    by_code = paired(oms, vems, "facility_code")
-    def without(side: DataFrame, name: str, used: DataFrame) -> DataFrame:
-        ids = used.select(*[F.col(c).alias(f"__g_{c}") for c in g], F.col(f"{name}.source_record_id").alias("__id"))
-        cond = F.col(f"{name}.source_record_id") == F.col("__id")
-        for c in g:
-            cond = cond & (F.col(c) == F.col(f"__g_{c}"))
-        return side.join(ids, cond, "left_anti")
-
-    rest_o = without(oms, "oms", by_code)
-    rest_v = without(vems, "vems", by_code)
-    by_name = paired(rest_o, rest_v, "__name")
-    matched = by_code.withColumn("match_method", F.lit("CODE_MATCH")).unionByName(
-        by_name.withColumn("match_method", F.lit("NAME_MATCH"))
-    )
-    only_o = without(rest_o, "oms", by_name).select(
-        *g, "oms", F.lit(None).cast(vems.schema["vems"].dataType).alias("vems"), F.lit("OMS_ONLY").alias("match_method")
-    )
-    only_v = without(rest_v, "vems", by_name).select(
-        *g, F.lit(None).cast(oms.schema["oms"].dataType).alias("oms"), "vems", F.lit("VEMS_ONLY").alias("match_method")
-    )
-    out = matched.unionByName(only_o).unionByName(only_v)
+        w = Window.partitionBy(*g, F.col(f"r.{key}"), "source_system").orderBy(F.col("r.source_record_id"))
+        ranked = df.withColumn("__k", F.row_number().over(w)).withColumns({
+            "__key": F.col(f"r.{key}"),
+            # A record without a key sits alone in its slot.
+            "__solo": F.when(F.col(f"r.{key}").isNull(),
+                             F.concat_ws("|", F.col("source_system"), F.col("r.source_record_id"))),
+        })
+        return ranked.groupBy(*g, "__key", "__k", "__solo").agg(
+            F.max(F.when(F.col("source_system") == "OMS", F.col("r"))).alias("oms"),
+            F.max(F.when(F.col("source_system") == "VEMS", F.col("r"))).alias("vems"),
+        ).drop("__key", "__k", "__solo")
+
+    both = F.col("oms").isNotNull() & F.col("vems").isNotNull()
+    by_code = slots(rec, "facility_code")
+    rest = by_code.where(~both).select(
+        *g, F.when(F.col("oms").isNotNull(), "OMS").otherwise("VEMS").alias("source_system"),
+        F.coalesce("oms", "vems").alias("r"))
+    by_name = slots(rest, "__name")
+    method = F.when(both, "NAME_MATCH").when(F.col("oms").isNotNull(), "OMS_ONLY").otherwise("VEMS_ONLY")
+    out = by_code.where(both).withColumn("match_method", F.lit("CODE_MATCH")).unionByName(
+        by_name.withColumn("match_method", method))
     conf = F.when(F.col("match_method") == "CODE_MATCH", 100).when(F.col("match_method") == "NAME_MATCH", 95).otherwise(90)
     return out.withColumn("match_confidence", conf.cast("int"))
 
