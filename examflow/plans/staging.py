@@ -234,7 +234,7 @@ PROFILE_FIELDS = (*VETERAN_FIELDS, "veteran_va_id", "middle_name", "address_line
                   "service_end_date")
 
 
-def veteran_profiles(raw: DataFrame, categories: DataFrame, groups: DataFrame, as_of=AS_OF) -> DataFrame:
+def profile_veterans(raw: DataFrame, categories: DataFrame, groups: DataFrame, as_of=AS_OF) -> DataFrame:
     """Per staged veteran: business key, display name, address, age and years of service,
     the rating category in force and the priority group with its copay terms.
 
@@ -259,9 +259,9 @@ def veteran_profiles(raw: DataFrame, categories: DataFrame, groups: DataFrame, a
     return g.withColumnRenamed("category_label", "rating_category").withColumnRenamed("group_name", "priority_group_name")
 
 
-def veteran_profile_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+def veteran_profiles(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Profile of every staged veteran with rating category and priority-group copay terms."""
-    return veteran_profiles(Extracts(spark, folder).veteran_extracts, rating_categories(spark), priority_groups(spark), as_of)
+    return profile_veterans(Extracts(spark, folder).veteran_extracts, rating_categories(spark), priority_groups(spark), as_of)
 
 
 def masked_veterans(staged: DataFrame, role: str = "PARTIAL", state: str | None = None) -> DataFrame:
