@@ -207,20 +207,16 @@ def validate_scd2(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str, start_after: int = 0, buckets: int = 64) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str, start_after: int = 0) -> DataFrame:
     """Unique positive keys that survive retries: the same input gives the same keys.
 
-    Rows are hashed to buckets by ``order``; within a bucket they are numbered by
-    ``order`` (a total order is the caller's duty); bucket offsets come from a
-    running sum over the per-bucket counts, a table of ``buckets`` rows.
-    No global sort and no single-partition window over the data.
+    Keys are ``start_after`` + 1, 2, ... in ``order`` (a total order is the caller's duty).
+    Rows are range-partitioned on ``order`` and numbered within their partition, shifted
+    by the sizes of the partitions before it, so the work spreads over as many tasks as
+    there are shuffle partitions; there is no global sort into one task and no window
+    over a fixed, small number of buckets.
     """
-    b = df.withColumn("__b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    numbered = b.withColumn("__n", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
-    counts = b.groupBy("__b").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = counts.withColumn(
-        "__off", F.sum("__cnt").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("__b", F.coalesce("__off", F.lit(0)).alias("__off"))
-    return numbered.join(F.broadcast(offsets), "__b").withColumn(
-        name, (F.lit(start_after) + F.col("__off") + F.col("__n")).cast("bigint")
-    ).drop("__b", "__n", "__off")
+    from examflow.operators.changes import global_sequence
+
+    numbered = global_sequence(df, order, "__seq")
+    return numbered.withColumn(name, (F.lit(start_after) + F.col("__seq")).cast("bigint")).drop("__seq")

@@ -204,3 +204,13 @@ def test_exact_percentiles_split_a_hot_group_and_stay_exact(spark):
             assert got[g][n] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12, abs=1e-12)
     empty = exact_percentiles(df.where("v > 1e12"), [], "v", {"p50": 0.5}).collect()
     assert len(empty) == 1 and empty[0]["p50"] is None
+
+
+def test_surrogate_keys_follow_the_order_and_repeat_on_rerun(spark):
+    from examflow.operators.scd import assign_surrogate_keys
+
+    df = spark.range(500).select(((F.col("id") * 7919) % 500).alias("k"), (F.col("id") % 3).alias("v")).repartition(7)
+    a = {r["k"]: r["sk"] for r in assign_surrogate_keys(df, ["k"], "sk", 1000).collect()}
+    b = {r["k"]: r["sk"] for r in assign_surrogate_keys(df, ["k"], "sk", 1000).collect()}
+    assert a == b and sorted(a.values()) == list(range(1001, 1501))
+    assert all(a[k] == 1001 + k for k in a)
