@@ -14,6 +14,7 @@ PLANS = Path(__file__).parent / "plans"
 # Reference date each query's default uses.
 AS_OF = {
     "data_freshness": "2026-01-15",
+    "claim_processing": "2025-12-31",
 }
 DEFAULT_AS_OF = "2026-01-15"
 FRAGMENTS = ("request_state",)
