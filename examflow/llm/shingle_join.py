@@ -28,7 +28,7 @@ from examflow.llm.stored import connected_components, documents_of, store
 from examflow.llm.words import SHINGLE_WORDS, mix, shingle_sets, split_words, text_blocks
 
 PERCENT = 75
-BINS = 256
+BIN_SHINGLES = 4
 COMMON_AT_LEAST = 64
 COMMON_SHINGLES = 1_000_000
 REGION_BYTES = 48 << 20
@@ -55,6 +55,17 @@ def _prefix_size(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def _bin_bits(n: int) -> int:
+    """Histograms widen with the set, as the gap between unrelated sets is the square root of size times bins."""
+    return max(6, (n // BIN_SHINGLES).bit_length())
+
+
+def _histogram(shingles: np.ndarray) -> bytes:
+    bits = _bin_bits(len(shingles))
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _batch_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for block in text_blocks(texts):
         yield from shingle_sets(split_words(block), size)
@@ -69,8 +80,7 @@ def shingle_sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
             for s in _batch_sets(batch.column(1), size):
                 counts.append(len(s))
                 nodes.append(_node(s) if len(s) else None)
-                bins.append(np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BINS), 255)
-                            .astype(np.uint8).tobytes())
+                bins.append(_histogram(s))
                 prefixes.append(s[:_prefix_size(len(s), percent)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
@@ -145,18 +155,32 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.concat_tables(kept)
 
 
-def _possible(bins: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Members with a partner that the histograms allow: |A - B| + |B - A| is at least their difference."""
-    n = len(sizes)
-    found = np.zeros(n, dtype=bool)
-    for i in range(n - 1):
-        rest = slice(i + 1, n)
-        gap = np.abs(bins[rest] - bins[i]).sum(axis=1, dtype=np.int64)
-        both = sizes[rest] + sizes[i]
-        fits = 100 * (both - gap) >= percent * (both + gap)
-        if fits.any():
-            found[i] = True
-            found[rest] |= fits
+def _fits(bins: np.ndarray, sizes: np.ndarray, one: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Whether the histograms allow a link: |A - B| + |B - A| is at least their difference."""
+    gap = np.abs(bins - one).sum(axis=1, dtype=np.int64)
+    return 100 * (sizes + size - gap) >= percent * (sizes + size + gap)
+
+
+def _possible(bins: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Members with a partner that the histograms allow.
+
+    Sets whose histograms differ by more than one doubling differ too much in size to link.
+    """
+    found = np.zeros(len(sizes), dtype=bool)
+    widths = np.array([len(b) for b in bins])
+    for width in np.unique(widths):
+        same, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        rows = np.frombuffer(b"".join(bins[i] for i in same), dtype=np.uint8).reshape(-1, width).astype(np.int16)
+        if len(wider):
+            folded = np.frombuffer(b"".join(bins[i] for i in wider), dtype=np.uint8).reshape(-1, width, 2)
+            rows = np.concatenate([rows, folded.sum(axis=2, dtype=np.int16)])
+        members = np.concatenate([same, wider])
+        for i in range(len(same)):
+            rest = members[i + 1:]
+            fits = _fits(rows[i + 1:], sizes[rest], rows[i], sizes[same[i]], percent)
+            if fits.any():
+                found[same[i]] = True
+                found[rest[fits]] = True
     return found
 
 
@@ -172,8 +196,7 @@ def possible_members(regions: DataFrame, nodes: DataFrame, percent: int) -> Data
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region in _grouped(batches):
             sizes = region.column("n_shingles").to_numpy()
-            bins = np.frombuffer(b"".join(region.column("bins").to_pylist()), dtype=np.uint8)
-            mask = _possible(bins.reshape(-1, BINS).astype(np.int16), sizes, percent)
+            mask = _possible(region.column("bins").to_pylist(), sizes, percent)
             if mask.any():
                 yield from region.select(["pivot", "node", "n_shingles"]).filter(pa.array(mask)).to_batches()
 
