@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.stored import connected_components, documents_of, store
+from examflow.llm.stored import connected_components, documents_of, grouped_rows, store
 from examflow.llm.words import SHINGLE_WORDS, mix, shingle_sets, split_words, text_blocks
 
 PERCENT = 75
@@ -133,28 +133,6 @@ def pivot_regions(docs: DataFrame, common: np.ndarray, size: int, percent: int)
     return meeting.where("node <> pivot").distinct()
 
 
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Consecutive rows of equal first column, from batches sorted by it."""
-    kept: list[pa.Table] = []
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        if kept and len(keys) and kept[0].column(0)[0].as_py() != keys[0]:
-            yield pa.concat_tables(kept)
-            kept = []
-        edges = [0, *cuts.tolist(), len(keys)]
-        for low, high in zip(edges[:-1], edges[1:]):
-            part = table.slice(low, high - low)
-            if high < len(keys):
-                yield pa.concat_tables([*kept, part])
-                kept = []
-            elif high > low:
-                kept.append(part)
-    if kept:
-        yield pa.concat_tables(kept)
-
-
 def _fits(bins: np.ndarray, sizes: np.ndarray, one: np.ndarray, size: int, percent: int) -> np.ndarray:
     """Whether the histograms allow a link: |A - B| + |B - A| is at least their difference."""
     gap = np.abs(bins - one).sum(axis=1, dtype=np.int64)
@@ -194,7 +172,7 @@ def possible_members(regions: DataFrame, nodes: DataFrame, percent: int) -> Data
     rows = members.join(large, "pivot", "left_anti").join(nodes, "node").select("pivot", "node", "n_shingles", "bins")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for region in _grouped(batches):
+        for region in grouped_rows(batches):
             sizes = region.column("n_shingles").to_numpy()
             mask = _possible(region.column("bins").to_pylist(), sizes, percent)
             if mask.any():
@@ -236,7 +214,7 @@ def join_region(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[
 
 def _links_in_tasks(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for region in _grouped(batches):
+        for region in grouped_rows(batches):
             members = [np.frombuffer(s, dtype=np.uint64) for s in region.column("shingles").to_pylist()]
             links = join_region(region.column("node").to_pylist(), members, percent)
             if links:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,28 @@ def documents_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def grouped_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive rows of equal first column, from batches sorted by it."""
+    kept: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if kept and len(keys) and kept[0].column(0)[0].as_py() != keys[0]:
+            yield pa.concat_tables(kept)
+            kept = []
+        edges = [0, *cuts.tolist(), len(keys)]
+        for low, high in zip(edges[:-1], edges[1:]):
+            part = table.slice(low, high - low)
+            if high < len(keys):
+                yield pa.concat_tables([*kept, part])
+                kept = []
+            elif high > low:
+                kept.append(part)
+    if kept:
+        yield pa.concat_tables(kept)
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every linked node with the smallest node that it reaches.
 
