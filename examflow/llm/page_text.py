@@ -190,7 +190,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return rows.join(host_slots(rows), "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    return rows.join(store(host_slots(rows), "slots"), "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -306,7 +306,8 @@ def near_copy_classes(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     roots = connected_components(near_links(docs, sketches, size, percent, region_bytes), "a", "b")
     labelled = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
-    firsts = labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that Spark can split the rows of a very large class in the join.
+    firsts = store(labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first_id")), "firsts")
     return labelled.join(firsts, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
 

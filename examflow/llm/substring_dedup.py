@@ -45,43 +45,31 @@ def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def cut_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, numbers of strings, and routing hashes of the runs of a text."""
-    anchor = min(ANCHOR, length)
+def cut_runs(data: np.ndarray, length: int) -> np.ndarray:
+    """Runs of a text, by column: routing hash, hash of the run's bytes, start, number of strings."""
     if len(data) < length:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return np.zeros((4, 0), dtype=np.int64)
+    anchor, sums = min(ANCHOR, length), prefix_hashes(data)
     at = np.arange(len(data) - anchor + 1)
-    keys = _smallest_in_window(span_hashes(prefix_hashes(data), at, at + anchor), length - anchor + 1)
+    keys = _smallest_in_window(span_hashes(sums, at, at + anchor), length - anchor + 1)
     new = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    starts = np.union1d(np.concatenate([[0], new]), np.arange(0, len(keys), LONGEST_RUN)).astype(np.int64)
-    return starts, np.diff(np.append(starts, len(keys))), keys[starts]
+    starts = np.union1d(np.append(new, 0), np.arange(0, len(keys), LONGEST_RUN)).astype(np.int64)
+    counts = np.diff(np.append(starts, len(keys)))
+    pieces = span_hashes(sums, starts, starts + counts + length - 1)
+    return np.stack([keys[starts].view(np.int64), pieces.view(np.int64), starts, counts])
 
 
-def _runs(batch: pa.RecordBatch, column: int, length: int):
-    for block in text_blocks(batch.column(column)):
+def _runs(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Row, bytes and runs of every text of a batch."""
+    for block in text_blocks(texts):
         for i in range(block.rows):
             data = block.data[block.offsets[i]:block.offsets[i + 1]]
-            yield block.first + i, data, *cut_runs(data, length)
+            yield block.first + i, data, cut_runs(data, length)
 
 
-def _shared_hashes(docs: DataFrame, length: int) -> np.ndarray:
-    """Bit table of fixed size that marks every routing hash of two documents or more."""
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], []
-            for row, _, _, _, own in _runs(batch, 1, length):
-                own = np.unique(own)
-                found.append(own)
-                ids.append(np.full(len(own), row))
-            if ids:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(found).view(np.int64)),
-                    batch.column(0).take(pa.array(np.concatenate(ids)))], ["key", "doc_id"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long").groupBy("key").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    words = rows.groupBy(F.shiftrightunsigned("key", 64 - FILTER_BITS + 6).alias("word")).agg(
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """Table of fixed size with the bit of every routing hash set; it may let others pass."""
+    words = keys.groupBy(F.shiftrightunsigned("key", 64 - FILTER_BITS + 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
     table = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
     found = words.toPandas()
@@ -89,31 +77,69 @@ def _shared_hashes(docs: DataFrame, length: int) -> np.ndarray:
     return table.view(np.uint64)
 
 
+def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
+    """Routing hashes of two documents or more."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, np.unique(runs[0])) for row, _, runs in _runs(batch.column(1), length) if runs.size]
+            if found:
+                at = np.repeat([row for row, _ in found], [len(own) for _, own in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([own for _, own in found])), batch.column(0).take(pa.array(at))],
+                    ["key", "doc_id"])
+
+    rows = docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
+    return rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+
+
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
-    """``key, piece, doc_id, row, start, n``: the runs whose hash several documents may have."""
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_hashes(docs, length))
+    """``key, piece_id, start, n, doc_id, row``: the runs whose hash several documents may have."""
+    shared = docs.sparkSession.sparkContext.broadcast(_bit_table(_shared_keys(docs, length)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for batch in batches:
-            rows: list[tuple] = []
-            for row, data, starts, counts, keys in _runs(batch, 1, length):
-                place = keys >> np.uint64(64 - FILTER_BITS)
-                likely = (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-                if likely.any():
-                    text = data.tobytes()
-                    rows += [(key, text[s:s + n + length - 1], row, s, n) for key, s, n in zip(
-                        keys[likely].view(np.int64).tolist(), starts[likely].tolist(), counts[likely].tolist())]
+            rows, found = [], []
+            for row, _, runs in _runs(batch.column(1), length):
+                runs = runs[:, _is_set(shared.value, runs[0])]
+                if runs.size:
+                    rows.append(np.full(runs.shape[1], row))
+                    found.append(runs)
             if rows:
-                key, piece, row, start, n = zip(*rows)
-                at = pa.array(row)
+                at = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array(piece, pa.binary()), batch.column(0).take(at),
-                     batch.column(2).take(at), pa.array(start, pa.int64()), pa.array(n, pa.int64())],
-                    ["key", "piece", "doc_id", "row", "start", "n"])
+                    [*map(pa.array, np.concatenate(found, axis=1)), batch.column(0).take(at), batch.column(2).take(at)],
+                    ["key", "piece_id", "start", "n", "doc_id", "row"])
 
     return docs.select("doc_id", "text", "row").mapInArrow(
-        cut, "key long, piece binary, doc_id long, row long, start long, n long")
+        cut, "key long, piece_id long, start long, n long, doc_id long, row long")
+
+
+def _piece_bytes(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
+    """``key, piece_id, piece`` of every run with one of the given hashes, once each."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_table(keys))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[tuple[int, int], bytes] = {}
+            for _, data, runs in _runs(batch.column(0), length):
+                runs = runs[:, _is_set(wanted.value, runs[0])]
+                if runs.size:
+                    text = data.tobytes()
+                    found.update({(key, piece): text[s:s + n + length - 1] for key, piece, s, n in runs.T.tolist()})
+            if found:
+                key, piece = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key, pa.int64()), pa.array(piece, pa.int64()), pa.array(found.values(), pa.binary())],
+                    ["key", "piece_id", "piece"])
+
+    rows = docs.select("text").mapInArrow(cut, "key long, piece_id long, piece binary")
+    return rows.join(keys.select("key"), "key", "left_semi").dropDuplicates(["key", "piece_id"])
 
 
 def earlier_strings(pieces: list[bytes], firsts: list[int], length: int) -> list[list[int]]:
@@ -150,10 +176,11 @@ def earlier_strings(pieces: list[bytes], firsts: list[int], length: int) -> list
     return found
 
 
-def _marks(distinct: DataFrame, length: int, group_bytes: int) -> DataFrame:
+def _marks(docs: DataFrame, distinct: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """``key, piece_id, offsets`` of pieces that share some strings with earlier documents."""
-    weights = distinct.groupBy("key").agg(F.count("*").alias("pieces"), F.sum(F.octet_length("piece")).alias("bytes"))
+    weights = distinct.groupBy("key").agg(F.count("*").alias("pieces"), F.sum(F.col("n") + length - 1).alias("bytes"))
     weights = store(weights.where("pieces > 1"), "weights")
+    distinct = store(distinct.drop("n").join(_piece_bytes(docs, weights, length), ["key", "piece_id"]), "piece-bytes")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped_rows(batches):
@@ -205,11 +232,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, group_bytes: int = GRO
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("doc_id", "text"))
-    pieces = store(_pieces(docs.where("doc_id IS NOT NULL"), length).withColumn("piece_id", F.xxhash64("piece")), "pieces")
-    distinct = store(pieces.groupBy("key", "piece_id", "piece").agg(F.min("doc_id").alias("first")), "distinct")
-    marks = store(_marks(distinct, length, group_bytes), "marks")
+    known = docs.where("doc_id IS NOT NULL")
+    pieces = store(_pieces(known, length), "pieces")
+    distinct = store(pieces.groupBy("key", "piece_id").agg(F.min("doc_id").alias("first"), F.first("n").alias("n")), "distinct")
+    marks = store(_marks(known, distinct, length, group_bytes), "marks")
     where = ["key", "piece_id"]
-    ranges = pieces.drop("piece").join(distinct.drop("piece"), where).join(marks, where, "left").where(
+    ranges = pieces.join(distinct.drop("n"), where).join(marks, where, "left").where(
         "doc_id > first OR offsets IS NOT NULL").select("row", F.struct(
             "start", "n", F.expr("IF(doc_id > first, NULL, offsets)").alias("offsets")).alias("range"))
     gathered = ranges.groupBy("row").agg(F.collect_list("range").alias("ranges"))
