@@ -45,8 +45,8 @@ def clean_zip(c: str | Column) -> Column:
 
 
 def default_country(c: str | Column, default: str = "USA") -> Column:
-    """Upper-trimmed country; a NULL or blank value becomes the default."""
-    return F.coalesce(upper_trim(c), F.lit(default))
+    """Upper-trimmed country; only NULL becomes the default, a blank value stays blank."""
+    return F.coalesce(F.upper(F.trim(col_(c))), F.lit(default))
 
 
 def in_range(c: str | Column, lo, hi) -> Column:

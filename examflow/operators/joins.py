@@ -95,31 +95,23 @@ def distinct_keys(df: DataFrame, key: Column, names: Sequence[str] = ("__k",)) -
 
 
 def lookup_band(df: DataFrame, value: str, bands: DataFrame, as_of, lo: str = "min_rating", hi: str = "max_rating",
-                attrs: tuple[str, ...] = ("category_code", "category_label", "benefit_tier"),
-                max_bands: int = 100_000) -> DataFrame:
+                attrs: tuple[str, ...] = ("category_code", "category_label", "benefit_tier")) -> DataFrame:
     """Attach the attributes of the active band, in force on ``as_of``, whose [lo, hi]
     range holds the value; NULL attributes when no band holds it.
 
-    The band table is small and its size is checked before it is broadcast; the join is a
-    range condition, so without a broadcast Spark would fall back to a nested loop over
-    the shuffle. Overlapping bands are refused rather than multiplying rows.
+    Bands hold whole numbers. Each becomes one row per value, so the lookup is an
+    equality join of any size. Overlapping bands are refused rather than multiplying rows.
     """
     from examflow.functions.dates import as_date
 
     d = as_date(as_of)
     live = bands.where(F.col("active_flag") & (F.col("effective_date").isNull() | (F.col("effective_date") <= d))
                        & (F.col("end_date").isNull() | (F.col("end_date") > d)))
-    live = live.select(F.col(lo).alias("__lo"), F.col(hi).alias("__hi"), *attrs)
-    # One small job over the band table proves its size and that no two bands overlap.
-    w = Window.orderBy("__lo")
-    check = live.withColumn("__prev_hi", F.lag("__hi").over(w)).agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("__prev_hi") >= F.col("__lo"), 1)).alias("overlaps")).first()
-    if check["overlaps"]:
+    points = live.where(F.col(lo) <= F.col(hi)).select(
+        F.explode(F.sequence(F.col(lo).cast("long"), F.col(hi).cast("long"))).alias("__value"), *attrs)
+    if not points.groupBy("__value").count().where(F.col("count") > 1).isEmpty():
         raise ValueError("bands overlap; a value would match more than one band")
-    if check["n"] > max_bands:
-        raise ValueError(f"{check['n']} bands; a range lookup broadcasts at most {max_bands}")
-    small = F.broadcast(live)
-    return df.join(small, (F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi")), "left").drop("__lo", "__hi")
+    return df.join(points, F.col(value) == F.col("__value"), "left").drop("__value")
 
 
 def enrich(df: DataFrame, key: str, table: DataFrame, table_key: str, attrs: tuple[str, ...],

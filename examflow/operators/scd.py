@@ -49,7 +49,7 @@ def running_source_state(
     aggregate, so a key's window holds at most one row per step.
     """
     if steps is not None:
-        keyed = keyed.join(F.broadcast(steps.select("batch_id", "batch_ts", "step")), "batch_id")
+        keyed = keyed.join(steps.select("batch_id", "batch_ts", "step"), "batch_id")
     per_step = keyed.groupBy(key, "step", "batch_ts").agg(*[
         F.max(F.when(F.col("source_system") == s, F.struct(F.col("extraction_timestamp"), *[F.col(f) for f in fields]))).alias(
             s.lower()

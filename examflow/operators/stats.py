@@ -56,7 +56,11 @@ def exact_percentiles(
         hit = hit | ((pos >= F.col("__before")) & (pos < F.col("__upto")))
     targets = coarse.where(hit).select(*g, "__b", "__before", "measured")
     fine = rows.groupBy(*g, "__b", "__v").agg(F.count(F.lit(1)).alias("__cnt"))
-    fine = fine.join(targets, [*g, "__b"])
+    # NULL is a group of its own, so the keys are compared null-safely.
+    same = F.col("f.__b") == F.col("t.__b")
+    for c in g:
+        same = same & F.col(f"f.{c}").eqNullSafe(F.col(f"t.{c}"))
+    fine = fine.alias("f").join(targets.alias("t"), same).select("f.*", "t.__before", "t.measured")
     inner = Window.partitionBy(*g, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = fine.withColumn("__cum", F.col("__before") + F.sum("__cnt").over(inner))
     aggs = [F.first("measured").alias("measured")]

@@ -152,7 +152,7 @@ def assignment_rollup(events: DataFrame) -> DataFrame:
         F.max(F.when(t == "ACCEPTED", F.struct(*accepted_order, F.col("evaluator_npi").alias("v"))))["v"].alias(
             "final_evaluator_npi"
         ),
-    ).withColumn("overloaded", F.col("peak_workload") > OVERLOAD_WORKLOAD).select(
+    ).withColumn("overloaded", F.coalesce(F.col("peak_workload") > OVERLOAD_WORKLOAD, F.lit(False))).select(
         "exam_request_id", "attempts", "rejections", "reassignments", "mean_response_hours",
         "peak_workload", "overloaded", "final_evaluator_npi",
     )
@@ -320,14 +320,16 @@ def root_cause(df: DataFrame) -> DataFrame:
         (wait > 168, "APPOINTMENT_AVAILABILITY"),
         (reassign > 1, "ASSIGNMENT_CHURN"),
     ]
-    factors = F.concat_ws(", ", *[F.when(cond, label) for cond, label in checks])
+    # Factors have looser limits than causes and patterns: one repeat is enough to contribute.
+    factors = F.concat_ws(", ", F.when(over, "HIGH_WORKLOAD"), F.when(cycles > 1, "QA_REWORK"),
+                          F.when(resched > 0, "RESCHEDULED"))
     return df.withColumns({
         "root_cause": first_match(checks, "STANDARD_VARIATION"),
         "contributing_factors": F.when(F.length(factors) > 0, factors),
         "has_overload_pattern": over,
-        "has_rework_pattern": cycles > 1,
-        "has_reschedule_pattern": resched > 0,
-        "has_reassignment_pattern": reassign > 0,
+        "has_rework_pattern": cycles > 2,
+        "has_reschedule_pattern": resched > 2,
+        "has_reassignment_pattern": reassign > 1,
     })
 
 

@@ -47,7 +47,7 @@ def internal_external(f: DataFrame) -> DataFrame:
     p = F.col("internal_pct")
     band = first_match([(p >= 75, "INTERNAL_75_PLUS"), (p >= 50, "INTERNAL_50_75"), (p >= 25, "INTERNAL_25_50")],
                        "INTERNAL_UNDER_25")
-    agg = f.groupBy(band.alias("internal_band")).agg(
+    agg = f.where(p.isNotNull()).groupBy(band.alias("internal_band")).agg(
         F.count(F.lit(1)).alias("requests"), F.avg("cycle_days").cast("double").alias("mean_cycle_days"),
         F.avg("internal_pct").alias("mean_internal_pct"), _breach_rate().alias("breach_rate"))
     return agg.select("*", share_pct("requests").alias("share_pct"))
@@ -126,7 +126,7 @@ def facility_capacity(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
     return facility_constraints(build_bottleneck_fact(spark, folder, as_of))
 
 
-def specialty_shortage(f: DataFrame, k: int = 50) -> DataFrame:
+def specialty_shortage(f: DataFrame) -> DataFrame:
     short = F.coalesce(F.col("queue_wait_hours") > 72, F.lit(False))
     agg = f.groupBy("required_specialty").agg(
         F.count(F.lit(1)).alias("requests"), _rate(short).alias("shortage_rate"),
@@ -135,7 +135,7 @@ def specialty_shortage(f: DataFrame, k: int = 50) -> DataFrame:
     pct = exact_percentiles(f, ["required_specialty"], "queue_wait_hours",
                             {"median_queue_hours": 0.5, "p90_queue_hours": 0.9}).drop("measured")
     j = agg.join(pct, agg["required_specialty"].eqNullSafe(pct["required_specialty"]), "left").drop(pct["required_specialty"])
-    return j.orderBy(F.col("shortage_rate").desc(), F.col("required_specialty").asc_nulls_first()).limit(k)
+    return j.orderBy(F.col("shortage_rate").desc(), F.col("required_specialty").asc_nulls_first())
 
 
 def specialty_availability(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -185,7 +185,7 @@ def sla_by_bottleneck(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
     return sla_by_stage(build_bottleneck_fact(spark, folder, as_of))
 
 
-PATTERNS = ("has_overload_pattern", "has_rework_pattern", "has_reschedule_pattern", "has_reassignment_pattern")
+PATTERNS = ("has_reassignment_pattern", "has_reschedule_pattern", "has_rework_pattern", "has_overload_pattern")
 
 
 def root_causes(f: DataFrame) -> DataFrame:
@@ -245,7 +245,8 @@ def bottleneck_weekly_trend(spark: SparkSession, folder: str, as_of=REPORT_AS_OF
 
 
 def cost_impact(f: DataFrame, as_of=REPORT_AS_OF, days: int = 365, per_hour: int = COST_PER_HOUR) -> DataFrame:
-    recent = f.where(F.col("request_received_date") > F.date_sub(as_date(as_of), days))
+    recent = f.where((F.col("request_received_date") > F.date_sub(as_date(as_of), days))
+                     & (F.col("request_received_date") <= as_date(as_of)))
     agg = recent.groupBy("primary_stage").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("primary_hours").alias("delay_hours"))
     cost = F.col("delay_hours") * per_hour

@@ -101,11 +101,12 @@ def veteran_lineage_trace(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
 
 
 def fingerprint(df: DataFrame, key: str, score: str, columns: list[str]) -> DataFrame:
-    """Row count, distinct keys, mean score and an order-free content hash (the decimal sum
-    of the first 15 hex digits of each row's MD5), in one aggregate."""
-    h = F.conv(F.substring(F.md5(F.to_json(F.struct(*columns))), 1, 15), 16, 10).cast("decimal(38,0)")
+    """Row count, distinct keys, mean score and an order-free content hash (the decimal sums
+    of both halves of each row's MD5), in one aggregate."""
+    digest = F.md5(F.to_json(F.struct(*columns)))
+    sums = [F.sum(F.conv(F.substring(digest, at, 16), 16, 10).cast("decimal(20,0)")).cast("string") for at in (1, 17)]
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("distinct_keys"),
-                  F.avg(score).cast("double").alias("mean_score"), F.sum(h).cast("string").alias("content_hash"))
+                  F.avg(score).cast("double").alias("mean_score"), F.concat_ws(":", *sums).alias("content_hash"))
 
 
 def compare_fingerprints(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -404,13 +404,16 @@ def kpi_overview(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFr
 
 
 def geography(state: DataFrame, facilities: DataFrame, evals: DataFrame, as_of=REPORT_AS_OF, days: int = 90) -> DataFrame:
-    recent = state.where(F.col("request_received_date") > F.date_sub(as_date(as_of), days))
+    def within(day: str):
+        return (F.col(day) > F.date_sub(as_date(as_of), days)) & (F.col(day) <= as_date(as_of))
+
+    recent = state.where(within("request_received_date"))
     fac = facilities.select("facility_code", "state").where(F.col("facility_code").isNotNull()).dropDuplicates(["facility_code"])
     per_state = recent.join(fac, "facility_code", "left").groupBy("state").agg(
         F.count(F.lit(1)).alias("requests"),
         (ratio(F.count(F.when(F.col("sla_met"), 1)), F.count("sla_met")) * 100).alias("sla_met_pct"),
         F.avg(F.when(F.col("request_closed_date").isNotNull(), F.col("cycle_days"))).cast("double").alias("mean_cycle_days"))
-    ev = evals.where(F.col("evaluation_date") > F.date_sub(as_date(as_of), days)).join(fac, "facility_code", "left").groupBy(
+    ev = evals.where(within("evaluation_date")).join(fac, "facility_code", "left").groupBy(
         "state").agg(F.count_distinct("evaluator_npi").alias("evaluators"))
     j = per_state.join(ev, per_state["state"].eqNullSafe(ev["state"]), "left").drop(ev["state"])
     return j.withColumns({

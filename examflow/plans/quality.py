@@ -74,7 +74,7 @@ def run_rules(tables: dict[str, DataFrame], rules: list[QualityRule]) -> DataFra
                     pct.alias("failure_pct"), "threshold_pct", status.alias("status"))
 
 
-BRANCHES = ("ARMY", "NAVY", "AIR FORCE", "MARINE CORPS", "COAST GUARD", "SPACE FORCE")
+BRANCHES = ("ARMY", "NAVY", "AIR FORCE", "MARINES", "COAST GUARD", "SPACE FORCE")
 WORKFLOW_STATUSES = ("RECEIVED", "ELIGIBLE", "ASSIGNED", "SCHEDULED", "EXAM_SCHEDULED", "EXAM_COMPLETED", "CLOSED", "CANCELLED")
 
 

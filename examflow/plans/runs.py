@@ -257,7 +257,8 @@ def compliance(runs: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
     and the trend from breaches in the second half of the window against the first."""
     start, end = _since(days, as_of)
     mid, _ = _since(days / 2, as_of)
-    r = with_sla_flag(runs).where((F.col("execution_start_time") >= start) & (F.col("execution_start_time") < end))
+    r = with_sla_flag(runs).where((F.col("execution_start_time") >= start) & (F.col("execution_start_time") < end)
+                                   & F.col("breached").isNotNull())
     late = F.col("execution_start_time") >= mid
     agg = r.groupBy("pipeline_name").agg(
         F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("breached"), 1)).alias("breaches"),

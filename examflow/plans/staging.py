@@ -578,7 +578,7 @@ def appointment_events(raw: DataFrame, mappings: DataFrame) -> DataFrame:
     )
     return ev.withColumns({
         "event_sequence": F.row_number().over(w).cast("int"),
-        "is_no_show": (s == "NO_SHOW") | F.coalesce(F.col("no_show_flag"), F.lit(False)),
+        "is_no_show": F.coalesce(s == "NO_SHOW", F.lit(False)) | F.coalesce(F.col("no_show_flag"), F.lit(False)),
     })
 
 
@@ -604,8 +604,9 @@ def qa_events(raw: DataFrame) -> DataFrame:
     ev = ev.withColumns({
         "clarity_score": ((F.col("completeness_score") + F.col("accuracy_score")) / 2.0).cast("double"),
         "severity": F.when(dc.isNull() | (dc == 0), None).when(dc <= 2, "MINOR").when(dc <= 5, "MODERATE").otherwise("MAJOR"),
-        "is_first_pass": (F.col("event_type") == "REVIEW_COMPLETED") & (F.col("review_outcome") == "APPROVED")
-        & (F.col("qa_cycle_number") == 1),
+        "is_first_pass": F.coalesce(
+            (F.col("event_type") == "REVIEW_COMPLETED") & (F.col("review_outcome") == "APPROVED")
+            & (F.col("qa_cycle_number") == 1), F.lit(False)),
     })
     # Latest submission at or before each event, within the evaluation and cycle.
     w = Window.partitionBy("evaluation_id", "qa_cycle_number").orderBy(

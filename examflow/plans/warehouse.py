@@ -119,7 +119,7 @@ def facility_states(raw: DataFrame) -> DataFrame:
     fixed-size table, which keeps this bounded.
     """
     steps = batch_order(raw)
-    per = raw.join(F.broadcast(steps.select("batch_id", "step")), "batch_id").groupBy(
+    per = raw.join(steps.select("batch_id", "step"), "batch_id").groupBy(
         "source_system", "source_record_id", "step"
     ).agg(F.max(F.struct(F.col("extraction_timestamp").alias("__ts"), *[F.col(f) for f in FACILITY_FIELDS])).alias("r"))
     w = Window.partitionBy("source_system", "source_record_id").orderBy("step")
@@ -137,7 +137,7 @@ def facility_states(raw: DataFrame) -> DataFrame:
     checkpoint_dir(raw.sparkSession)
     records = records.withColumn("__name", upper_trim("facility_name")).checkpoint()
     golden = golden_facilities(match_facilities(records, group=("step",)))
-    return golden.join(F.broadcast(steps.select("step", "batch_ts")), "step")
+    return golden.join(steps.select("step", "batch_ts"), "step")
 
 
 FACILITY_TRACKED = ("__tracked_name", "facility_type", "state")
@@ -166,7 +166,7 @@ def load_dim_facilities_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- exam request fact
 
 REQUEST_FACT_OVERWRITTEN = ("request_status", "request_priority", "assigned_evaluator_npi", "sla_days_allowed")
-REQUEST_FACT_FIRST = ("request_received_date", "va_request_number", "veteran_ssn", "facility_code")
+REQUEST_FACT_FIRST = ("request_received_date", "va_request_number", "facility_code")
 
 
 def request_fact(requests: DataFrame, veterans: DataFrame, evaluators: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -174,25 +174,26 @@ def request_fact(requests: DataFrame, veterans: DataFrame, evaluators: DataFrame
 
     Equivalent to merging the batches one at a time: per request and batch the
     newest row; across batches milestones keep the newest non-NULL value,
-    status, priority, evaluator and SLA the last batch's value (even NULL), and
+    so does the veteran; status, priority, evaluator and SLA the last batch's value (even NULL), and
     received date and request number the first. One ``groupBy`` per step.
     """
     steps = batch_order(requests)
-    cols = [*REQUEST_FACT_OVERWRITTEN, *REQUEST_FACT_FIRST, *[m for m in MILESTONES if m != "request_received_date"]]
+    cols = [*REQUEST_FACT_OVERWRITTEN, *REQUEST_FACT_FIRST, "veteran_ssn", *[m for m in MILESTONES if m != "request_received_date"]]
     per_batch = requests.groupBy("exam_request_id", "batch_id").agg(
         F.max(F.struct(F.col("extraction_timestamp"), source_rank("OMS").alias("__rank"), F.col("source_record_id"),
                        *[F.col(c) for c in cols])).alias("r")
-    ).join(F.broadcast(steps.select("batch_id", "step")), "batch_id")
+    ).join(steps.select("batch_id", "step"), "batch_id")
     agg = per_batch.groupBy("exam_request_id").agg(
         F.max(F.struct("step", "r")).alias("__last"),
         F.min(F.struct("step", "r")).alias("__first"),
         *[F.max(F.when(F.col(f"r.{m}").isNotNull(), F.struct(F.col("step"), F.col(f"r.{m}").alias("v"))))["v"].alias(m)
-          for m in MILESTONES if m != "request_received_date"],
+          for m in ("veteran_ssn", *MILESTONES) if m != "request_received_date"],
     )
     fact = agg.select(
         "exam_request_id",
         *[F.col(f"__last.r.{c}").alias(c) for c in REQUEST_FACT_OVERWRITTEN],
         *[F.col(f"__first.r.{c}").alias(c) for c in REQUEST_FACT_FIRST],
+        "veteran_ssn",
         *[m for m in MILESTONES if m != "request_received_date"],
     ).withColumn("request_status", upper_trim("request_status"))
     fact = fact.withColumns({
@@ -239,7 +240,7 @@ def evaluation_fact(evaluations: DataFrame) -> DataFrame:
     per_batch = evaluations.groupBy("evaluation_id", "medical_condition_code", "batch_id").agg(
         F.max(F.struct(F.col("extraction_timestamp"), source_rank("OMS").alias("__rank"), F.col("source_record_id"),
                        *[F.col(c) for c in EVALUATION_FACT_FIELDS])).alias("r")
-    ).join(F.broadcast(steps.select("batch_id", "step")), "batch_id")
+    ).join(steps.select("batch_id", "step"), "batch_id")
     first = per_batch.groupBy("evaluation_id", "medical_condition_code").agg(F.min(F.struct("step", "batch_id", "r")).alias("f"))
     return first.select(
         "evaluation_id", "medical_condition_code", F.col("f.batch_id").alias("first_batch_id"),

@@ -22,7 +22,7 @@ def test_cleansing(spark):
     assert one(spark, C.clean_zip("v"), ("12345-6789 USA",), ("ABC 90210",)) == ["12345-6789", "90210"]
     assert one(spark, C.upper_trim("v"), ("  New York ",), ("   ",)) == ["NEW YORK", None]
     assert one(spark, C.lower_trim("v"), ("  John.Doe@VA.GOV ",)) == ["john.doe@va.gov"]
-    assert one(spark, C.default_country("v"), (None,), (" us ",), ("",)) == ["USA", "US", "USA"]
+    assert one(spark, C.default_country("v"), (None,), (" us ",), ("",)) == ["USA", "US", ""]
 
 
 def test_condition_list_counts_non_blank_items(spark):
