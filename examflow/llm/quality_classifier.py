@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.stored import documents_of, store
+from examflow.llm.stored import bounded_sample, documents_of, store
 from examflow.llm.words import split_words, text_blocks
 from examflow.sources.tables import read_table
 
@@ -177,8 +177,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     pooled = store(pooled_vectors(docs, learn_word_vectors(docs)), "pooled")
     held_out = fold_of(F.col("doc_id"), FOLDS) == HELD_FOLD
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = pooled.where(~held_out).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "features").limit(sample_rows)
-    rows = sample.select("features", "quality").toPandas()
+    rows = bounded_sample(pooled.where(~held_out).join(known, "doc_id"), "doc_id", sample_rows)
     if rows["quality"].nunique() < 2:
         return pooled.select("doc_id", held_out.alias("held_out"), F.lit(0.5).alias("score"), F.lit(0).alias("predicted"))
     features = np.frombuffer(b"".join(rows["features"]), dtype=np.float32).reshape(len(rows), -1).astype(np.float64)

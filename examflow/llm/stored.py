@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def documents_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int) -> pd.DataFrame:
+    """At most ``most`` rows on the driver, chosen by a hash of a key and sorted by it.
+
+    A first count sets the share of hashes to take, so tasks never send more than the
+    sample. A tenth is left as room for chance.
+    """
+    total = rows.count()
+    if total > most:
+        share = F.lit(int(0.9 * most / total * (1 << 30)))
+        rows = rows.where(F.xxhash64(key).bitwiseAND(F.lit((1 << 30) - 1)) < share).limit(most)
+    return rows.toPandas().sort_values(key, kind="stable", ignore_index=True)
+
+
 def grouped_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Consecutive rows of equal first column, from batches sorted by it."""
     kept: list[pa.Table] = []
