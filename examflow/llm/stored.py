@@ -73,16 +73,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Alternates two steps until nothing changes: each node hands the smallest of its
     neighbours to its larger neighbours, then to its smaller ones. Every step is a
     minimum per node and a join, so no node's neighbours are ever gathered in one
-    place. Returns ``node, root``; nodes without links are absent.
+    place; the minima are stored first, so that Spark can split the join at a hub. Returns ``node, root``; nodes without links are absent.
     """
     edges = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
     edges = store(edges.where("a <> b").distinct(), "links")
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        least = store(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
+        edges = store(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "links")
+        least = store(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
         down = edges.join(least, "a")
         edges = down.select(F.col("b").alias("a"), F.col("m").alias("b")).unionAll(
             least.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
