@@ -8,6 +8,8 @@ Rules are aggregates: all rules of one table are evaluated in a single
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,19 +82,29 @@ WORKFLOW_STATUSES = ("RECEIVED", "ELIGIBLE", "ASSIGNED", "SCHEDULED", "EXAM_SCHE
 
 def seeded_rules(as_of=AS_OF) -> list[QualityRule]:
     """The 21 seeded rules: completeness 4, accuracy 5, consistency 3, timeliness 3,
-    validity 3, uniqueness 3. Thresholds are percents of rows checked."""
+    validity 3, uniqueness 3. Thresholds are percents of rows checked.
+
+    Missing and repeated keys are looked for in the extracts as received, because staging
+    drops the one and merges the other; a key may come once per source and batch."""
     c = F.col
     now = as_ts(f"{as_of} 00:00:00")
     def fresh(col, hours):
         return (F.max(col) < now - F.expr(f"INTERVAL {hours} HOURS")).cast("int")
 
+    def missing(*cols):
+        return count_if(reduce(or_, (blank_to_null(x).isNull() for x in cols)))
+
+    def repeated(key):
+        parts = (blank_to_null(key), c("source_system"), c("batch_id"))
+        return count_if(reduce(and_, (p.isNotNull() for p in parts))) - F.count_distinct(*parts)
+
     one = F.lit(1)
     return [
-        QualityRule("COMP_001", "Veteran SSN not null", "COMPLETENESS", "CRITICAL", "veterans", count_if(c("veteran_ssn").isNull())),
-        QualityRule("COMP_002", "Exam request id not null", "COMPLETENESS", "CRITICAL", "requests", count_if(c("exam_request_id").isNull())),
-        QualityRule("COMP_003", "Evaluator NPI not null", "COMPLETENESS", "HIGH", "evaluators", count_if(c("evaluator_npi").isNull())),
-        QualityRule("COMP_004", "Critical veteran columns complete", "COMPLETENESS", "HIGH", "veterans",
-                    count_if(c("veteran_ssn").isNull() | c("first_name").isNull() | c("last_name").isNull()), 5.0),
+        QualityRule("COMP_001", "Veteran SSN not null", "COMPLETENESS", "CRITICAL", "raw_veterans", missing("veteran_ssn")),
+        QualityRule("COMP_002", "Exam request id not null", "COMPLETENESS", "CRITICAL", "raw_requests", missing("exam_request_id")),
+        QualityRule("COMP_003", "Evaluator NPI not null", "COMPLETENESS", "HIGH", "raw_evaluators", missing("evaluator_npi")),
+        QualityRule("COMP_004", "Critical veteran columns complete", "COMPLETENESS", "HIGH", "raw_veterans",
+                    missing("veteran_ssn", "first_name", "last_name"), 5.0),
         QualityRule("ACC_001", "SSN has 9 digits", "ACCURACY", "CRITICAL", "veterans", count_if(~c("veteran_ssn").rlike(r"^[0-9]{9}$"))),
         QualityRule("ACC_002", "NPI has 10 digits", "ACCURACY", "HIGH", "evaluators", count_if(~c("evaluator_npi").rlike(r"^[0-9]{10}$"))),
         QualityRule("ACC_003", "Disability rating within 0-100", "ACCURACY", "HIGH", "veterans",
@@ -118,17 +130,14 @@ def seeded_rules(as_of=AS_OF) -> list[QualityRule]:
                     count_if(c("state").isNotNull() & ~c("state").rlike(r"^[A-Z]{2}$")), 1.0),
         QualityRule("VAL_003", "Request status in the workflow", "VALIDITY", "HIGH", "requests",
                     count_if(~F.coalesce(c("request_status").isin(*WORKFLOW_STATUSES), F.lit(False)))),
-        QualityRule("UNQ_001", "Veteran SSN unique", "UNIQUENESS", "CRITICAL", "veterans",
-                    F.count(F.lit(1)) - F.count_distinct("veteran_ssn")),
-        QualityRule("UNQ_002", "Exam request id unique", "UNIQUENESS", "CRITICAL", "requests",
-                    F.count(F.lit(1)) - F.count_distinct("exam_request_id")),
-        QualityRule("UNQ_003", "Evaluator NPI unique", "UNIQUENESS", "CRITICAL", "evaluators",
-                    F.count(F.lit(1)) - F.count_distinct("evaluator_npi")),
+        QualityRule("UNQ_001", "Veteran SSN unique", "UNIQUENESS", "CRITICAL", "raw_veterans", repeated("veteran_ssn")),
+        QualityRule("UNQ_002", "Exam request id unique", "UNIQUENESS", "CRITICAL", "raw_requests", repeated("exam_request_id")),
+        QualityRule("UNQ_003", "Evaluator NPI unique", "UNIQUENESS", "CRITICAL", "raw_evaluators", repeated("evaluator_npi")),
     ]
 
 
 def run_quality_rules(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Run the seeded rules over the staged tables: pass, warn or fail per rule."""
+    """Run the seeded rules over the extracts and staged tables: pass, warn or fail per rule."""
     ex = Extracts(spark, folder)
     vets = staged_veterans(ex.veteran_extracts)
     reqs = request_state(ex.exam_request_extracts, ex.code_mappings, as_of)
@@ -147,6 +156,7 @@ def run_quality_rules(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
         "evaluator_pairs": pairs,
         "raw_veterans": ex.veteran_extracts,
         "raw_requests": ex.exam_request_extracts,
+        "raw_evaluators": ex.evaluator_extracts,
     }
     return run_rules(tables, seeded_rules(as_of))
 
