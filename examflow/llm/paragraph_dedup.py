@@ -2,9 +2,10 @@
 
 A paragraph is a line of a text. Each has the minimum of several hash functions over its
 word shingles; bands of minima are keys under which similar paragraphs meet with high
-probability. Where paragraphs meet, exact Jaccard similarity with the meeting's smallest
-and largest decides. Links form components, and each component keeps the paragraphs of
-its first document. Equal paragraphs count as one throughout, however often they occur.
+probability. Where paragraphs meet, exact Jaccard similarity decides: first with the
+meeting's centre, then between all that the centre leaves open. Links form components,
+and each component keeps the paragraphs of its first document. Equal paragraphs count as
+one throughout, however often they occur.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.stored import connected_components, documents_of, store
+from examflow.llm.stored import connected_components, documents_of, grouped_rows, store
 from examflow.llm.words import SHINGLE_WORDS, Block, join_hashes, mix, split_words, text_blocks
 
 PERCENT = 75
 MIN_WORDS = 20
 RECALL = 0.995
 MOST_MINIMA = 128
+CELL_MEMBERS = 4096
+CELL_WORDS = 1 << 22
 
 
 def tune_bands(similarity: float, recall: float = RECALL, most: int = MOST_MINIMA) -> tuple[int, int]:
@@ -122,8 +125,87 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "a", "b", "shingles", "other").mapInArrow(compare, "a long, b long")
 
 
+def _meetings(found: DataFrame) -> DataFrame:
+    """``band, node, n_words, n_nodes, centre`` of the bands in which different paragraphs meet.
+
+    Copies that were each edited in another place resemble their original more than each
+    other. The original also meets most of them, so the member with the fullest bands is
+    the centre.
+    """
+    keyed = found.select("node", "n_words", F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    members = store(keyed.join(shared.select("band"), "band").groupBy("band", "node").agg(
+        F.max("n_words").alias("n_words")), "members")
+    sized = store(members.join(members.groupBy("band").agg(F.count("*").alias("n_nodes")), "band"), "members")
+    fullest = sized.groupBy("node").agg(F.sum("n_nodes").alias("weight"))
+    centres = sized.join(fullest, "node").groupBy("band").agg(
+        F.max(F.struct("weight", "node")).getField("node").alias("centre"))
+    return store(sized.join(centres, "band"), "meetings")
+
+
+def _open_cells(meetings: DataFrame, near: DataFrame, cell_members: int) -> DataFrame:
+    """``cell, node, leads``: leaders still have to be compared with the other members of their cell.
+
+    Members near the centre are linked through it, so only the others lead. A large band is
+    a grid: its leaders are dealt over the rows and all its members over the columns.
+    """
+    linked = near.select(F.col("a").alias("node"), F.col("b").alias("centre"), F.lit(True).alias("linked"))
+    rows = store(meetings.where("n_nodes > 2").join(linked, ["node", "centre"], "left").withColumn(
+        "outside", F.expr("linked IS NULL AND node <> centre")).drop("linked"), "outsiders")
+    parts = "CAST(ceil(greatest(count_if({0}) / {1}, sum(IF({0}, n_words, 0)) / {2})) AS BIGINT)"
+    bands = rows.groupBy("band").agg(
+        F.expr(parts.format("outside", cell_members, CELL_WORDS)).alias("n_rows"),
+        F.expr(parts.format("true", cell_members, CELL_WORDS)).alias("n_columns"),
+        F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in range(2)))
+    # Bands with the same members need one comparison.
+    bands = bands.where("n_rows > 0").groupBy("n", "x0", "x1").agg(
+        F.min(F.struct("band", "n_rows", "n_columns")).alias("b")).select("b.*")
+    placed = rows.join(bands, "band").withColumn("row", F.expr("pmod(xxhash64(node, 2), n_rows)")).withColumn(
+        "column", F.expr("pmod(xxhash64(node, 3), n_columns)"))
+    cells = F.expr("""explode(array_union(
+        transform(sequence(0L, n_rows - 1), r -> r * n_columns + column),
+        transform(sequence(0L, n_columns - 1), c -> IF(outside, row * n_columns + c, column))))""")
+    return placed.withColumn("at", cells).select(
+        F.xxhash64("band", "at").alias("cell"), "node", F.expr("outside AND at div n_columns = row").alias("leads"))
+
+
+def link_members(nodes: list[int], leads: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect every leader with all members that it is similar to, directly or through others."""
+    values = np.concatenate(sets)
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    group = np.arange(len(sets))
+    links = []
+    for lead in np.flatnonzero(leads).tolist():
+        if (group == group[lead]).all():
+            break
+        lows, highs = np.searchsorted(values, sets[lead]), np.searchsorted(values, sets[lead], side="right")
+        holders = np.concatenate([owner[low:high] for low, high in zip(lows.tolist(), highs.tolist())])
+        shared = np.bincount(holders, minlength=len(sets))
+        near = 100 * shared >= percent * (sizes + sizes[lead] - shared)
+        for other in np.flatnonzero(near & (group != group[lead])).tolist():
+            if group[other] != group[lead]:
+                links.append((nodes[lead], nodes[other]))
+                group[group == group[other]] = group[lead]
+    return links
+
+
+def _cell_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in grouped_rows(batches):
+            members = [np.frombuffer(s, dtype=np.uint64) for s in cell.column("shingles").to_pylist()]
+            links = link_members(cell.column("node").to_pylist(), cell.column("leads").to_numpy(), members, percent)
+            if links:
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return cells.join(sets, "node").select("cell", "node", "leads", "shingles").repartition(
+        "cell").sortWithinPartitions("cell").mapInArrow(join, "a long, b long")
+
+
 def repeated_paragraphs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
-                        min_words: int = MIN_WORDS) -> DataFrame:
+                        min_words: int = MIN_WORDS, cell_members: int = CELL_MEMBERS) -> DataFrame:
     """Every paragraph that repeats one of a document with a smaller id.
 
     Lines with fewer than ``min_words`` words are left alone, as are repeats within one
@@ -136,14 +218,13 @@ def repeated_paragraphs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     docs = docs.where("doc_id IS NOT NULL")
     bands, rows = tune_bands(percent / 100)
     found = store(paragraph_keys(docs, size, min_words, bands, rows), "paragraphs")
-    meeting = found.select("node", F.explode("bands").alias("band")).groupBy("band").agg(
-        F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    ends = found.select("node", F.explode("bands").alias("band")).join(meeting, "band")
-    pairs = store(ends.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(
-        "a <> b").distinct(), "pairs")
-    nodes = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
+    meetings = _meetings(found)
+    nodes = meetings.select("node").distinct()
     sets = store(_sets(docs, size, min_words).join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
-    roots = connected_components(_verified(pairs, sets, percent), "a", "b")
+    pairs = meetings.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    near = store(_verified(pairs, sets, percent), "near")
+    links = near.unionAll(_cell_links(_open_cells(meetings, near, cell_members), sets, percent))
+    roots = connected_components(links, "a", "b")
     placed = found.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = placed.groupBy("root").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     return placed.join(firsts.where("first_doc_id < last_doc_id"), "root").where("doc_id > first_doc_id").select(

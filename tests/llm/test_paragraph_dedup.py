@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from examflow.llm.paragraph_dedup import drop_repeated_paragraphs, repeated_paragraphs, tune_bands
 
 
@@ -40,3 +42,35 @@ def test_repeats_found_and_clean_documents_left(spark):
         lines = text.split("\n") if text is not None else None
         assert texts[i] == (text if at is None else "\n".join(lines[:at] + lines[at + 1:]))
     assert repeated_paragraphs(table.limit(0)).collect() == []
+
+
+def shingles(words):
+    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+
+@pytest.mark.parametrize("cell_members", [4096, 7])
+def test_copies_edited_in_different_places_are_found(spark, cell_members):
+    """Made-up passages: each copy differs from its original in a place of its own."""
+    rng = random.Random(4)
+    texts = []
+    for _ in range(3):
+        original = [f"w{rng.randrange(10 ** 6)}" for _ in range(90)]
+        copies = [list(original) for _ in range(60)]
+        for copy in copies[1:]:
+            for at in rng.sample(range(10, 80), 2):
+                copy[at] = f"w{rng.randrange(10 ** 6)}"
+        # A chain: each is near the one before it, and its ends are not alike.
+        for step in range(1, 12):
+            copies.append([f"c{step}", *copies[-1][9:], *(f"w{rng.randrange(10 ** 6)}" for _ in range(8))])
+        texts += copies
+    rng.shuffle(texts)
+    sets, first = [shingles(t) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            shared = len(sets[i] & sets[j])
+            if 4 * shared >= 3 * len(sets[i] | sets[j]) and first[i] != first[j]:
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.first_doc_id for r in repeated_paragraphs(docs, cell_members=cell_members).collect()}
+    assert got == {i: f for i, f in enumerate(first) if f != i}
