@@ -1,16 +1,22 @@
 """Paragraphs that repeat across documents, found by MinHash banding.
 
-A paragraph is a line of a text. Each has the minimum of several hash functions over its
+A paragraph is a line of a text, or several short lines in a row that have enough words
+together. Each has the minimum of several hash functions over its
 word shingles; bands of minima are keys under which similar paragraphs meet with high
 probability. Where paragraphs meet, exact Jaccard similarity decides: first with the
 meeting's centre, then between all that the centre leaves open. Links form components,
 and each component keeps the paragraphs of its first document. Equal paragraphs count as
 one throughout, however often they occur.
+
+Where short lines are joined depends on the lines before them, so a passage of short lines
+may be cut differently in each document. Equal runs are therefore also looked up from every
+short line on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,22 +45,58 @@ def tune_bands(similarity: float, recall: float = RECALL, most: int = MOST_MINIM
     return best
 
 
-def _paragraphs(block: Block, size: int, min_words: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Row in the block, line number, words and sorted distinct shingles of each long enough line."""
+@dataclass
+class Lines:
+    """Lines with words of a block; words ``bounds[i]:bounds[i + 1]`` are those of line i."""
+
+    rows: np.ndarray
+    numbers: np.ndarray
+    bounds: np.ndarray
+    runs: np.ndarray
+
+    def shingles(self, first: int, last: int, size: int) -> np.ndarray:
+        """Sorted distinct shingles of the lines from ``first`` to before ``last``."""
+        return np.unique(self.runs[self.bounds[first]:self.bounds[last] - size + 1])
+
+
+def _lines(block: Block, size: int) -> Lines:
     words = split_words(block)
-    if not len(words.starts):
-        return
     breaks = np.flatnonzero(block.data == 0x0A)
     line = np.searchsorted(breaks, words.starts)
     owner = np.repeat(np.arange(block.rows), np.diff(words.bounds))
-    cuts = np.flatnonzero((line[1:] != line[:-1]) | (owner[1:] != owner[:-1])) + 1
-    cuts = np.concatenate([[0], cuts, [len(line)]])
+    new = np.ones(len(line), dtype=bool)
+    new[1:] = (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(new)
     before = np.searchsorted(breaks, block.offsets[:-1])
-    runs = join_hashes(words.hashes, size)
-    for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        if high - low >= max(min_words, size):
-            row = int(owner[low])
-            yield row, int(line[low] - before[row]), high - low, np.unique(runs[low:high - size + 1])
+    rows = owner[starts]
+    return Lines(rows, line[starts] - before[rows], np.append(starts, len(line)), join_hashes(words.hashes, size))
+
+
+def _paragraphs(lines: Lines, least: int) -> list[tuple[int, int]]:
+    """First line and end of each paragraph: a long enough line, or short ones until they are."""
+    found, first, row, total = [], 0, -1, 0
+    for i, (at, n) in enumerate(zip(lines.rows.tolist(), np.diff(lines.bounds).tolist())):
+        if at != row or n >= least or not total:
+            first, row, total = i, at, 0
+        total += n
+        if total >= least:
+            found.append((first, i + 1))
+            total = 0
+    return found
+
+
+def _short_runs(lines: Lines, least: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end and hash of the shortest long enough run of short lines from each short line on."""
+    long = np.diff(lines.bounds) >= least
+    stops = long.copy()
+    stops[1:] |= lines.rows[1:] != lines.rows[:-1]
+    stops = np.append(np.flatnonzero(stops), len(long))
+    first = np.flatnonzero(~long)
+    last = np.searchsorted(lines.bounds, lines.bounds[first] + least)
+    inside = last <= stops[np.minimum(np.searchsorted(stops, first, side="right"), len(stops) - 1)]
+    first, last = first[inside], last[inside]
+    sums = np.append(np.uint64(0), np.cumsum(mix(lines.runs + np.uint64(1)), dtype=np.uint64))
+    return first, last, mix(sums[lines.bounds[last] - size + 1] - sums[lines.bounds[first]])
 
 
 def _band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
@@ -77,32 +119,47 @@ def _node(shingles: np.ndarray) -> np.uint64:
 
 
 def paragraph_keys(docs: DataFrame, size: int, min_words: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id, paragraph, n_words, node, bands`` of every paragraph with enough words."""
+    """``doc_id, lines, counts, n_words, node, bands`` of every paragraph and run of short lines.
+
+    ``lines`` and ``counts`` hold the number of each line and its words. Runs have no bands.
+    """
+    least = max(min_words, size)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                found = list(_paragraphs(block, size, min_words))
+                lines = _lines(block, size)
+                found = _paragraphs(lines, least)
                 if not found:
                     continue
-                at, lines, counts, sets = zip(*found)
-                keys = _band_keys(list(sets), bands, rows)
-                offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * bands)
+                sets = [lines.shingles(low, high, size) for low, high in found]
+                firsts, lasts, runs = _short_runs(lines, least, size)
+                low, high = np.array(found).T
+                low, high = np.concatenate([low, firsts]), np.concatenate([high, lasts])
+                ends = np.cumsum(high - low)
+                members = np.arange(ends[-1]) + np.repeat(high - ends, high - low)
+                offsets = pa.array(np.append(0, ends), pa.int32())
+                keys = _band_keys(sets, bands, rows)
+                nodes = np.concatenate([np.array([_node(s) for s in sets], dtype=np.uint64), runs])
+                own = np.minimum(np.arange(len(low) + 1), len(found)) * bands
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.array(at) + block.first)), pa.array(lines, pa.int64()),
-                    pa.array(counts, pa.int64()), pa.array(np.array([_node(s) for s in sets]).view(np.int64)),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1).view(np.int64)))],
-                    ["doc_id", "paragraph", "n_words", "node", "bands"])
+                    batch.column(0).take(pa.array(lines.rows[low] + block.first)),
+                    pa.ListArray.from_arrays(offsets, pa.array(lines.numbers[members], pa.int64())),
+                    pa.ListArray.from_arrays(offsets, pa.array(np.diff(lines.bounds)[members], pa.int64())),
+                    pa.array(lines.bounds[high] - lines.bounds[low], pa.int64()), pa.array(nodes.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(own, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))],
+                    ["doc_id", "lines", "counts", "n_words", "node", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, paragraph long, n_words long, node long, bands array<long>")
+        find, "doc_id long, lines array<long>, counts array<long>, n_words long, node long, bands array<long>")
 
 
 def _sets(docs: DataFrame, size: int, min_words: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                sets = [s for _, _, _, s in _paragraphs(block, size, min_words)]
+                lines = _lines(block, size)
+                sets = [lines.shingles(low, high, size) for low, high in _paragraphs(lines, max(min_words, size))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array([_node(s) for s in sets], dtype=np.uint64).view(np.int64)),
                      pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
@@ -206,10 +263,10 @@ def _cell_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def repeated_paragraphs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
                         min_words: int = MIN_WORDS, cell_members: int = CELL_MEMBERS) -> DataFrame:
-    """Every paragraph that repeats one of a document with a smaller id.
+    """Every line of a paragraph that repeats one of a document with a smaller id.
 
-    Lines with fewer than ``min_words`` words are left alone, as are repeats within one
-    document; a repeated row is the same document. Null and empty texts have no
+    Lines with fewer than ``min_words`` words count only together with the short lines next
+    to them. Repeats within one document are left alone; a repeated row is the same document. Null and empty texts have no
     paragraphs, and rows without an id take no part. Only ``doc_id`` and ``text`` are read.
 
     Returns ``doc_id, paragraph`` (the line's number from 0), ``n_words`` and
@@ -225,10 +282,12 @@ def repeated_paragraphs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     near = store(_verified(pairs, sets, percent), "near")
     links = near.unionAll(_cell_links(_open_cells(meetings, near, cell_members), sets, percent))
     roots = connected_components(links, "a", "b")
-    placed = found.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = found.select("doc_id", "lines", "counts", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = placed.groupBy("root").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    return placed.join(firsts.where("first_doc_id < last_doc_id"), "root").where("doc_id > first_doc_id").select(
-        "doc_id", "paragraph", "n_words", "first_doc_id").distinct()
+    repeats = placed.join(firsts.where("first_doc_id < last_doc_id"), "root").where("doc_id > first_doc_id")
+    return repeats.select("doc_id", "first_doc_id", F.explode(F.arrays_zip("lines", "counts")).alias("line")).groupBy(
+        "doc_id", F.col("line.lines").alias("paragraph"), F.col("line.counts").alias("n_words")).agg(
+        F.min("first_doc_id").alias("first_doc_id"))
 
 
 def drop_repeated_paragraphs(docs: DataFrame, **settings) -> DataFrame:

@@ -74,3 +74,21 @@ def test_copies_edited_in_different_places_are_found(spark, cell_members):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.first_doc_id for r in repeated_paragraphs(docs, cell_members=cell_members).collect()}
     assert got == {i: f for i, f in enumerate(first) if f != i}
+
+
+def test_passages_of_short_lines_are_found(spark):
+    """Made-up texts: the same short lines follow other short lines in each document."""
+    rng = random.Random(2)
+
+    def line(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    passage = [line(n) for n in (7, 3, 9, 12, 1, 6, 8, 11, 4)]
+    docs, expected = [], set()
+    for i in range(12):
+        before = [line(rng.randint(12, 19)) for _ in range(i % 5)]
+        docs.append((i, "\n".join([*before, "", *passage, *(line(rng.randint(12, 19)) for _ in range(i % 4))])))
+        expected |= {(i, len(before) + 1 + k, len(p.split()), 0) for k, p in enumerate(passage) if i}
+    docs += [(20, "\n".join(passage[:2])), (21, "\n".join([passage[3], line(40), passage[5]]))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {tuple(r) for r in repeated_paragraphs(table).collect()} == expected
