@@ -107,12 +107,10 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, seen = encoder(tokenizer_json), TaskContext.get().partitionId(), defaultdict(int)
-        last = np.array([end], dtype=own.kind).tobytes()
         for batch in batches:
             # A slice at a time, so that few documents' ids are held.
-            for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                texts = rows.column(2).cast(pa.large_binary()).fill_null(b"").to_pylist()
-                ids = [found + last for found in own.encode(texts)]
+            for rows in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                ids = own.encode(rows.column(2), end)
                 sizes, before = [len(x) // own.kind.itemsize for x in ids], []
                 for source, size in zip(rows.column(1).to_pylist(), sizes):
                     before.append(seen[source])

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,15 +27,16 @@ def test_ids_equal_those_of_whole_texts(texts):
     texts.append("It's <|endoftext|>the end\n of ΑΣ ")
     whole = Tokenizer.from_file(str(VOCABULARY)).encode_batch(texts, add_special_tokens=False)
     own = word_tokens.encoder(VOCABULARY.read_text())
-    assert [np.frombuffer(x, own.kind).tolist() for x in own.encode([t.encode() for t in texts])] == [e.ids for e in whole]
+    assert [np.frombuffer(x, own.kind).tolist() for x in own.encode(pa.array(texts), 1)] == [[*e.ids, 1] for e in whole]
 
 
-def test_long_texts_are_cut_at_spaces(tokenizer, monkeypatch):
-    monkeypatch.setattr(word_tokens, "PART_BYTES", 10)
+def test_words_are_learnt_again_when_too_many(tokenizer, monkeypatch):
+    monkeypatch.setattr(word_tokens, "BLOCK_BYTES", 10)
     monkeypatch.setattr(word_tokens, "KNOWN_WORDS", 3)
     own = word_tokens.WordEncoder(VOCABULARY.read_text())
-    text = "one two three  four five sixseveneightnineteneleventwelve " * 40 + "x" * 100
-    assert np.frombuffer(own.encode([text.encode()])[0], own.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["one two three  four, five sixseveneightnineteneleventwelve " * 40 + "x" * 100, None, "one \x1e two\x1e"] * 9
+    found = [np.frombuffer(x, own.kind).tolist() for x in own.encode(pa.array(texts), 7)]
+    assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
 
 
 def packed(spark, tmp_path, rows):
