@@ -142,7 +142,8 @@ def pack(docs: DataFrame, tokenizer_json: str, sequence: int = SEQUENCE_TOKENS,
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     places = per_part.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("named")), "left").select(
         F.col("part").alias("in_part"), F.col("source").alias("of_source"), F.coalesce("queue", F.lit(len(largest))).alias("queue"), "part", "source", "tokens")
-    places = places.select("in_part", "of_source", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
+    # Stored, so that Spark knows its size and can spare the ids a shuffle where it is small.
+    places = store(places.select("in_part", "of_source", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base")), "places")
     queued = coded.join(places, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("of_source")))
     kind, width = docs.schema["doc"].dataType.simpleString(), encoder(tokenizer_json).kind.itemsize
 
