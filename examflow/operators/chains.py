@@ -17,38 +17,28 @@ def walk_chains(links: DataFrame, node: str = "id", parent: str = "parent_id") -
     ``in_cycle`` true). Returns node, root, depth (0 at the root), path (root first)
     and in_cycle.
 
-    All walks advance together, one join per step, until none is active; the
-    number of steps is the longest chain. Each step's walkers are checkpointed to
-    the shared checkpoint folder, so the lineage stays short and a lost executor
-    recomputes one step only.
+    Each round a walk takes over the walk of the node it has reached, so walks double in
+    length and the longest chain of n links takes about log2(n) joins. Rounds are
+    checkpointed to the shared checkpoint folder: the lineage stays short, and a lost
+    executor costs one round at most.
     """
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    lk = links.select(F.col(node).alias("__node"), F.col(parent).alias("__parent"))
-    active = links.select(
-        F.col(node).alias("node"), F.col(node).alias("cur"), F.array(F.col(node)).alias("path")
-    )
-    done_parts = []
+    checkpoint_dir(links.sparkSession)
+    state = links.select(
+        F.col(node).alias("node"), F.array(F.col(node)).alias("walk"), F.col(parent).alias("next"), F.lit(False).alias("in_cycle"))
     while True:
-        j = active.join(lk, F.col("cur") == F.col("__node"), "left")
-        missing = F.col("__node").isNull()
-        no_parent = F.col("__parent").isNull()
-        cycle = F.array_contains(F.col("path"), F.col("__parent"))
-        stop = missing | no_parent | cycle
-        step = j.select(
-            "node", "cur", "path", stop.alias("__stop"), F.coalesce(cycle, F.lit(False)).alias("in_cycle"),
-            "__parent",
-        ).checkpoint()
-        done_parts.append(step.where("__stop").select("node", F.col("cur").alias("root"), "path", "in_cycle"))
-        active = step.where(~F.col("__stop")).select(
-            "node", F.col("__parent").alias("cur"), F.concat(F.array(F.col("__parent")), F.col("path")).alias("path")
-        )
-        if active.isEmpty():
+        state = state.checkpoint()
+        going = state.where("next IS NOT NULL")
+        if going.isEmpty():
             break
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.col("node").alias(node), F.col("root"), (F.size("path") - 1).cast("int").alias("depth"),
-        F.array_join("path", " > ").alias("path"), F.col("in_cycle"),
-    )
+        ahead = state.select(F.col("node").alias("at"), F.col("walk").alias("further"), F.col("next").alias("beyond"),
+                             F.col("in_cycle").alias("turns"))
+        walk = F.concat("walk", F.coalesce("further", F.array("next")))
+        joined = going.join(ahead, F.col("next") == F.col("at"), "left").select(
+            "node", F.array_distinct(walk).alias("walk"), "beyond", F.coalesce("turns", F.lit(False)).alias("turns"), F.size(walk).alias("steps"))
+        # A node met twice closes a cycle; the walk ends before it would come back.
+        closed = F.col("turns") | (F.col("steps") > F.size("walk"))
+        state = state.where("next IS NULL").unionByName(joined.select(
+            "node", "walk", F.when(~closed, F.col("beyond")).alias("next"), closed.alias("in_cycle")))
+    return state.select(
+        F.col("node").alias(node), F.element_at("walk", -1).alias("root"), (F.size("walk") - 1).cast("int").alias("depth"),
+        F.array_join(F.reverse("walk"), " > ").alias("path"), "in_cycle")
