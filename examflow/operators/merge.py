@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators.scd import assign_surrogate_keys
@@ -22,6 +22,11 @@ from examflow.session import scratch_path
 PARTITION = "home"
 
 
+def bucket_of(*keys: str, buckets: int = 64) -> Column:
+    """A partition for keys without a natural one, such as a month."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table, or None when nothing has been written there yet."""
     try:
@@ -49,17 +54,17 @@ def merge_rows(spark: SparkSession, path: str, changes: DataFrame, keys: Sequenc
                combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
     """Merge changes into a stored table; returns the partitions that were rewritten.
 
-    ``changes`` has one row per key and the column ``home``, the partition in which a new
-    key is stored. A key that is stored already keeps the partition it has, so no row ever
-    moves. ``combine(stored, changes)`` gets the rows of the touched partitions and returns
-    their new content, without losing a key.
+    ``changes`` has the column ``home``, the partition in which a new key is stored (the same
+    for all its rows). A key that is stored already keeps the partition it has, so no row
+    ever moves. ``combine(stored, changes)`` gets the rows of the touched partitions and
+    returns their new content, without losing a key.
     """
     stored = read_stored(spark, path)
     if stored is None:
         new = combine(changes.limit(0), changes)
         write_partitions(new, path)
         return sorted(r[0] for r in spark.read.parquet(path).select(PARTITION).distinct().collect())
-    known = stored.select(*keys, F.col(PARTITION).alias("__home"))
+    known = stored.select(*keys, F.col(PARTITION).alias("__home")).distinct()
     placed = changes.join(known, list(keys), "left").withColumn(PARTITION, F.coalesce("__home", PARTITION)).drop("__home")
     placed = set_aside(placed, "changes")
     touched = sorted(r[0] for r in placed.select(PARTITION).distinct().collect())
@@ -68,6 +73,33 @@ def merge_rows(spark: SparkSession, path: str, changes: DataFrame, keys: Sequenc
     return touched
 
 
+def refresh_table(spark: SparkSession, path: str, rows: DataFrame) -> list[int]:
+    """Make a stored table hold exactly these rows; returns the partitions that differed.
+
+    Partitions are compared by their row count and a sum of row hashes, and only those that
+    differ are written.
+    """
+    rows = set_aside(rows, "fresh")
+    stored = read_stored(spark, path)
+    columns = [c for c in rows.columns if c != PARTITION]
+
+    def digests(table: DataFrame) -> DataFrame:
+        return table.groupBy(PARTITION).agg(F.struct(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).alias("digest"))
+
+    fresh = digests(rows)
+    if stored is None or set(stored.columns) != set(rows.columns):
+        differing = {r[0]: True for r in fresh.collect()}
+    else:
+        both = fresh.alias("f").join(digests(stored).alias("s"), PARTITION, "full").where("NOT f.digest <=> s.digest")
+        differing = {r[0]: r[1] for r in both.select(PARTITION, F.col("f.digest").isNotNull()).collect()}
+    if any(differing.values()):
+        write_partitions(rows.where(F.col(PARTITION).isin([h for h, has_rows in differing.items() if has_rows])), path)
+    for home in (h for h, has_rows in differing.items() if not has_rows):
+        # An overwrite by rows can't empty a partition.
+        rows.limit(0).drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={home}")
+    return sorted(differing)
+
+
 def add_once(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys are not stored yet, and return just those.
 

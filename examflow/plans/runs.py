@@ -147,11 +147,6 @@ def retained(runs: DataFrame, days: int = 90, as_of=AS_OF) -> DataFrame:
     return runs.where(F.col("execution_start_time") >= start).select(*first, *[c for c in runs.columns if c not in first])
 
 
-def apply_run_retention(spark: SparkSession, folder: str, days: int = 90, as_of=AS_OF) -> DataFrame:
-    """The run log without rows older than the retention period."""
-    return retained(Extracts(spark, folder).run_history, days, as_of)
-
-
 def golden_signal_view(runs: DataFrame, batches: DataFrame, as_of=AS_OF, window_hours: int = 24) -> DataFrame:
     """Latency, errors, quality, cost and freshness over the last day against their limits
     (2 hours mean and p95 runtime, 95% success, quality 95, 100 credits a day, 4 hours

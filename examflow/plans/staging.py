@@ -109,11 +109,6 @@ def staged_veterans(raw: DataFrame) -> DataFrame:
     return golden_veterans(veteran_pairs(raw))
 
 
-def stage_veterans(spark: SparkSession, folder: str) -> DataFrame:
-    """One cleansed golden veteran per person from both sources, with hash, score and issues."""
-    return staged_veterans(Extracts(spark, folder).veteran_extracts).select(*STAGED_VETERAN_COLUMNS)
-
-
 # ---------------------------------------------------------------- crosswalk and conflicts
 
 def veteran_crosswalk(raw: DataFrame) -> DataFrame:
@@ -131,11 +126,6 @@ def veteran_crosswalk(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_crosswalk_veterans(spark: SparkSession, folder: str) -> DataFrame:
-    """Map every veteran source record to one master id by SSN."""
-    return veteran_crosswalk(Extracts(spark, folder).veteran_extracts)
-
-
 def upsert_crosswalk(existing: DataFrame, new: DataFrame, key: str = "master_veteran_id") -> DataFrame:
     """Merge a fresh crosswalk into the stored one: a known source id survives when the new one
     is NULL, method and confidence are refreshed, and new masters are inserted."""

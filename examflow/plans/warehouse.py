@@ -18,7 +18,6 @@ from examflow.functions.dates import as_date, business_days, days_between
 from examflow.operators.joins import flag_known, point_in_time_join, with_scalars
 from examflow.operators.latest import source_rank
 from examflow.operators.scd import (
-    assign_surrogate_keys,
     batch_order,
     running_source_state,
     scd2_history,
@@ -66,22 +65,6 @@ VETERAN_DIM_COLUMNS = (
 )
 
 
-def load_dim_veterans_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 veteran dimension kept over the extract batches in order."""
-    return veteran_dimension(Extracts(spark, folder).veteran_extracts).select(*VETERAN_DIM_COLUMNS)
-
-
-def with_surrogate_key(dim: DataFrame, keys: list[str], name: str, start_after: int = 0) -> DataFrame:
-    """Add a retry-stable surrogate key numbered by (business key, version)."""
-    return assign_surrogate_keys(dim, [*keys, "version_number"], name, start_after)
-
-
-def write_dimension(dim: DataFrame, path: str, keys: list[str]) -> None:
-    """Write a dimension laid out by business key, one file group per current flag."""
-    (dim.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, "version_number")
-     .write.mode("overwrite").partitionBy("is_current").parquet(path))
-
-
 # ---------------------------------------------------------------- evaluator dimension
 
 EVALUATOR_TRACKED = (
@@ -103,12 +86,6 @@ EVALUATOR_DIM_COLUMNS = (
 )
 
 
-def load_dim_evaluators_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 evaluator dimension versioned on specialty, credentials, licence and certification."""
-    ex = Extracts(spark, folder)
-    return evaluator_dimension(ex.evaluator_extracts, ex.code_mappings).select(*EVALUATOR_DIM_COLUMNS)
-
-
 # ---------------------------------------------------------------- facility dimension (hybrid)
 
 def facility_states(raw: DataFrame) -> DataFrame:
@@ -214,19 +191,6 @@ REQUEST_FACT_COLUMNS = (
 )
 
 
-def load_fact_exam_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Accumulating exam-request fact merged over the extract batches; milestones never erased."""
-    ex = Extracts(spark, folder)
-    return request_fact(ex.exam_request_extracts, ex.veteran_extracts, ex.evaluator_extracts,
-                        ex.facility_extracts).select(*REQUEST_FACT_COLUMNS)
-
-
-def write_request_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by month of receipt (dynamic overwrite rewrites touched months only)."""
-    (fact.withColumn("received_month", F.date_format("request_received_date", "yyyy-MM"))
-     .repartition("received_month").write.mode("overwrite").partitionBy("received_month").parquet(path))
-
-
 # ---------------------------------------------------------------- evaluation fact
 
 EVALUATION_FACT_FIELDS = ("exam_request_id", "evaluation_date", "evaluation_cost_amount", "report_delivered_to_va_date",
@@ -248,11 +212,6 @@ def evaluation_fact(evaluations: DataFrame) -> DataFrame:
     )
 
 
-def load_fact_evaluations(spark: SparkSession, folder: str) -> DataFrame:
-    """Append-only evaluation fact: each (evaluation, condition) inserted once, as first loaded."""
-    return evaluation_fact(Extracts(spark, folder).evaluation_extracts)
-
-
 # ---------------------------------------------------------------- claim transitions
 
 def claim_transitions(claims: DataFrame) -> DataFrame:
@@ -559,20 +518,8 @@ def keyed_request_fact(fact: DataFrame, vet_dim: DataFrame, eval_dim: DataFrame)
     """Swap business keys for the surrogate keys of current dimension rows (NULL when missing)
     and dates for yyyyMMdd date keys. The current rows are one per key, so joins never
     multiply fact rows."""
-    vets = with_surrogate_key(vet_dim, ["veteran_ssn"], "veteran_key").where("is_current").select(
-        F.col("veteran_ssn").alias("__vssn"), "veteran_key")
-    evs = with_surrogate_key(eval_dim, ["evaluator_npi"], "evaluator_key").where("is_current").select(
-        F.col("evaluator_npi").alias("__npi"), "evaluator_key")
+    vets = vet_dim.where("is_current").select(F.col("veteran_ssn").alias("__vssn"), "veteran_key")
+    evs = eval_dim.where("is_current").select(F.col("evaluator_npi").alias("__npi"), "evaluator_key")
     f = (fact.join(vets, clean_ssn("veteran_ssn") == F.col("__vssn"), "left")
          .join(evs, F.trim("assigned_evaluator_npi") == F.col("__npi"), "left").drop("__vssn", "__npi"))
     return f.withColumns({f"{m.replace('_date', '')}_date_key": F.date_format(m, "yyyyMMdd").cast("int") for m in MILESTONES})
-
-
-def request_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Exam-request fact with veteran and evaluator surrogate keys and role-playing date keys."""
-    ex = Extracts(spark, folder)
-    fact = request_fact(ex.exam_request_extracts, ex.veteran_extracts, ex.evaluator_extracts, ex.facility_extracts)
-    return keyed_request_fact(fact, veteran_dimension(ex.veteran_extracts),
-                              evaluator_dimension(ex.evaluator_extracts, ex.code_mappings)).select(
-        "exam_request_id", "veteran_key", "evaluator_key", *[f"{m.replace('_date', '')}_date_key" for m in MILESTONES],
-        "request_status", "cycle_days")
