@@ -181,3 +181,24 @@ def event_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
     ex = Extracts(spark, folder)
     return timeline(appointment_events(ex.appointment_extracts, ex.code_mappings), load_request_state(spark, folder))
+
+
+def qa_timeline(events: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Every QA event in its evaluation's order, with its neighbours' times and whether the report was delivered."""
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("evaluation_id").orderBy("event_timestamp", "qa_event_id")
+    first = F.min("event_timestamp").over(Window.partitionBy("evaluation_id"))
+    delivered = evaluations.groupBy("evaluation_id").agg(
+        F.max(F.col("report_delivered_to_va_date").isNotNull()).alias("is_delivered"))
+    return events.join(delivered, "evaluation_id", "left").select(
+        "qa_event_id", "evaluation_id", F.row_number().over(order).alias("event_sequence"), "event_type", "qa_cycle_number",
+        "review_outcome", "event_timestamp", F.lag("event_timestamp").over(order).alias("previous_event_timestamp"),
+        F.lead("event_timestamp").over(order).alias("next_event_timestamp"),
+        F.datediff(F.to_date("event_timestamp"), F.to_date(first)).alias("days_in_qa"), "is_delivered")
+
+
+def evaluation_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete QA history of every evaluation in order."""
+    ex = Extracts(spark, folder)
+    return qa_timeline(distinct_qa_events(ex.qa_event_extracts), ex.evaluation_extracts)
