@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return, for testing them.
 
 Each ``.sql`` file beside the plan modules is one query over the extract tables
-registered as views under their own names; ``{request_state}`` stands for the
-shared request-state CTEs and ``{as_of}`` for the job's reference date.
+registered as views under their own names; ``{request_state}`` and
+``{staged_evaluation_rows}`` stand for shared CTEs and ``{as_of}`` for the job's reference date.
 """
 
 from __future__ import annotations
@@ -15,16 +15,17 @@ PLANS = Path(__file__).parent / "plans"
 AS_OF = {
     "data_freshness": "2026-01-15",
     "claim_processing": "2025-12-31",
+    "drill_across_claims": "2025-12-31",
 }
 DEFAULT_AS_OF = "2026-01-15"
-FRAGMENTS = ("request_state",)
+FRAGMENTS = ("request_state", "staged_evaluation_rows")
 
 
 def query(name: str, as_of: str | None = None) -> str:
     text = (PLANS / f"{name}.sql").read_text()
-    state = (PLANS / "request_state.sql").read_text()
-    day = as_of or AS_OF.get(name, DEFAULT_AS_OF)
-    return text.replace("{request_state}", state).replace("{as_of}", day)
+    for fragment in FRAGMENTS:
+        text = text.replace(f"{{{fragment}}}", (PLANS / f"{fragment}.sql").read_text())
+    return text.replace("{as_of}", as_of or AS_OF.get(name, DEFAULT_AS_OF))
 
 
 def all_queries() -> dict[str, str]:
