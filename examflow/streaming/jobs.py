@@ -17,10 +17,11 @@ from examflow.functions.dates import as_date, as_ts
 from examflow.operators.changes import apply_changes, derive_changes, global_sequence, resolve_state
 from examflow.operators.joins import active_code_map, flag_known
 from examflow.operators.latest import latest_per_key, source_rank
+from examflow.plans.staging import VETERAN_FIELDS
 from examflow.plans.warehouse import veteran_dimension
 from examflow.sources.files import declared_schema, write_by_period
 from examflow.sources.tables import Extracts, read_table
-from examflow.streaming.state import AppendLog, KeyedLog, run_available, run_folder
+from examflow.streaming.state import AppendLog, KeyedHistory, KeyedLog, run_available, run_folder
 
 FILES_PER_TRIGGER = 4
 
@@ -174,15 +175,15 @@ def _history_rows(batch: DataFrame) -> DataFrame:
                         "request_received_date")
 
 
-def _merge_history(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """Union the new rows into the per-request history; exact repeats (same time and record) count once."""
-    u = history.unionByName(rows)
-    return latest_per_key(u, ["exam_request_id", "extraction_timestamp", "source_record_id"], ["source_system"])
+def _without_repeats(history: DataFrame) -> DataFrame:
+    """Exact repeats (same request, time and record) count once."""
+    return latest_per_key(history, ["exam_request_id", "extraction_timestamp", "source_record_id"], ["source_system"])
 
 
-def _touched(history: DataFrame, rows: DataFrame) -> DataFrame:
-    ids = rows.select("exam_request_id").distinct()
-    return history.join(ids, "exam_request_id", "left_semi")
+def _request_history(history: KeyedHistory, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a micro-batch's rows and return the whole history of its requests."""
+    history.add(rows, batch_id)
+    return _without_repeats(history.of(rows, batch_id))
 
 
 WATCHED = ("request_status", "assigned_evaluator_npi", "facility_code")
@@ -205,19 +206,17 @@ def audit_rows(history: DataFrame) -> DataFrame:
 def stream_request_change_audit(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Audit of every change of the watched request columns, from the extract stream.
 
-    The per-request history is an append-only log (one partition per micro-batch); each
-    micro-batch recomputes the audit of the requests it touches only, so rows arriving
-    late still land in order."""
+    Each micro-batch recomputes the audit of the requests it touches only, from their
+    history, so rows arriving late still land in order."""
     root = root or run_folder(spark, "change_audit")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
-    history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
+    history = KeyedHistory(spark, f"{root}/history", HISTORY_SCHEMA, "exam_request_id")
     audit = KeyedLog(spark, f"{root}/audit", AUDIT_SCHEMA, ["exam_request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _history_rows(batch)
-        history.write(rows, batch_id)
-        h = _merge_history(spark.createDataFrame([], HISTORY_SCHEMA), _touched(history.read(upto=batch_id), rows))
-        audit.write(audit_rows(h), rows, batch_id)
+        rows = _history_rows(batch).persist()
+        audit.write(audit_rows(_request_history(history, rows, batch_id)), rows, batch_id)
+        rows.unpersist()
 
     run_available(stream, process, f"{root}/checkpoint")
     return audit.current()
@@ -246,15 +245,14 @@ def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None
     request fact with the newest status and keep the arrival log."""
     root = root or run_folder(spark, "late_facts")
     stream = _extract_stream(spark, folder, "exam_request_extracts", root, deliver)
-    history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
+    history = KeyedHistory(spark, f"{root}/history", HISTORY_SCHEMA, "exam_request_id")
     log = KeyedLog(spark, f"{root}/arrivals", CLASS_SCHEMA, ["exam_request_id"])
     fact = KeyedLog(spark, f"{root}/fact", "exam_request_id string, extraction_timestamp timestamp_ntz, "
                                            "source_record_id string, request_status string", ["exam_request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = _history_rows(batch)
-        history.write(rows, batch_id)
-        touched = _merge_history(spark.createDataFrame([], HISTORY_SCHEMA), _touched(history.read(upto=batch_id), rows))
+        touched = _request_history(history, rows, batch_id)
         log.write(classify_arrivals(touched), rows, batch_id)
         newest = latest_per_key(touched, ["exam_request_id"], ["extraction_timestamp", "source_record_id"],
                                 ["extraction_timestamp", "source_record_id", "request_status"])
@@ -320,27 +318,29 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
 def stream_golden_veterans_scd2(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
     """Golden veteran records from both sources' streams, versioned in a type-2 dimension.
 
-    The raw rows are kept in an append-only history (one partition per micro-batch); a
-    micro-batch recomputes the versions of the SSNs it touches only, with every distinct
-    extraction time as a step, so a change from one source never blanks the other
-    source's fields and late rows land in order. Exact repeats give equal states and
-    open no version."""
+    A micro-batch recomputes the versions of the SSNs it touches only, with every distinct
+    extraction time as a step, so a change from one source never blanks the other source's
+    fields and late rows land in order. Exact repeats give equal states and open no version.
+    ``<root>/latest`` keeps each source's latest row per SSN, the newest being the one that counts."""
     root = root or run_folder(spark, "golden_veterans")
     schema = declared_schema("veteran_extracts")
     stream = _extract_stream(spark, folder, "veteran_extracts", root, deliver)
-    history = AppendLog(spark, f"{root}/history", schema)
+    kinds = {f.name: f.dataType.simpleString() for f in schema}
+    kept = ", ".join(f"{c} {kinds[c]}" for c in ("veteran_ssn", "source_system", "extraction_timestamp", *VETERAN_FIELDS))
+    history = KeyedHistory(spark, f"{root}/history", kept, "veteran_ssn")
+    latest = AppendLog(spark, f"{root}/latest", kept)
     dim_schema = ("veteran_ssn string, version_number int, record_hash string, effective_start timestamp_ntz, "
                   "effective_end timestamp_ntz, is_current boolean")
     dim = KeyedLog(spark, f"{root}/dimension", dim_schema, ["veteran_ssn"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*schema.fieldNames())
-        history.write(rows, batch_id)
-        ssns = rows.select(clean_ssn("veteran_ssn").alias("veteran_ssn")).where(F.col("veteran_ssn").isNotNull()).distinct()
-        h = history.read(upto=batch_id).withColumn("__ssn", clean_ssn("veteran_ssn")).join(
-            ssns.withColumnRenamed("veteran_ssn", "__ssn"), "__ssn", "left_semi").drop("__ssn")
-        fresh = veteran_dimension(h, by_extraction_time=True).select(*[c.split()[0] for c in dim_schema.split(", ")])
-        dim.write(fresh, ssns, batch_id)
+        rows = batch.withColumn("veteran_ssn", clean_ssn("veteran_ssn")).where(F.col("veteran_ssn").isNotNull())
+        rows = rows.select(*history.schema.names).distinct().persist()  # read by each of the steps below
+        history.add(rows, batch_id)
+        latest.write(latest_per_key(rows, ["veteran_ssn", "source_system"], ["extraction_timestamp"]).select(*history.schema.names), batch_id)
+        fresh = veteran_dimension(history.of(rows, batch_id), by_extraction_time=True)
+        dim.write(fresh.select(*[c.split()[0] for c in dim_schema.split(", ")]), rows, batch_id)
+        rows.unpersist()
 
     run_available(stream, process, f"{root}/checkpoint")
     return dim.current()

@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from examflow.session import scratch_path
@@ -57,7 +58,6 @@ class AppendLog:
 
     def read_tagged(self, upto: int | None = None) -> DataFrame:
         """Rows with the id of the micro-batch that wrote them (column ``micro_batch``)."""
-        from pyspark.sql import functions as F
         from pyspark.sql.utils import AnalysisException
 
         empty = self._empty()
@@ -98,9 +98,41 @@ class KeyedLog:
         self.rows.write(rows, batch_id)
 
     def current(self, upto: int | None = None) -> DataFrame:
-        from pyspark.sql import functions as F
-
         part = AppendLog.PART
         newest = self.keys.read_tagged(upto).groupBy(*self.key_names).agg(F.max(part).alias(part))
         rows = self.rows.read_tagged(upto)
         return rows.join(newest, [*self.key_names, part], "left_semi").select(*self.rows._empty().columns)
+
+
+class KeyedHistory:
+    """All rows seen so far, laid out by a hash of their key.
+
+    A micro-batch adds its rows to the buckets of its keys (``bucket=<b>/micro_batch=<n>``)
+    and reads back just those buckets, so its cost follows the keys that it touches and not
+    the stream's age. A retry overwrites only what its first attempt wrote. Choose
+    ``buckets`` so that one bucket's history is read in seconds; it can't be changed later.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str, buckets: int = 16):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+        self.schema = spark.createDataFrame([], schema).schema
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        placed = rows.select(*self.schema.names, self._bucket().alias("bucket"), F.lit(batch_id).alias(AppendLog.PART))
+        (placed.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", AppendLog.PART).parquet(self.path))
+
+    def of(self, keys: DataFrame, upto: int) -> DataFrame:
+        """Rows of these keys from micro-batches up to ``upto``."""
+        keys = keys.select(self.key).distinct()
+        touched = sorted(r[0] for r in keys.select(self._bucket()).distinct().collect())
+        if not touched:
+            return self.spark.createDataFrame([], self.schema)
+        # Naming the buckets spares listing the files of all others.
+        only = f"{self.path}/bucket={{{','.join(map(str, touched))}}}"
+        full = StructType([*self.schema.fields, StructField("bucket", IntegerType()), StructField(AppendLog.PART, IntegerType())])
+        rows = self.spark.read.schema(full).option("basePath", self.path).parquet(only)
+        return rows.where(F.col(AppendLog.PART) <= upto).join(keys, self.key, "left_semi").select(*self.schema.names)

@@ -8,6 +8,7 @@ from examflow.functions.cleanse import upper_trim
 from examflow.sources.files import write_by_period
 from examflow.sources.tables import read_table
 from examflow.streaming import jobs as J
+from examflow.streaming.state import KeyedHistory
 from examflow.plans.warehouse import veteran_dimension
 from tests.compare import duckdb_over
 
@@ -75,7 +76,7 @@ def test_evaluation_facts_exactly_once(spark, odd_dir, tmp_path):
 
 def test_change_audit_and_late_facts_equal_batch_answer(spark, odd_dir, tmp_path):
     raw = read_table(spark, odd_dir, "exam_request_extracts")
-    history = J._merge_history(spark.createDataFrame([], J.HISTORY_SCHEMA), J._history_rows(raw))
+    history = J._without_repeats(J._history_rows(raw))
     audit = run_in_two_phases(spark, J.stream_request_change_audit, odd_dir, str(tmp_path / "audit"), raw)
     cols = ["exam_request_id", "column_name", "changed_at", "old_value", "new_value"]
     assert _rows(audit, cols) == _rows(J.audit_rows(history), cols)
@@ -132,3 +133,17 @@ def test_keyed_log_takes_each_keys_newest_micro_batch(spark, tmp_path):
     # A retried micro-batch replaces its own output only.
     log.write(spark.createDataFrame([("c", 6)], schema), spark.createDataFrame([("c",)], "k string"), 2)
     assert _rows(log.current(), ["k", "v"]) == [("b", 3), ("c", 6)]
+
+
+def test_history_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    history = KeyedHistory(spark, str(tmp_path / "history"), "id long, value string", "id", buckets=16)
+    rows = spark.range(200).select("id", F.lit("old").alias("value"))
+    history.add(rows, 0)
+    few = spark.createDataFrame([(3, "new"), (4, "new")], "id long, value string")
+    for _ in range(2):  # the second time as a retry
+        history.add(few, 1)
+    found = history.of(few, 1)
+    assert sorted(map(tuple, found.collect())) == [(3, "new"), (3, "old"), (4, "new"), (4, "old")]
+    assert len({f.split("bucket=")[1].split("/")[0] for f in found.inputFiles()}) <= 2
+    assert sorted(map(tuple, history.of(few, 0).collect())) == [(3, "old"), (4, "old")]
+    assert history.of(few.limit(0), 1).count() == 0
