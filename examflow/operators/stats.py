@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examflow.operators.changes import global_sequence
+from examflow.operators.joins import with_scalars
+
 
 # Coarse buckets per doubling of (1 + |value|); 32 gives buckets about 2% wide.
 BUCKETS_PER_DOUBLING = 32
@@ -89,3 +92,13 @@ def share_pct(count: str | Column, over: Sequence[str] = (), digits: int | None
 def ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def quartiles(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's quartile in ``order``, as ``ntile(4)`` gives it, numbering rows over many tasks."""
+    numbered = with_scalars(global_sequence(rows, order, "__at"), rows.agg(F.count(F.lit(1)).alias("__rows")))
+    size, larger = F.floor(F.col("__rows") / 4), F.col("__rows") % 4
+    # The first quartiles have one row more where the rows don't divide by four.
+    in_larger, at = larger * (size + 1), F.col("__at") - 1
+    tile = F.when(at < in_larger, F.floor(at / (size + 1))).otherwise(larger + F.floor(F.try_divide(at - in_larger, size)))
+    return numbered.withColumn(name, (tile + 1).cast("int")).drop("__at", "__rows")

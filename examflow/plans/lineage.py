@@ -3,51 +3,68 @@ load fingerprints, review queues, remediation, warehouse health and batch valida
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.functions.cleanse import first_match, upper_trim
+from examflow.functions.cleanse import clean_ssn, first_match, upper_trim
 from examflow.functions.dates import as_ts
 from examflow.operators.joins import with_scalars
-from examflow.operators.scd import batch_date
+from examflow.operators.merge import read_stored
+from examflow.operators.scd import batch_date, running_source_state
 from examflow.operators.stats import ratio, share_pct
+from examflow.plans.loads import stage_veterans
 from examflow.plans.quality import run_quality_rules
 from examflow.plans.staging import (
+    VETERAN_FIELDS,
     conflicts_from_pairs,
     golden_veterans,
     staged_facilities,
     veteran_crosswalk,
     veteran_pairs,
 )
+from examflow.session import scratch_path
 from examflow.sources.tables import Extracts
 
 AS_OF = "2026-01-15"
 
 
-def conflict_log(pairs: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Reconciliation log of both entity types: (entity_type, entity_id, conflict_type, seen_at)."""
-    vets = conflicts_from_pairs(pairs).join(
-        pairs.select("veteran_ssn", F.greatest("oms.extraction_timestamp", "vems.extraction_timestamp").alias("seen_at")),
-        "veteran_ssn").select(F.lit("VETERAN").alias("entity_type"), F.col("veteran_ssn").alias("entity_id"),
-                              "conflict_type", "seen_at")
-    facs = facilities.where("has_conflict").select(F.lit("FACILITY").alias("entity_type"),
-                                                  F.col("master_facility_id").alias("entity_id"),
-                                                  F.lit("FACILITY_ATTRIBUTE_MISMATCH").alias("conflict_type"),
-                                                  F.col("last_extract").alias("seen_at"))
+def veteran_conflict_log(raw: DataFrame) -> DataFrame:
+    """Every disagreement there has been between the sources about a veteran, with the first and
+    last extraction at which it stood."""
+    keyed = raw.withColumn("veteran_ssn", clean_ssn("veteran_ssn")).where("veteran_ssn IS NOT NULL").withColumns(
+        {"step": F.col("extraction_timestamp"), "batch_ts": F.col("extraction_timestamp")})
+    states = running_source_state(keyed, "veteran_ssn", VETERAN_FIELDS)
+    # The time goes along as part of the key.
+    at = states.withColumn("veteran_ssn", F.struct("veteran_ssn", "step"))
+    seen = conflicts_from_pairs(at).select(F.col("veteran_ssn.veteran_ssn").alias("entity_id"), "conflict_type", "veteran_ssn.step")
+    return seen.groupBy("entity_id", "conflict_type").agg(F.min("step").alias("first_seen"), F.max("step").alias("last_seen"))
+
+
+def conflict_log(veterans: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Reconciliation log of both entity types: (entity_type, entity_id, conflict_type, first_seen, last_seen).
+
+    Facilities keep no history, so theirs are those that stand now.
+    """
+    vets = veteran_conflict_log(veterans).select(F.lit("VETERAN").alias("entity_type"), "*")
+    facs = staged_facilities(facilities).where("has_conflict").select(
+        F.lit("FACILITY").alias("entity_type"), F.col("master_facility_id").alias("entity_id"),
+        F.lit("FACILITY_ATTRIBUTE_MISMATCH").alias("conflict_type"), F.col("last_extract").alias("first_seen"), F.col("last_extract").alias("last_seen"))
     return vets.unionByName(facs)
 
 
 def summarize_conflicts(log: DataFrame) -> DataFrame:
     agg = log.groupBy("entity_type", "conflict_type").agg(
         F.count(F.lit(1)).alias("conflicts"), F.count_distinct("entity_id").alias("entities"),
-        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     return agg.select("*", share_pct("conflicts", over=["entity_type"]).alias("share_within_type_pct"))
 
 
 def conflict_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Conflicts per entity type and kind: counts, entities, first and last seen, share."""
     ex = Extracts(spark, folder)
-    return summarize_conflicts(conflict_log(veteran_pairs(ex.veteran_extracts), staged_facilities(ex.facility_extracts)))
+    return summarize_conflicts(conflict_log(ex.veteran_extracts, ex.facility_extracts))
 
 
 def survivorship_breaks(staged: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -65,10 +82,18 @@ def survivorship_breaks(staged: DataFrame, pairs: DataFrame) -> DataFrame:
         F.sum("e.broken").alias("violations"), F.count(F.lit(1)).alias("checked"))
 
 
-def verify_survivorship(spark: SparkSession, folder: str) -> DataFrame:
-    """Count staged veteran values that break the system-of-record rule, per field."""
-    pairs = veteran_pairs(Extracts(spark, folder).veteran_extracts)
-    return survivorship_breaks(golden_veterans(pairs), pairs)
+def verify_survivorship(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count stored staged values that break the system-of-record rule, per field.
+
+    ``target`` is the folder of an earlier `loads.stage_veterans`, which is checked as it
+    is; without one the veterans are staged first.
+    """
+    target = target or scratch_path(spark, f"staged-veterans-{uuid4().hex}")
+    staged = read_stored(spark, f"{target}/staged")
+    if staged is None:
+        stage_veterans(spark, folder, target)
+        staged = read_stored(spark, f"{target}/staged")
+    return survivorship_breaks(staged, veteran_pairs(Extracts(spark, folder).veteran_extracts))
 
 
 def lineage_trace(dim_current: DataFrame, crosswalk: DataFrame, pairs: DataFrame, as_of=AS_OF) -> DataFrame:

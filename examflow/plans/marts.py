@@ -14,7 +14,8 @@ from examflow.functions.cleanse import blank_to_null, first_match, upper_trim
 from examflow.functions.dates import as_date, date_spine, fiscal_quarter, fiscal_year, fiscal_year_start
 from examflow.operators.joins import map_codes, with_scalars
 from examflow.operators.latest import latest_per_key
-from examflow.operators.stats import exact_percentiles, ratio
+from examflow.operators.merge import set_aside
+from examflow.operators.stats import exact_percentiles, quartiles, ratio
 from examflow.plans.bottleneck import distinct_qa_events
 from examflow.plans.requests import AS_OF, load_request_state
 from examflow.plans.staging import qa_events, staged_evaluations, staged_evaluators
@@ -98,14 +99,12 @@ def scorecard(evals: DataFrame, qa: DataFrame, as_of=REPORT_AS_OF, days: int = 9
         F.sum("overall_quality_score").alias("__qs"), F.count("overall_quality_score").alias("__qn"))
     per = recent.join(reviews, "evaluation_id", "left").groupBy("evaluator_npi").agg(
         F.count(F.lit(1)).alias("exams"), ratio(F.sum("__qs"), F.sum("__qn")).alias("quality"))
-    # Quartiles rank the aggregated evaluator rows: one row per evaluator, not per exam.
-    wq = Window.orderBy(F.col("quality").asc_nulls_first(), "evaluator_npi")
-    wv = Window.orderBy(F.col("exams").asc(), "evaluator_npi")
+    per = set_aside(per, "examiners")
+    per = quartiles(quartiles(per, ["quality", "evaluator_npi"], "quality_quartile"), ["exams", "evaluator_npi"], "volume_quartile")
     q, n = F.coalesce(F.col("quality"), F.lit(-1.0)), F.col("exams")
     tier = first_match([((q >= 95) & (n >= 40), "PLATINUM"), ((q >= 90) & (n >= 30), "GOLD"),
                         ((q >= 85) & (n >= 20), "SILVER"), (q >= 80, "BRONZE")], "DEVELOPING")
-    return per.select("evaluator_npi", "exams", "quality", F.ntile(4).over(wq).cast("int").alias("quality_quartile"),
-                      F.ntile(4).over(wv).cast("int").alias("volume_quartile"), tier.alias("tier"))
+    return per.select("evaluator_npi", "exams", "quality", "quality_quartile", "volume_quartile", tier.alias("tier"))
 
 
 def evaluator_scorecard(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:

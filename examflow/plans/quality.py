@@ -98,6 +98,9 @@ def seeded_rules(as_of=AS_OF) -> list[QualityRule]:
         parts = (blank_to_null(key), c("source_system"), c("batch_id"))
         return count_if(reduce(and_, (p.isNotNull() for p in parts))) - F.count_distinct(*parts)
 
+    def newest(table):
+        return F.max(F.when(c("table") == table, c("extraction_timestamp")))
+
     one = F.lit(1)
     return [
         QualityRule("COMP_001", "Veteran SSN not null", "COMPLETENESS", "CRITICAL", "raw_veterans", missing("veteran_ssn")),
@@ -113,17 +116,19 @@ def seeded_rules(as_of=AS_OF) -> list[QualityRule]:
                     count_if(c("email").isNotNull() & ~c("email").rlike(r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$")), 1.0),
         QualityRule("ACC_005", "No received date in the future", "ACCURACY", "HIGH", "requests",
                     count_if(c("request_received_date") > as_date(as_of))),
-        QualityRule("CONS_001", "Request veteran exists", "CONSISTENCY", "CRITICAL", "requests", count_if(~c("__veteran_known")), 1.0),
+        QualityRule("CONS_001", "Request veteran and facility exist", "CONSISTENCY", "CRITICAL", "requests",
+                    count_if(~c("__veteran_known") | ~c("__facility_known")), 1.0),
         QualityRule("CONS_002", "Evaluator names agree across sources", "CONSISTENCY", "HIGH", "evaluator_pairs",
                     count_if(c("__name_differs")), 5.0, count_if(c("__both"))),
         QualityRule("CONS_003", "Request dates inside the calendar", "CONSISTENCY", "CRITICAL", "requests",
                     count_if(~c("request_received_date").between(as_date("2000-01-01"), as_date("2099-12-31")))),
         QualityRule("TIME_001", "Veteran extracts within 24 hours", "TIMELINESS", "HIGH", "raw_veterans",
                     fresh(c("extraction_timestamp"), 24), 0.0, F.max(one)),
-        QualityRule("TIME_002", "Request extracts within 24 hours", "TIMELINESS", "HIGH", "raw_requests",
-                    fresh(c("extraction_timestamp"), 24), 0.0, F.max(one)),
-        QualityRule("TIME_003", "Requests received within the last day", "TIMELINESS", "CRITICAL", "requests",
-                    (F.max("request_received_date") < F.date_sub(as_date(as_of), 1)).cast("int"), 0.0, F.max(one)),
+        QualityRule("TIME_002", "Evaluation extracts within 2 hours of the veterans'", "TIMELINESS", "HIGH", "deliveries",
+                    F.coalesce(newest("evaluations") < newest("veterans") - F.expr("INTERVAL 2 HOURS"), F.lit(True)).cast("int"), 0.0, F.max(one)),
+        QualityRule("TIME_003", "Requests refreshed by 8 in the morning", "TIMELINESS", "CRITICAL", "raw_requests",
+                    F.coalesce(F.max(F.when(F.hour("extraction_timestamp") < 8, F.to_date("extraction_timestamp")))
+                               < F.date_sub(as_date(as_of), 1), F.lit(True)).cast("int"), 0.0, F.max(one)),
         QualityRule("VAL_001", "Known service branch", "VALIDITY", "MEDIUM", "veterans",
                     count_if(c("service_branch").isNotNull() & ~c("service_branch").isin(*BRANCHES)), 1.0),
         QualityRule("VAL_002", "State is a 2-letter code", "VALIDITY", "MEDIUM", "veterans",
@@ -145,6 +150,7 @@ def run_quality_rules(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
     from examflow.operators.joins import flag_known
 
     reqs = flag_known(reqs, vets.select("veteran_ssn"), clean_ssn("veteran_ssn"), "__veteran_known")
+    reqs = flag_known(reqs, ex.facility_extracts.select(F.trim("facility_code")), F.trim("facility_code"), "__facility_known")
     pairs = evaluator_pairs(ex.evaluator_extracts).select(
         (F.col("oms").isNotNull() & F.col("vems").isNotNull()).alias("__both"),
         (F.upper(F.trim("oms.last_name")) != F.upper(F.trim("vems.last_name"))).alias("__name_differs"),
@@ -157,6 +163,8 @@ def run_quality_rules(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
         "raw_veterans": ex.veteran_extracts,
         "raw_requests": ex.exam_request_extracts,
         "raw_evaluators": ex.evaluator_extracts,
+        "deliveries": ex.veteran_extracts.select(F.lit("veterans").alias("table"), "extraction_timestamp").unionByName(
+            ex.evaluation_extracts.select(F.lit("evaluations").alias("table"), "extraction_timestamp")),
     }
     return run_rules(tables, seeded_rules(as_of))
 

@@ -33,6 +33,7 @@ from examflow.plans.staging import (
     golden_facilities,
     golden_veterans,
     match_facilities,
+    staged_evaluations,
     staged_veterans,
 )
 from examflow.session import checkpoint_dir
@@ -383,7 +384,6 @@ def load_warehouse_batch(spark: SparkSession, folder: str, batch_date: str | Non
     from examflow.plans.staging import (
         appointment_events,
         qa_events,
-        staged_evaluations,
         staged_evaluators,
         staged_facilities,
         veteran_crosswalk,
@@ -495,23 +495,25 @@ def veteran_rating_increases(spark: SparkSession, folder: str, year: int = 2025)
 
 
 def evaluations_in_window(state: DataFrame, evaluations: DataFrame) -> DataFrame:
-    """Per request, evaluations of the same veteran dated from its appointment scheduling to its
-    exam completion (an equi-join on the veteran plus a range condition), with totals."""
-    req = state.select("exam_request_id", clean_ssn("veteran_ssn").alias("ssn"), "appointment_scheduled_date",
-                       "exam_completed_date").where(F.col("ssn").isNotNull() & F.col("exam_completed_date").isNotNull())
-    ev = evaluations.select(clean_ssn("veteran_ssn").alias("__ssn"), "evaluation_id", "evaluation_date",
-                            "evaluation_cost_amount").dropDuplicates(["evaluation_id", "evaluation_date", "__ssn"])
-    j = req.join(ev, (F.col("ssn") == F.col("__ssn"))
+    """Per request, evaluations of the same veteran and type dated from its appointment scheduling
+    to its exam completion (an equi-join plus a range condition), with totals.
+
+    An evaluation of type ``<type>_EXAM`` answers a request of that type.
+    """
+    req = state.select("exam_request_id", clean_ssn("veteran_ssn").alias("ssn"), F.concat("request_type", F.lit("_EXAM")).alias("type"),
+                       "appointment_scheduled_date", "exam_completed_date")
+    j = req.join(evaluations.withColumn("of_ssn", clean_ssn("veteran_ssn")), (F.col("ssn") == F.col("of_ssn"))
+                 & (F.col("type") == F.col("evaluation_type"))
                  & F.col("evaluation_date").between(F.col("appointment_scheduled_date"), F.col("exam_completed_date")))
-    return j.groupBy("exam_request_id").agg(F.count_distinct("evaluation_id").alias("evaluations"),
-                                            F.min("evaluation_date").alias("first_evaluation"),
-                                            F.max("evaluation_date").alias("last_evaluation"))
+    return j.groupBy(req["exam_request_id"]).agg(
+        F.count_distinct("evaluation_id").alias("evaluations"), F.min("evaluation_date").alias("first_evaluation"),
+        F.max("evaluation_date").alias("last_evaluation"), F.count("*").alias("evaluated_conditions"),
+        F.sum("evaluation_duration_minutes").alias("total_minutes"), F.sum("evaluation_cost_amount").alias("total_cost"))
 
 
 def evaluations_in_request_window(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Evaluations of a request's veteran dated between scheduling and exam completion."""
-    ex = Extracts(spark, folder)
-    return evaluations_in_window(load_request_state(spark, folder, as_of), ex.evaluation_extracts)
+    """Evaluations that answer a request, dated between its scheduling and exam completion, with their totals."""
+    return evaluations_in_window(load_request_state(spark, folder, as_of), staged_evaluations(Extracts(spark, folder).evaluation_extracts))
 
 
 def keyed_request_fact(fact: DataFrame, vet_dim: DataFrame, eval_dim: DataFrame) -> DataFrame:
