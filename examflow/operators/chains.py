@@ -42,3 +42,25 @@ def walk_chains(links: DataFrame, node: str = "id", parent: str = "parent_id") -
     return state.select(
         F.col("node").alias(node), F.element_at("walk", -1).alias("root"), (F.size("walk") - 1).cast("int").alias("depth"),
         F.array_join(F.reverse("walk"), " > ").alias("path"), "in_cycle")
+
+
+def linked_groups(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Group nodes that are linked, directly or through others: ``node`` and its group's smallest node, ``root``.
+
+    In each round every node follows its smallest neighbours down as far as they lead, and
+    the links between the nodes reached are taken up in the next round. At least half of the
+    nodes drop out each time, so few rounds are needed whatever the groups look like.
+    """
+    edges = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b")
+    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    checkpoint_dir(links.sparkSession)
+    groups = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+    while True:
+        edges = edges.checkpoint()
+        if edges.isEmpty():
+            return groups
+        least = edges.groupBy("a").agg(F.min("b").alias("b"))
+        down = walk_chains(least.select("a", F.when(F.col("b") < F.col("a"), F.col("b")).alias("b")), "a", "b").select(F.col("a").alias("at"), F.col("root").alias("end"))
+        groups = groups.join(down, F.col("root") == F.col("at"), "left").select("node", F.coalesce("end", "root").alias("root")).checkpoint()
+        edges = edges.join(down, F.col("a") == F.col("at")).select(F.col("end").alias("a"), "b").join(
+            down, F.col("b") == F.col("at")).select("a", F.col("end").alias("b")).where("a <> b").distinct()

@@ -122,3 +122,13 @@ def test_batches_are_added_to_the_monthly_summary(spark, odd_dir, tmp_path):
     changed = set(content(target)) ^ set(content(str(tmp_path / "at_once")))
     assert 2 <= len(changed) <= 3
     assert facility_months.add_batch(spark, target, rows.limit(0)) == []
+
+
+def test_groups_of_links_take_few_rounds(spark):
+    from examflow.operators.chains import linked_groups
+    draw = random.Random(4)
+    order = draw.sample(range(300), 300)
+    links = list(zip(order[:200], order[1:200])) + [(order[200], order[201]), (order[201], order[200]), (order[202], order[202])]
+    found = {r.node: r.root for r in linked_groups(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
+    pair = min(order[200], order[201])
+    assert found == {n: min(order[:200]) for n in order[:200]} | {order[200]: pair, order[201]: pair}

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duckdb_over
 MODULES = ["examflow.plans.requests", "examflow.plans.bottleneck", "examflow.plans.staging", "examflow.plans.marts",
            "examflow.plans.warehouse", "examflow.plans.quality", "examflow.plans.runs", "examflow.plans.lifecycle",
            "examflow.streaming.jobs", "examflow.plans.appointments", "examflow.plans.loads", "examflow.plans.payments",
-           "examflow.plans.facility_months", "examflow.plans.drill_across"]
+           "examflow.plans.facility_months", "examflow.plans.drill_across", "examflow.plans.request_checks"]
 
 
 def job(name):

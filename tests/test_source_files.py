@@ -71,3 +71,15 @@ def test_redelivered_batch_without_rows_replaces_the_earlier_one(spark, tmp_path
         files.land_batch(spark.createDataFrame(delivered, schema), "qa_event_extracts", str(tmp_path), "OMS_20250102")
         files.land_batch(spark.createDataFrame(delivered, schema), "qa_event_extracts", str(tmp_path), "OMS_20250103")
     assert [r.batch_id for r in files.landed_rows(spark, str(tmp_path), "qa_event_extracts").collect()] == ["OMS_20250103"]
+
+
+def test_export_is_read_back_without_loss(spark, tmp_path):
+    texts = ["plain", 'say "no"', "a,b", "two\nlines", "\r\n", " outer ", "007", "Ünïcødé", "back\\slash\\", '\\"', "", None, "NULL", "null", '""', "'", " "]
+    schema = "id int, value string, other string"
+    rows = spark.createDataFrame([(i, t, texts[-i]) for i, t in enumerate(texts)], schema)
+    for table in (rows, rows.where("id > 3")):
+        files.export_table(table, str(tmp_path / "export"), max_file_bytes=150)
+        assert sorted(files.read_export(spark, str(tmp_path / "export"), rows.schema).collect()) == sorted(table.collect())
+        written = list((tmp_path / "export").glob("*.csv"))
+        assert len(written) > 3 and all(f.stat().st_size <= 150 for f in written)
+        assert all(f.read_text().startswith("id,value,other\n") for f in written)
