@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.llm.passages import repeated_passages
 from examflow.llm.stored import connected_components, documents_of, grouped_rows, store
 from examflow.llm.words import SHINGLE_WORDS, Block, join_hashes, mix, split_words, text_blocks
 
@@ -300,5 +301,9 @@ def drop_repeated_paragraphs(docs: DataFrame, **settings) -> DataFrame:
 
 
 def document_paragraph_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs of ``documents`` that repeat across documents."""
-    return repeated_paragraphs(documents_of(spark, folder))
+    """What repeats across ``documents``: lines, near copies included, and passages inside lines.
+
+    Lines have their number in ``paragraph``; passages have ``start`` and ``end`` instead.
+    """
+    docs = documents_of(spark, folder)
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
