@@ -24,7 +24,7 @@ _LARGEST = np.uint64((1 << 64) - 1)
 
 
 def word_cuts(words: Words, neighbours: int = NEIGHBOURS) -> np.ndarray:
-    """Words before which a text is cut: those whose hash, with the next word, is smallest around them."""
+    """Words before which a text is cut: those whose hash, with the next word, is no larger than any around them."""
     n = len(words.hashes)
     pairs = np.append(join_hashes(words.hashes, 2), _LARGEST)[:n]
     lasts = words.bounds[1:] - 1
@@ -34,7 +34,7 @@ def word_cuts(words: Words, neighbours: int = NEIGHBOURS) -> np.ndarray:
     for step in range(1, min(neighbours, n - 1) + 1):
         same = owner[step:] == owner[:-step]
         smallest[:-step] &= ~same | (pairs[:-step] <= pairs[step:])
-        smallest[step:] &= ~same | (pairs[step:] < pairs[:-step])
+        smallest[step:] &= ~same | (pairs[step:] <= pairs[:-step])
     return np.flatnonzero(smallest)
 
 

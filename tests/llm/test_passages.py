@@ -16,7 +16,7 @@ def test_passages_are_found_inside_lines_and_wrapped_differently(spark):
             text = " ".join(before) + " " + middle + " " + " ".join(after)
             planted[3 * i + k] = (text, middle, k)
             docs.append((3 * i + k, text, "x"))
-    odd = [(None, docs[0][1], "x"), (900, None, "x"), (901, "", "x"), (902, " ".join(filler(400)), "x"), (5, docs[5][1], "x"), (903, "word " * 60, "x")]
+    odd = [(None, docs[0][1], "x"), (900, None, "x"), (901, "", "x"), (902, " ".join(filler(400)), "x"), (5, docs[5][1], "x"), (903, "word " * 15, "x")]
     table = spark.createDataFrame(docs + odd, "doc_id long, text string, start string")
     found = {}
     for r in repeated_passages(table).collect():
@@ -39,3 +39,9 @@ def test_long_text_and_very_common_passage(spark):
     assert sorted(r.doc_id for r in found) == [*range(1, 3000), 5000, 5001]
     assert {r.first_doc_id for r in found} == {0, 5000}
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_word_over_and_over(spark):
+    docs = [(1, "a b " + "word " * 60), (2, "word " * 70 + "c d"), (3, "word " * 15)]
+    found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(2, 1)]
