@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from examflow.llm.words import SHINGLE_WORDS, Words, join_hashes, mix, split_words, text_blocks
 
-MIN_WORDS = 20
-# Words on either side that a cut is compared with. A passage of 51 words holds a whole run in 97 of 100 cases.
-NEIGHBOURS = 4
+# Words that a run has at least, and words that a passage of overlapping runs needs to be reported.
+RUN_WORDS = 20
+MIN_WORDS = 36
+# Words on either side that a cut is compared with.
+NEIGHBOURS = 3
 _LARGEST = np.uint64((1 << 64) - 1)
 
 
@@ -38,7 +40,7 @@ def word_cuts(words: Words, neighbours: int = NEIGHBOURS) -> np.ndarray:
     return np.flatnonzero(smallest)
 
 
-def _runs(docs: DataFrame, min_words: int) -> DataFrame:
+def _runs(docs: DataFrame, run_words: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
@@ -47,7 +49,7 @@ def _runs(docs: DataFrame, min_words: int) -> DataFrame:
                 if not len(cuts):
                     continue
                 text = np.searchsorted(words.bounds, cuts, side="right") - 1
-                to = np.searchsorted(cuts, cuts + min_words)
+                to = np.searchsorted(cuts, cuts + run_words)
                 inside = np.flatnonzero(to < len(cuts))
                 inside = inside[text[to[inside]] == text[inside]]
                 first, last, text = cuts[inside], cuts[to[inside]], text[inside]
@@ -83,15 +85,16 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found.filter(pa.array(docs > keepers))
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of at least ``min_words`` words that a document with a smaller id has too, word for word.
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
+    """Passages that documents with smaller ids have too, word for word, where ``min_words`` words or more are found.
 
     Case and white space don't matter. Null and empty texts have no passages, rows without an
-    id take no part, and repeated rows are the same document. Up to a dozen words at either
-    end of a passage may stay unnoticed. Returns ``doc_id``, ``start`` and ``end`` (characters
+    id take no part, and repeated rows are the same document. A few words at either end
+    of a passage lie outside the cuts and aren't found, so of passages of 51 words nearly all
+    are reported, and of shorter ones fewer. Returns ``doc_id``, ``start`` and ``end`` (characters
     of the text), ``n_words`` and ``first_doc_id``, a document that has it first.
     """
-    runs = _runs(docs.where("doc_id IS NOT NULL"), max(min_words, SHINGLE_WORDS))
+    runs = _runs(docs.where("doc_id IS NOT NULL"), max(run_words, SHINGLE_WORDS))
     # Rows pass in order, one at a time in effect, so a run that very many documents have needs no memory.
     found = runs.repartition("run").sortWithinPartitions("run", "doc_id").mapInArrow(
         _seen_before, "doc_id long, start long, end long, word long, end_word long, first_doc_id long").distinct()
@@ -101,4 +104,4 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     joined = found.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order))
     return joined.groupBy("doc_id", "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("end_word") - F.min("word")).alias("n_words"),
-        F.min("first_doc_id").alias("first_doc_id")).drop("passage")
+        F.min("first_doc_id").alias("first_doc_id")).where(F.col("n_words") >= min_words).drop("passage")

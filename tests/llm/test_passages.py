@@ -23,7 +23,7 @@ def test_passages_are_found_inside_lines_and_wrapped_differently(spark):
         text, middle, k = planted[r.doc_id]
         assert r.doc_id - k <= r.first_doc_id < r.doc_id
         part = text[r.start:r.end]
-        assert part in middle and len(part.split()) == r.n_words >= 20
+        assert part in middle and len(part.split()) == r.n_words >= 36
         found[r.doc_id] = r.n_words
     repeats = [i for i, (_, _, k) in planted.items() if k]
     assert set(found) <= set(repeats)
