@@ -10,6 +10,7 @@ from examflow.functions.cleanse import first_match, upper_trim
 from examflow.functions.dates import as_date, hours_between
 from examflow.operators.latest import latest_per_key
 from examflow.operators.stats import exact_percentiles, ratio, share_pct
+from examflow.plans.histories import daily_utilization
 from examflow.plans.requests import (
     AS_OF,
     CLOSED_STATUSES,
@@ -374,7 +375,16 @@ def bottleneck_fact(state: DataFrame, assignments: DataFrame, appointments: Data
         "internal_pct": ratio(F.col("internal_hours") * 100, total),
         "external_pct": ratio(F.col("external_hours") * 100, total),
     })
-    return root_cause(peer_benchmark(fact))
+    return root_cause(peer_benchmark(fact.join(facility_load(state, assignments), "facility_code", "left")))
+
+
+def facility_load(state: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per facility: examiner capacity used on its latest day, whether that is too much, and its open requests."""
+    used = daily_utilization(assignments).where("is_latest").select(
+        "facility_code", F.col("utilization_pct").alias("facility_utilization_pct"), F.col("is_constrained").alias("facility_constrained"))
+    backlog = state.where("facility_code IS NOT NULL").groupBy("facility_code").agg(
+        F.count(F.when(F.col("request_closed_date").isNull(), 1)).alias("facility_backlog"))
+    return backlog.join(used, "facility_code", "left")
 
 
 def build_bottleneck_fact(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

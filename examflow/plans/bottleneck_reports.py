@@ -113,16 +113,17 @@ def process_efficiency(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
 
 
 def facility_constraints(f: DataFrame, min_requests: int = 20) -> DataFrame:
-    constrained = F.coalesce(F.col("queue_wait_hours") > 72, F.lit(False))
+    constrained = F.coalesce("facility_constrained", F.lit(False))
     agg = f.groupBy("facility_code").agg(
         F.count(F.lit(1)).alias("requests"), _rate(constrained).alias("constraint_rate"),
-        F.count(F.when(F.col("request_closed_date").isNull(), 1)).alias("open_backlog"),
+        F.max("facility_utilization_pct").alias("utilization_pct"), F.max("facility_backlog").alias("open_backlog"),
+        F.avg("queue_wait_hours").cast("double").alias("mean_queue_hours"),
         F.avg(F.when(constrained, F.col("queue_wait_hours"))).cast("double").alias("mean_queue_hours_constrained"))
     return agg.where(F.col("requests") >= min_requests)
 
 
 def facility_capacity(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Per facility with 20+ requests: share queued over 72 hours, open backlog and queue hours."""
+    """Per facility with 20+ requests: examiner capacity used on its latest day, open backlog and queue hours."""
     return facility_constraints(build_bottleneck_fact(spark, folder, as_of))
 
 

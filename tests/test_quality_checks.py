@@ -92,3 +92,18 @@ def test_quartiles_are_those_of_ntile(spark, n):
     rows = spark.range(n).select((F.col("id") * 7 % n).alias("v"), "id")
     found = quartiles(rows, ["v", "id"], "q").withColumn("want", F.ntile(4).over(Window.orderBy("v", "id"))).collect()
     assert len(found) == n and all(r.q == r.want for r in found)
+
+
+def test_bottleneck_fact_knows_its_facility_and_is_stored_once(spark, odd_dir, tmp_path):
+    from examflow.plans import bottleneck_reports, histories
+    fact = loads.load_bottleneck_fact(spark, odd_dir, target=str(tmp_path))
+    used = {r.facility_code: r for r in histories.facility_utilization(spark, odd_dir).where("is_latest").collect()}
+    requests = fact.select("facility_code", "facility_utilization_pct", "facility_constrained").distinct().collect()
+    assert len(requests) > 20
+    for r in requests:
+        latest = used.get(r.facility_code)
+        assert (r.facility_utilization_pct, r.facility_constrained) == ((latest.utilization_pct, latest.is_constrained) if latest else (None, None))
+    assert fact.count() == fact.select("exam_request_id").distinct().count()
+    stored = bottleneck_reports.facility_constraints(fact, 5)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, bottleneck_reports.facility_constraints(
+        bottleneck_reports.build_bottleneck_fact(spark, odd_dir), 5).collect()))
