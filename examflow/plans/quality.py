@@ -367,45 +367,3 @@ def run_assertions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     tables = {"veterans": vets, "requests": state, "fact": fact, "dimension_checks": validate_scd2(dim, ["veteran_ssn"]),
               "probe": probe, "fact_vs_state": in_state}
     return run_assertion_cases(tables, cases)
-
-
-# ---------------------------------------------------------------- assertion history
-
-def assertion_status(history: DataFrame) -> DataFrame:
-    """From a history of assertion results (case_name, category, run_id, executed_at,
-    passed): each case's latest result, whether it is failing, and the pass rate of the
-    case's category over the latest results.
-
-    The latest result per case is a partial aggregate (newest struct per case), and the
-    category rate is a window over that one-row-per-case table.
-    """
-    latest = history.groupBy("case_name").agg(
-        F.max(F.struct("executed_at", "run_id", "category", "passed")).alias("r"))
-    per_case = latest.select("case_name", F.col("r.category").alias("category"), F.col("r.run_id").alias("run_id"),
-                             F.col("r.executed_at").alias("executed_at"), F.col("r.passed").alias("passed"))
-    by_cat = Window.partitionBy("category")
-    return per_case.withColumns({
-        "failing": ~F.coalesce(F.col("passed"), F.lit(False)),
-        "category_cases": F.count(F.lit(1)).over(by_cat),
-        "category_pass_rate": F.avg(F.coalesce(F.col("passed"), F.lit(False)).cast("double")).over(by_cat),
-    })
-
-
-def assertion_stability(history: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Pass rate of each case over the last ``days`` days, and per day, with runs and
-    failures; a case is STABLE at 100%, FLAKY at 80% or more, else UNSTABLE."""
-    start = as_ts(as_of) - F.expr(f"INTERVAL {days} DAYS")
-    recent = history.where((F.col("executed_at") > start) & (F.col("executed_at") <= as_ts(as_of)))
-    ok = F.coalesce(F.col("passed"), F.lit(False))
-    per_case = recent.groupBy("case_name").agg(
-        F.count(F.lit(1)).alias("runs"), F.count(F.when(~ok, 1)).alias("failures"),
-        F.avg(ok.cast("double")).alias("pass_rate"))
-    per_case = per_case.withColumn("stability", first_match(
-        [(F.col("pass_rate") >= 1.0, "STABLE"), (F.col("pass_rate") >= 0.8, "FLAKY")], "UNSTABLE"))
-    per_day = recent.groupBy(F.to_date("executed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("runs"), F.count(F.when(~ok, 1)).alias("failures"),
-        F.avg(ok.cast("double")).alias("pass_rate"))
-    return per_case.select(F.lit("CASE").alias("grain"), F.col("case_name").alias("item"), "runs", "failures", "pass_rate",
-                           "stability").unionByName(
-        per_day.select(F.lit("DAY").alias("grain"), F.col("day").cast("string").alias("item"), "runs", "failures", "pass_rate",
-                       F.lit(None).cast("string").alias("stability")))

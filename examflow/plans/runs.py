@@ -269,17 +269,3 @@ def compliance(runs: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
 def sla_compliance(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Thirty-day duration-target compliance per job, graded, with its trend."""
     return compliance(Extracts(spark, folder).run_history, as_of)
-
-
-def refresh_lag_status(refreshes: DataFrame, as_of) -> DataFrame:
-    """Per refreshed table (table_name, refreshed_at, target_lag_minutes in a refresh log):
-    the newest refresh, the data age at ``as_of`` in minutes against the target lag, and
-    a status (STALE when older than the target, AT_RISK past 80% of it, else FRESH)."""
-    last = refreshes.groupBy("table_name").agg(
-        F.max(F.struct("refreshed_at", "target_lag_minutes")).alias("r"))
-    age = (F.unix_timestamp(as_ts(as_of)) - F.unix_timestamp(F.col("r.refreshed_at"))) / 60.0
-    out = last.select("table_name", F.col("r.refreshed_at").alias("last_refresh"),
-                      F.col("r.target_lag_minutes").alias("target_lag_minutes"), age.alias("age_minutes"))
-    return out.withColumn("status", first_match([
-        (F.col("age_minutes") > F.col("target_lag_minutes"), "STALE"),
-        (F.col("age_minutes") > F.col("target_lag_minutes") * 0.8, "AT_RISK")], "FRESH"))

@@ -78,35 +78,6 @@ def test_loaded_warehouse_passes_its_assertions_on_odd_rows(spark, odd_dir):
     assert res["one fact row per request"]["passed"] and res["one current version per veteran"]["passed"]
 
 
-def test_assertion_status_and_stability(spark):
-    from examflow.plans.quality import assertion_status, assertion_stability
-
-    rows = [("c1", "DQ", 1, "2025-01-01 10:00:00", True), ("c1", "DQ", 2, "2025-01-02 10:00:00", False),
-            ("c2", "DQ", 1, "2025-01-01 10:00:00", True), ("c2", "DQ", 2, "2025-01-02 10:00:00", True),
-            ("c3", "UNIT", 2, "2025-01-02 10:00:00", None),                     # result could not be computed
-            ("c2", "DQ", 0, "2024-11-01 10:00:00", False)]                      # older than the window
-    h = spark.createDataFrame(rows, "case_name string, category string, run_id int, executed_at string, passed boolean")
-    h = h.withColumn("executed_at", F.col("executed_at").cast("timestamp_ntz"))
-    st = {r["case_name"]: r for r in assertion_status(h).collect()}
-    assert st["c1"]["failing"] and not st["c2"]["failing"] and st["c3"]["failing"]
-    assert st["c1"]["category_pass_rate"] == 0.5 and st["c3"]["category_pass_rate"] == 0.0
-    stab = {(r["grain"], r["item"]): r for r in assertion_stability(h, "2025-01-03 00:00:00").collect()}
-    assert stab[("CASE", "c2")]["stability"] == "STABLE" and stab[("CASE", "c2")]["runs"] == 2
-    assert stab[("CASE", "c1")]["stability"] == "UNSTABLE"
-    assert stab[("DAY", "2025-01-02")]["failures"] == 2 and stab[("DAY", "2025-01-01")]["pass_rate"] == 1.0
-
-
-def test_refresh_lag_status(spark):
-    from examflow.plans.runs import refresh_lag_status
-
-    rows = [("a", "2025-01-01 09:00:00", 30), ("a", "2025-01-01 11:50:00", 30), ("b", "2025-01-01 11:35:00", 30),
-            ("c", "2025-01-01 10:00:00", 60)]
-    r = spark.createDataFrame(rows, "table_name string, refreshed_at string, target_lag_minutes int")
-    r = r.withColumn("refreshed_at", F.col("refreshed_at").cast("timestamp_ntz"))
-    got = {x["table_name"]: (x["age_minutes"], x["status"]) for x in refresh_lag_status(r, "2025-01-01 12:00:00").collect()}
-    assert got == {"a": (10.0, "FRESH"), "b": (25.0, "AT_RISK"), "c": (120.0, "STALE")}
-
-
 def test_resolve_master_ids_keeps_unmatched_local_ids(spark):
     from examflow.operators.joins import resolve_master_ids
 
