@@ -23,7 +23,7 @@ from examflow.sources.files import declared_schema, write_by_period
 from examflow.sources.tables import Extracts, read_table
 from examflow.streaming.state import AppendLog, KeyedHistory, KeyedLog, run_available, run_folder
 
-FILES_PER_TRIGGER = 4
+FILES_PER_TRIGGER = 8
 
 
 def _stream_source(spark: SparkSession, df: DataFrame, root: str, schema, deliver: bool = True) -> DataFrame:
