@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from examflow.llm.words import split_words, text_blocks
 
-BLOCK_BYTES = 4 << 20
-KNOWN_WORDS = 4 << 20
+BLOCK_BYTES = 2 << 20
+KNOWN_WORDS = 2 << 20
 _MARKER = b"\x1e"
 _GROUP = 100
 
