@@ -29,7 +29,7 @@ from examflow.llm.words import SHINGLE_WORDS, mix, shingle_sets, split_words, te
 
 PERCENT = 75
 BIN_SHINGLES = 4
-COMMON_AT_LEAST = 64
+COMMON_AT_LEAST = 8
 COMMON_SHINGLES = 1_000_000
 REGION_BYTES = 48 << 20
 REGION_MEMBERS = 8192
@@ -90,15 +90,25 @@ def shingle_sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         sketch, "doc_id long, n_shingles long, node long, bins binary, prefix array<long>")
 
 
-def common_shingles(sketches: DataFrame) -> np.ndarray:
-    """Shingles that very many documents start with; at most ``COMMON_SHINGLES`` of them.
+def common_shingles(sketches: DataFrame, most: int = COMMON_SHINGLES) -> np.ndarray:
+    """Shingles that more than a few documents start with; the commonest ``most`` at the most.
 
-    They only set the order in which shingles are tried, never which links are found.
+    They only set the order in which shingles are tried, never which links are found. How many
+    documents make a shingle common does not rise with the corpus while the list has room, so
+    unrelated documents seldom meet however many there are.
     """
-    total = sketches.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    least = max(COMMON_AT_LEAST, total // COMMON_SHINGLES + 1)
-    rows = sketches.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where(F.col("count") > least)
-    return np.sort(rows.select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    rows = store(sketches.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n")).where(F.col("n") > COMMON_AT_LEAST), "common")
+    # Counts are grouped into steps of an eighth of a doubling, of which there are few.
+    step = F.floor(F.log2("n") * 8)
+    least, kept = None, 0
+    for row in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        kept += row["count"]
+        if kept > most:
+            break
+        least = row.step
+    found = rows.where(step >= least if least is not None else F.lit(False)).select("shingle").toPandas()
+    return np.sort(found["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
 def _rarest_first(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:

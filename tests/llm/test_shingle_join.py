@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from examflow.llm.shingle_join import keep_one_of_each, near_copy_classes
+from examflow.llm.shingle_join import common_shingles, keep_one_of_each, near_copy_classes, pivot_regions, shingle_sketches
 
 
 def shingles(text):
@@ -63,3 +63,13 @@ def test_repeated_rows_clashing_columns_and_empty_table(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 3, None}
     assert near_copy_classes(docs.limit(0)).collect() == []
+
+
+def test_documents_that_share_only_a_common_phrase_do_not_meet(spark):
+    # Made-up texts: every phrase is in 40 of 300 otherwise unrelated documents.
+    phrases = [" ".join(f"p{k}_{i}" for i in range(5)) for k in range(30)]
+    rows = [(i, " ".join(" ".join([*(f"u{i}_{k}_{j}" for j in range(100)), phrases[(i * 4 + k) % 30]]) for k in range(4)))
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    common = common_shingles(shingle_sketches(docs))
+    assert pivot_regions(docs, common, 5, 75).count() < 30
