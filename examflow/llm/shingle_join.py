@@ -164,8 +164,14 @@ def _possible(bins: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
             rows = np.concatenate([rows, folded.sum(axis=2, dtype=np.int16)])
         members = np.concatenate([same, wider])
         for i in range(len(same)):
-            rest = members[i + 1:]
-            fits = _fits(rows[i + 1:], sizes[rest], rows[i], sizes[same[i]], percent)
+            rest, others = members[i + 1:], rows[i + 1:]
+            if found[same[i]]:
+                # Only members without a partner so far can learn anything from this one.
+                alone = ~found[rest]
+                if not alone.any():
+                    continue
+                rest, others = rest[alone], others[alone]
+            fits = _fits(others, sizes[rest], rows[i], sizes[same[i]], percent)
             if fits.any():
                 found[same[i]] = True
                 found[rest[fits]] = True
@@ -195,9 +201,10 @@ def possible_members(regions: DataFrame, nodes: DataFrame, percent: int) -> Data
 
 def join_region(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the members connected by pairs within the threshold."""
-    order = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values = np.concatenate(sets)
     sizes = np.array([len(s) for s in sets])
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
     group = np.arange(len(sets))
     active = np.ones(len(sets), dtype=bool)
     links = []
@@ -207,8 +214,9 @@ def join_region(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[
             return links
         # Members of the smallest group go first: the largest needs no pairs within itself.
         pivot = int(np.flatnonzero(active & (group == groups[np.argmin(members)]))[0])
-        at = np.minimum(np.searchsorted(sets[pivot], order), sizes[pivot] - 1)
-        overlap = np.bincount(owner[sets[pivot][at] == order], minlength=len(sets))
+        lows, highs = np.searchsorted(values, sets[pivot]), np.searchsorted(values, sets[pivot], side="right")
+        holders = np.concatenate([owner[low:high] for low, high in zip(lows.tolist(), highs.tolist())])
+        overlap = np.bincount(holders, minlength=len(sets))
         union = sizes + sizes[pivot] - overlap
         near = 100 * overlap >= percent * union
         for other in np.flatnonzero(near & (group != group[pivot])):

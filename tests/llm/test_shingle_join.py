@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from examflow.llm import shingle_join
 from examflow.llm.shingle_join import common_shingles, keep_one_of_each, near_copy_classes, pivot_regions, shingle_sketches
 
 
@@ -73,3 +75,15 @@ def test_documents_that_share_only_a_common_phrase_do_not_meet(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     common = common_shingles(shingle_sketches(docs))
     assert pivot_regions(docs, common, 5, 75).count() < 30
+
+
+def test_a_group_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
+    compared = []
+    fits = shingle_join._fits
+    monkeypatch.setattr(shingle_join, "_fits", lambda bins, *rest: compared.append(len(bins)) or fits(bins, *rest))
+    rng = np.random.default_rng(2)
+    base = np.sort(rng.integers(0, 1 << 63, 400, dtype=np.uint64) * np.uint64(2))
+    sets = [np.delete(base, i) for i in range(300)]
+    found = shingle_join._possible([shingle_join._histogram(s) for s in sets], np.array([len(s) for s in sets]), 75)
+    assert found.all()
+    assert sum(compared) < 1000
