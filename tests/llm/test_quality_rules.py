@@ -2,7 +2,17 @@ import random
 import re
 from collections import Counter
 
-from examflow.llm.quality_rules import judge_documents, keep_good_documents
+import numpy as np
+import pytest
+
+from examflow.llm.quality_rules import (
+    calibrated_threshold,
+    judge_documents,
+    keep_good_documents,
+    rule_counts,
+    rule_features,
+    usual_range,
+)
 
 
 def counts(text):
@@ -45,6 +55,17 @@ def test_counts_and_verdicts(spark):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in got.values())
 
 
+def test_ranges_and_threshold_come_from_all_rows(spark):
+    counts = rule_counts(spark.createDataFrame([r[:2] for r in made_up_rows()], "doc_id long, text string"))
+    features = rule_features(counts.toPandas())
+    middle, width = usual_range(counts)
+    low, median, high = np.quantile(features, [0.005, 0.5, 0.995], axis=0)
+    assert middle == pytest.approx(median) and width == pytest.approx(np.maximum(high - low, 0.02))
+    scores = [random.Random(i).random() for i in range(1001)]
+    threshold = calibrated_threshold(spark.createDataFrame([(x,) for x in scores], "score double"))
+    assert sum(x > threshold for x in scores) == 5
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "w " * 20), (2, " ".join(map(str, range(80))))], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
