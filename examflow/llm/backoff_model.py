@@ -1,18 +1,19 @@
-"""Log-probability of whole texts under a backoff n-gram model, walked as an automaton.
+"""Log-probability of whole texts under a backoff n-gram model, held as a table of arcs.
 
 The model's states are word histories. An arc reads a word and adds its discounted
 log-probability; where a history has no arc for a word, its failure arc leads to the next
-shorter history and adds a backoff weight. One walk from left to right scores a text.
+shorter history and adds a backoff weight.
 
-Word counts cover every training document. Longer n-grams are counted over the most
-frequent words, and a fixed number of them is kept, so the automaton that tasks share has
-a bounded size. Frequent words' counts are shared the same way; the counts of all other
-words, which grow with the corpus, are joined to the texts that use them.
+Every n-gram that occurs twice or more in the training documents is an arc, over all
+words, so the model grows with the corpus. The words before a position fix its state.
+So the score of a walk is a sum over the n-grams of a text: each adds what its arc gains
+over the failure path, and the backoff weight of the state that it leads to. Tasks share
+a fixed number of the most frequent arcs; all others are joined to the texts that use them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.llm.key_filter import bit_table, is_set
 from examflow.llm.quality_classifier import fold_of
 from examflow.llm.stored import documents_of, store
-from examflow.llm.words import Block, Words, split_words, text_blocks
+from examflow.llm.words import Block, Words, mix, split_words, text_blocks
 
 ORDER = 3
 SHARED_WORDS = 1 << 18
-CORE_BITS = 14
-KEPT_NGRAMS = 1 << 17
+SHARED_NGRAMS = 1 << 19
+FILTER_BITS = 27
 DISCOUNT = 0.7
 FOLDS, HELD_FOLD = 7, 2
 END = np.uint64(0x656E64)
@@ -42,58 +44,57 @@ def tokens_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), bounds
 
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, back = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(back, weights=np.concatenate(counts), minlength=len(found)).astype(np.int64)
+def joined_keys(history: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Key of each n-gram from the keys of all its words but the last, and of all but the first."""
+    return mix(history * np.uint64(0xD6E8FEB86659FD93) + rest * np.uint64(0xA0761D6478BD642F))
 
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """Total of each key over all texts; tasks add up their own keys before the shuffle."""
+def ngrams_of(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from two words on: keys by first word, and the text of each, or -1 across two texts."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    keys = tokens
+    for n in range(2, order + 1):
+        keys = joined_keys(keys[:-1], keys[1:])
+        yield keys, np.where(text[:len(keys)] == text[n - 1:], text[:len(keys)], -1)
+
+
+def _merge(parts: list[np.ndarray]) -> np.ndarray:
+    """Add up the counts, which stand in the last row, of equal columns."""
+    rows = np.concatenate(parts, axis=1)
+    _, first, back = np.unique(rows[0] if len(rows) == 2 else joined_keys(rows[0], rows[1]),
+                               return_index=True, return_inverse=True)
+    merged = rows[:, first]
+    merged[-1] = np.bincount(back, weights=rows[-1], minlength=len(first))
+    return merged
+
+
+def _counted(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], names: list[str]) -> DataFrame:
+    """Total ``n`` of each key over all texts; tasks add up their own keys before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
+        parts: list[np.ndarray] = []
 
         def rows() -> pa.RecordBatch:
-            found, totals = _merge(keys, counts)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(totals)], ["key", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in _merge(parts)], [*names, "n"])
 
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                found, times = np.unique(keys_of(*tokens_of(block)), return_counts=True)
-                keys.append(found)
-                counts.append(times)
-                if sum(map(len, keys)) > PENDING:
-                    merged = _merge(keys, counts)
-                    keys[:], counts[:] = [merged[0]], [merged[1]]
-                    if len(merged[0]) > PENDING // 2:
+                keys = keys_of(*tokens_of(block))
+                parts.append(np.concatenate([keys, np.ones((1, keys.shape[1]), dtype=np.uint64)]))
+                if sum(p.shape[1] for p in parts) > PENDING:
+                    parts[:] = [_merge(parts)]
+                    if parts[0].shape[1] > PENDING // 2:
                         yield rows()
-                        keys.clear()
-                        counts.clear()
-        if keys:
+                        parts.clear()
+        if parts:
             yield rows()
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Vocabulary:
-    """The most frequent words, sorted by hash; the first ``1 << CORE_BITS`` ranks can form n-grams."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-    counts: np.ndarray
-
-    def look_up(self, tokens: np.ndarray) -> np.ndarray:
-        """Rank by frequency of each token, or -1 for a word that is not shared."""
-        if not len(self.hashes):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, self.ranks[at], -1)
+    return docs.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(*names).agg(
+        F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
-    """The most frequent keys, at most ``most`` of them, highest counts first.
+    """The most frequent keys, at most ``most`` of them.
 
     Counts fall into steps of an eighth of a doubling; whole steps are taken while they fit.
     """
@@ -104,177 +105,160 @@ def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
         if kept > most:
             break
         least = row.step
-    return counts.where(step >= least if least is not None else F.lit(False)).toPandas().sort_values(
-        ["n", "key"], ascending=[False, True])
+    return counts.where(step >= least if least is not None else F.lit(False)).toArrow().to_pandas()
+
 
+def count_ngrams(docs: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
+    """``key, history, rest, n`` of every n-gram of ``n`` words that occurs twice or more.
+
+    ``history`` and ``rest`` are the keys of its first and of its last ``n - 1`` words.
+    ``shorter`` has the counts of those: an n-gram can only repeat where both do.
+    """
+    repeated = docs.sparkSession.sparkContext.broadcast(bit_table(shorter.where("n > 1"), FILTER_BITS))
+
+    def parts_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        keys = tokens
+        for keys, _ in ngrams_of(tokens, bounds, n - 1):
+            pass
+        *_, (_, text) = ngrams_of(tokens, bounds, n)
+        known = is_set(repeated.value, keys)
+        at = np.flatnonzero((text >= 0) & known[:-1] & known[1:])
+        return np.stack([keys[at], keys[at + 1]])
+
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            history, rest = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+            key = pa.array(joined_keys(history, rest).view(np.int64))
+            yield pa.RecordBatch.from_arrays([key, *batch.columns], ["key", "history", "rest", "n"])
 
-def shared_vocabulary(counts: DataFrame, size: int) -> Vocabulary:
-    rows = most_frequent(counts, size)
-    hashes = rows["key"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order, rows["n"].to_numpy(dtype=np.int64))
+    return _counted(docs, parts_of, ["history", "rest"]).where("n > 1").mapInArrow(
+        add_key, "key long, history long, rest long, n long")
 
 
-def count_ngrams(docs: DataFrame, words: Vocabulary, n: int, shorter: np.ndarray | None, kept: int) -> dict[int, int]:
-    """The ``kept`` most frequent n-grams of core words that occur twice or more.
+def learn_arcs(docs: DataFrame, order: int = ORDER) -> tuple[list[DataFrame], int, int]:
+    """The whole model: a table ``key, n, weight`` of arcs for each length, the tokens and the distinct words.
 
-    Keys hold ``CORE_BITS`` for each word. From the third word on, both n-grams one word
-    shorter must have been kept.
+    ``weight`` is what reading the n-gram adds to a text's score, over that of its shorter
+    n-grams; for a single word, over that of a word never seen.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, shorter))
-
-    def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        words, shorter = shared.value
-        ranks = words.look_up(tokens)
-        last = len(ranks) - n + 1
-        if last <= 0:
-            return np.zeros(0, dtype=np.uint64)
-        key, whole = np.zeros(last, dtype=np.int64), np.ones(last, dtype=bool)
-        for k in range(n):
-            part = ranks[k:last + k]
-            whole &= (part >= 0) & (part < 1 << CORE_BITS)
-            key = key << CORE_BITS | part
-        # An end closes its text, so it can only come last.
-        ends = np.zeros(len(ranks) + 1, dtype=np.int64)
-        ends[bounds[1:]] = 1
-        passed = np.cumsum(ends)
-        whole &= passed[n - 1:last + n - 1] == passed[:last]
-        key = key[whole]
-        if shorter is not None:
-            key = key[_among(shorter, key >> CORE_BITS) & _among(shorter, key & (1 << CORE_BITS * (n - 1)) - 1)]
-        return key.view(np.uint64)
-
-    rows = most_frequent(store(_counted(docs, keys_of).where("n > 1"), "ngrams"), kept)
-    return dict(zip(rows["key"].tolist(), rows["n"].tolist()))
-
-
-def _among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(keys), dtype=bool)
-    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-
-
-class Automaton:
-    """States, arcs and failure arcs of the kept n-grams, with log10 weights."""
-
-    def __init__(self, words: Vocabulary, ngrams: list[dict[int, int]], total: int, distinct: int):
-        self.words = words
-        self.rare = -np.log10(total + distinct + 1.0)
-        self.single = np.log10(words.counts + 1.0) + self.rare
-        core = min(len(words.counts), 1 << CORE_BITS)
-        chances = [dict(enumerate((10 ** self.single[:core]).tolist()))]
-        histories = dict(enumerate(words.counts[:core].tolist()))
-        states: dict[tuple[int, int], int] = {(0, 0): 0}
-        left: dict[tuple[int, int], tuple[float, float]] = {}
-        for n, counts in enumerate(ngrams, 2):
-            chance = {}
-            for key, count in counts.items():
-                history = (n - 1, key >> CORE_BITS)
-                chance[key] = (count - DISCOUNT) / histories[history[1]]
-                states.setdefault(history, len(states))
-                used, below = left.get(history, (0.0, 0.0))
-                left[history] = used + chance[key], below + chances[-1][key & (1 << CORE_BITS * (n - 1)) - 1]
-            chances.append(chance)
-            histories = counts
-
-        def longest(n: int, key: int) -> int:
-            while (n, key) not in states:
-                n, key = n - 1, key & (1 << CORE_BITS * (n - 1)) - 1
-            return states[n, key]
-
-        self.failure, self.backoff = [0] * len(states), [0.0] * len(states)
-        for (n, key), state in states.items():
-            if n:
-                used, below = left[n, key]
-                self.failure[state] = longest(n - 1, key & (1 << CORE_BITS * (n - 1)) - 1)
-                self.backoff[state] = float(np.log10(max(1 - used, 1e-9) / max(1 - below, 1e-9)))
-        self.arcs: dict[int, tuple[float, int]] = {}
-        for n, chance in enumerate(chances, 1):
-            for key, p in chance.items():
-                state = states[n - 1, key >> CORE_BITS]
-                self.arcs[state << CORE_BITS | key & (1 << CORE_BITS) - 1] = float(np.log10(p)), longest(n, key)
-
-    def walk(self, ranks: list[int]) -> float:
-        """Log-probability of a text, less the single-word part of words outside the core."""
-        arcs, failure, backoff = self.arcs, self.failure, self.backoff
-        total, state, core = 0.0, 0, 1 << CORE_BITS
-        for rank in ranks:
-            if 0 <= rank < core:
-                arc = arcs.get(state << CORE_BITS | rank)
-                while arc is None:
-                    total += backoff[state]
-                    state = failure[state]
-                    arc = arcs.get(state << CORE_BITS | rank)
-                total += arc[0]
-                state = arc[1]
-            else:
-                while state:
-                    total += backoff[state]
-                    state = failure[state]
-        return total
-
-
-def _walked(docs: DataFrame, model: Automaton) -> DataFrame:
-    """Scores so far, and the words whose counts are not shared with the tasks."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    counts = store(_counted(docs, lambda tokens, bounds: tokens[None, :], ["key"]), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    gain = F.log10(F.col("n") + 1.0)
+    level = counts.select("key", "n", (gain + unseen(total, distinct)).alias("chance"), gain.alias("gain"))
+    arcs = []
+    for n in range(2, order + 1):
+        longer = store(count_ngrams(docs, level, n).join(
+            level.select(F.col("key").alias("rest"), F.col("chance").alias("below")), "rest").drop("rest"), "ngrams")
+        left = longer.groupBy(F.col("history").alias("key")).agg(
+            F.sum(F.col("n") - DISCOUNT).alias("used"), F.sum(F.pow(F.lit(10.0), "below")).alias("below"))
+        backoff = F.log10(F.greatest(1 - F.col("used") / F.col("n"), F.lit(1e-9))
+                          / F.greatest(1 - F.col("below"), F.lit(1e-9)))
+        level = store(level.join(left, "key", "left").select("key", "n", "gain", backoff.alias("backoff")), "states")
+        arcs.append(level.select("key", "n", (F.col("gain") + F.coalesce("backoff", F.lit(0.0))).alias("weight")))
+        chance = F.log10((F.col("n") - DISCOUNT) / F.col("times"))
+        states = level.where("backoff IS NOT NULL").select(F.col("key").alias("history"), F.col("n").alias("times"), "backoff")
+        level = store(longer.join(states, "history").select(
+            "key", "n", chance.alias("chance"), (chance - F.col("below") - F.col("backoff")).alias("gain")), "arcs")
+    return [*arcs, level.select("key", "n", F.col("gain").alias("weight"))], total, distinct
+
+
+def unseen(total: int, distinct: int) -> float:
+    """Log10 probability of a word that training never saw."""
+    return -float(np.log10(total + distinct + 1.0))
+
+
+@dataclass
+class SharedArcs:
+    """The most frequent arcs, sorted by key; the last entry stands for all others and adds nothing."""
+
+    keys: np.ndarray
+    gains: np.ndarray
+    weights: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1 for an arc that is not shared."""
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where((at < len(self.keys) - 1) & (self.keys[at] == keys), at, -1)
+
+
+def shared_arcs(arcs: list[DataFrame], words: int, ngrams: int) -> SharedArcs:
+    first, *others = (most_frequent(a, words if not i else ngrams // max(len(arcs) - 1, 1)) for i, a in enumerate(arcs))
+    rows = pd.concat([first, *(o.assign(n=0) for o in others)])
+    keys = rows["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    columns = (keys, np.log10(rows["n"].to_numpy(dtype=float) + 1), rows["weight"].to_numpy(dtype=float))
+    return SharedArcs(*(np.append(c[order], c.dtype.type(0)) for c in columns))
+
+
+def _walked(docs: DataFrame, arcs: list[DataFrame], shared: SharedArcs, rare: float) -> DataFrame:
+    """Scores by the shared arcs, and the keys of each text that may have other arcs."""
+    context = docs.sparkSession.sparkContext
+    longer = arcs[0].where(F.lit(False))
+    for a in arcs[1:]:
+        longer = longer.unionAll(a)
+    model = context.broadcast((shared, bit_table(longer, FILTER_BITS)))
+    order = len(arcs)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        single = np.append(model.single, 0.0)  # rank -1 adds nothing yet
+        shared, known = model.value
         for batch in batches:
-            columns: list[list] = [[] for _ in range(5)]
             for block in text_blocks(batch.column(1)):
                 tokens, bounds = tokens_of(block)
-                ranks = model.words.look_up(tokens)
-                alone = single[ranks]
-                outside = np.where(ranks >= 1 << CORE_BITS, alone, 0.0)
-                for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                    own = ranks[low:high]
-                    rare = tokens[low:high][own < 0].view(np.int64)
-                    row = (high - low, high - low - len(rare), alone[low:high].sum(),
-                           outside[low:high].sum() + model.walk(own.tolist()), rare)
-                    for column, value in zip(columns, row):
-                        column.append(value)
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-                                             ["doc_id", "n_tokens", "n_shared", "base", "walked", "rare"])
+                sizes, at = np.diff(bounds), shared.look_up(tokens)
+                text = np.repeat(np.arange(block.rows), sizes)
+                n_shared = np.bincount(text[at >= 0], minlength=block.rows)
+                base = np.bincount(text, shared.gains[at], block.rows) + sizes * rare
+                score = np.bincount(text, shared.weights[at], block.rows) + sizes * rare
+                owners, others = [text[at < 0]], [tokens[at < 0]]
+                for keys, owner in ngrams_of(tokens, bounds, order):
+                    found = (owner >= 0) & is_set(known, keys)
+                    keys, owner = keys[found], owner[found]
+                    at = shared.look_up(keys)
+                    score += np.bincount(owner, shared.weights[at], block.rows)
+                    owners.append(owner[at < 0])
+                    others.append(keys[at < 0])
+                owner = np.concatenate(owners)
+                ends = np.append(0, np.cumsum(np.bincount(owner, minlength=block.rows)))
+                rest = np.concatenate(others)[np.argsort(owner, kind="stable")].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, block.rows), *map(pa.array, (sizes, n_shared, base, score)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rest))],
+                    ["doc_id", "n_tokens", "n_shared", "base", "walked", "others"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        walk, "doc_id long, n_tokens long, n_shared long, base double, walked double, rare array<long>")
+        walk, "doc_id long, n_tokens long, n_shared long, base double, walked double, others array<long>")
 
 
 def score_texts(docs: DataFrame, order: int = ORDER, shared_words: int = SHARED_WORDS,
-                kept_ngrams: int = KEPT_NGRAMS) -> DataFrame:
+                shared_ngrams: int = SHARED_NGRAMS) -> DataFrame:
     """Log10 probability of every whole text, with the model learned from all but one fold.
 
     Words are split at white space with A-Z lower-cased, and each text closes with an end
     token; an empty or null text is one end. ``base_score`` uses single words only, with
-    one added to every count; ``score`` is that of the automaton. With no training texts
-    both are that of the smoothing alone. Repeated rows are learned and scored each time.
+    one added to every count; ``score`` is that of the backoff model. With no training
+    texts both are that of the smoothing alone. Repeated rows are learned and scored each
+    time. ``shared_words`` and ``shared_ngrams`` set how many arcs tasks hold in memory;
+    they do not change the result.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens, base_score, score``.
     """
     held_out = fold_of(F.col("doc_id"), FOLDS) == HELD_FOLD
-    training = docs.where(~held_out)
-    counts = store(_counted(training, lambda tokens, bounds: tokens), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = shared_vocabulary(counts, shared_words)
-    ngrams: list[dict[int, int]] = []
-    for n in range(2, order + 1):
-        shorter = np.sort(np.array(list(ngrams[-1]), dtype=np.int64)) if ngrams else None
-        ngrams.append(count_ngrams(training, words, n, shorter, kept_ngrams))
-    model = Automaton(words, ngrams, total, distinct)
-    walked = store(_walked(docs, model).withColumn("row", F.monotonically_increasing_id()), "walked")
-    chance = F.log10(F.coalesce("n", F.lit(0)) + 1.0) + float(model.rare)
-    rare = walked.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare_known"), F.sum(chance).alias("rare_score"))
-    more = F.coalesce("rare_score", F.lit(0.0))
-    return walked.join(rare, "row", "left").select(
+    arcs, total, distinct = learn_arcs(docs.where(~held_out), order)
+    shared = shared_arcs(arcs, shared_words, shared_ngrams)
+    walked = store(_walked(docs, arcs, shared, unseen(total, distinct)).withColumn(
+        "row", F.monotonically_increasing_id()), "walked")
+    table = arcs[0]
+    for longer in arcs[1:]:
+        table = table.unionAll(longer.withColumn("n", F.lit(0).cast("long")))
+    more = walked.select("row", F.explode("others").alias("key")).join(table, "key").groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("n_more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"),
+        F.sum("weight").alias("more"))
+    return walked.join(more, "row", "left").select(
         "doc_id", held_out.alias("held_out"), "n_tokens",
-        (F.col("n_shared") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("walked") + more).alias("score"))
+        (F.col("n_shared") + F.coalesce("n_more", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("walked") + F.coalesce("more", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

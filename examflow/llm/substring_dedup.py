@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.llm.key_filter import bit_table, is_set
 from examflow.llm.stored import documents_of, grouped_rows, store
 from examflow.llm.suffix_array import suffix_array
 from examflow.llm.words import prefix_hashes, span_hashes, text_blocks
@@ -67,21 +68,6 @@ def _runs(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.nd
             yield block.first + i, data, cut_runs(data, length)
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """Table of fixed size with the bit of every routing hash set; it may let others pass."""
-    words = keys.groupBy(F.shiftrightunsigned("key", 64 - FILTER_BITS + 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    table = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
-    found = words.toPandas()
-    table[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return table.view(np.uint64)
-
-
-def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
     """Routing hashes of two documents or more."""
 
@@ -100,13 +86,13 @@ def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
 
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
     """``key, piece_id, start, n, doc_id, row``: the runs whose hash several documents may have."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bit_table(_shared_keys(docs, length)))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(_shared_keys(docs, length), FILTER_BITS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, _, runs in _runs(batch.column(1), length):
-                runs = runs[:, _is_set(shared.value, runs[0])]
+                runs = runs[:, is_set(shared.value, runs[0])]
                 if runs.size:
                     rows.append(np.full(runs.shape[1], row))
                     found.append(runs)
@@ -122,13 +108,13 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
 
 def _piece_bytes(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
     """``key, piece_id, piece`` of every run with one of the given hashes, once each."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_bit_table(keys))
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(keys, FILTER_BITS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[int, int], bytes] = {}
             for _, data, runs in _runs(batch.column(0), length):
-                runs = runs[:, _is_set(wanted.value, runs[0])]
+                runs = runs[:, is_set(wanted.value, runs[0])]
                 if runs.size:
                     text = data.tobytes()
                     found.update({(key, piece): text[s:s + n + length - 1] for key, piece, s, n in runs.T.tolist()})

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from examflow.llm.backoff_model import DISCOUNT, score_texts
+from examflow.llm.backoff_model import DISCOUNT, learn_arcs, score_texts
 
 
 def tokens(text):
@@ -61,5 +61,19 @@ def test_scores_equal_definition(spark, shared_words):
             assert r.score == pytest.approx(model.score(text))
 
 
+def test_model_keeps_every_repeated_ngram(spark):
+    # Every text has words of its own, all equally rare, so no arc is more frequent than another.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(12)) + f" w{i}x0 w{i}x1 w{i}x2 w{i}x3") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows}
+    learned = [a.count() for a in learn_arcs(docs.where(docs.doc_id.isin([i for i in held if not held[i]])))[0]]
+    n = sum(not h for h in held.values())
+    assert learned == [12 * n + 1, 3 * n, 2 * n]
+    model = Model([tokens(t) for i, t in rows if not held[i]], 3)
+    texts = dict(rows)
+    for r in score_texts(docs, shared_words=100, shared_ngrams=100).collect():
+        assert r.score == pytest.approx(model.score(tokens(texts[r.doc_id])))
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
