@@ -2,38 +2,41 @@
 
 Equal strings of 50 bytes have the same smallest 16-byte hash inside them. Cutting each
 text into runs of strings with the same smallest hash, and sending each run to that hash,
-brings all equal strings together while most bytes travel about four times at most:
+brings all equal strings together:
 
-1. Hashes seen in one document only are dropped, and equal pieces collapse to one with
-   the smallest document that has it.
-2. Where different pieces meet, a suffix array over them puts equal strings side by side
-   and tells which of them an earlier document has.
-3. Each document gathers its own repeated ranges, and loses the bytes that they cover.
+1. Tables of bits leave out runs whose hash only one text has.
+2. Runs travel as hashes of their bytes. One that an earlier document has too goes whole.
+3. Only where different runs meet, their bytes follow. What no other document has is cut
+   off them; where different pieces are left, a suffix array over them puts equal strings
+   side by side and tells which of them an earlier document has.
+4. Each document gathers its own repeated ranges, and loses the bytes that they cover.
 
-Where very many pieces meet, every string of 50 bytes is routed by itself instead.
+Where very many bytes would meet, every string of 50 bytes is routed by itself instead.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examflow.llm.key_filter import bit_table, is_set
-from examflow.llm.stored import documents_of, grouped_rows, store
+from examflow.llm.stored import documents_of, store, whole_groups
 from examflow.llm.suffix_array import suffix_array
-from examflow.llm.words import prefix_hashes, span_hashes, text_blocks
+from examflow.llm.words import Block, mix, prefix_hashes, span_hashes, text_blocks
 
 LENGTH = 50
 ANCHOR = 16
-FILTER_BITS = 26
+FILTER_BITS = 28
+SLICE_BITS = 10
+PENDING = 1 << 20
 GROUP_BYTES = 1 << 20
 LONGEST_RUN = 512
+COUNT_BITS = 10
 
 
 def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,100 +49,126 @@ def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def cut_runs(data: np.ndarray, length: int) -> np.ndarray:
-    """Runs of a text, by column: routing hash, hash of the run's bytes, start, number of strings."""
-    if len(data) < length:
-        return np.zeros((4, 0), dtype=np.int64)
-    anchor, sums = min(ANCHOR, length), prefix_hashes(data)
-    at = np.arange(len(data) - anchor + 1)
-    keys = _smallest_in_window(span_hashes(sums, at, at + anchor), length - anchor + 1)
-    new = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    starts = np.union1d(np.append(new, 0), np.arange(0, len(keys), LONGEST_RUN)).astype(np.int64)
-    counts = np.diff(np.append(starts, len(keys)))
+def cut_runs(block: Block, length: int) -> np.ndarray:
+    """Runs of a block's texts, by column: text, start in the block, number of strings, routing hash, hash of the bytes."""
+    n = len(block.data) - length + 1
+    if n <= 0:
+        return np.zeros((5, 0), dtype=np.int64)
+    anchor, sums = min(ANCHOR, length), prefix_hashes(block.data)
+    anchors = len(block.data) - anchor + 1
+    keys = _smallest_in_window(span_hashes(sums, slice(anchors), slice(anchor, None)), length - anchor + 1)
+    text = np.repeat(np.arange(block.rows), np.diff(block.offsets))
+    inside = text[:n] == text[length - 1:]
+    new = np.ones(n, dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (text[1:n] != text[:n - 1]) | (inside[1:] != inside[:-1])
+    starts = np.flatnonzero(new)
+    counts = np.diff(np.append(starts, n))
+    starts, counts = starts[inside[starts]], counts[inside[starts]]
+    parts = -(-counts // LONGEST_RUN)
+    if len(parts) and parts.max() > 1:
+        within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_RUN
+        starts, counts = np.repeat(starts, parts) + within, np.minimum(np.repeat(counts, parts) - within, LONGEST_RUN)
     pieces = span_hashes(sums, starts, starts + counts + length - 1)
-    return np.stack([keys[starts].view(np.int64), pieces.view(np.int64), starts, counts])
+    # The smallest of many hashes is small, so it is spread again before it serves as a key.
+    return np.stack([text[starts], starts, counts, mix(keys[starts]).view(np.int64), pieces.view(np.int64)])
 
 
-def _runs(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Row, bytes and runs of every text of a batch."""
-    for block in text_blocks(texts):
-        for i in range(block.rows):
-            data = block.data[block.offsets[i]:block.offsets[i + 1]]
-            yield block.first + i, data, cut_runs(data, length)
+def _at_most_two(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys without the third and later of equal ones."""
+    keys = np.sort(keys)
+    keep = np.ones(len(keys), dtype=bool)
+    keep[2:] = keys[2:] != keys[:-2]
+    return keys[keep]
 
 
-def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
-    """Routing hashes of two documents or more."""
+def _shared_keys(docs: DataFrame, length: int) -> np.ndarray:
+    """Table of bits of the routing hashes that two texts or more have.
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(row, np.unique(runs[0])) for row, _, runs in _runs(batch.column(1), length) if runs.size]
-            if found:
-                at = np.repeat([row for row, _ in found], [len(own) for _, own in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([own for _, own in found])), batch.column(0).take(pa.array(at))],
-                    ["key", "doc_id"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
-    return rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    Hashes travel in slices of their range, each as a list of 32-bit numbers.
+    """
+    low = 64 - SLICE_BITS - 32
 
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[np.ndarray] = []
 
-def _pieces(docs: DataFrame, length: int) -> DataFrame:
-    """``key, piece_id, start, n, doc_id, row``: the runs whose hash several documents may have."""
-    shared = docs.sparkSession.sparkContext.broadcast(bit_table(_shared_keys(docs, length), FILTER_BITS))
+        def slices() -> pa.RecordBatch:
+            found = _at_most_two(np.concatenate(pending))
+            ends = np.searchsorted(found >> np.uint64(64 - SLICE_BITS), np.arange((1 << SLICE_BITS) + 1))
+            numbers = pa.array((found >> np.uint64(low)).astype(np.uint32).view(np.int32))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(1 << SLICE_BITS, dtype=np.int32)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers)],
+                ["slice", "keys"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for row, _, runs in _runs(batch.column(1), length):
-                runs = runs[:, is_set(shared.value, runs[0])]
-                if runs.size:
-                    rows.append(np.full(runs.shape[1], row))
-                    found.append(runs)
-            if rows:
-                at = pa.array(np.concatenate(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, np.concatenate(found, axis=1)), batch.column(0).take(at), batch.column(2).take(at)],
-                    ["key", "piece_id", "start", "n", "doc_id", "row"])
-
-    return docs.select("doc_id", "text", "row").mapInArrow(
-        cut, "key long, piece_id long, start long, n long, doc_id long, row long")
-
-
-def _piece_bytes(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
-    """``key, piece_id, piece`` of every run with one of the given hashes, once each."""
-    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(keys, FILTER_BITS))
+            for block in text_blocks(batch.column(0)):
+                text, _, _, key, _ = cut_runs(block, length)
+                order = np.lexsort((text, key))
+                text, key = text[order], key[order]
+                new = np.ones(len(key), dtype=bool)
+                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+                pending.append(_at_most_two(key[new].view(np.uint64)))
+                if sum(map(len, pending)) > PENDING:
+                    yield slices()
+                    pending.clear()
+        if pending:
+            yield slices()
+
+    def bits(group: pa.Table) -> pa.Table:
+        found = np.sort(group["keys"].combine_chunks().flatten().to_numpy().view(np.uint32))
+        found = found[1:][found[1:] == found[:-1]] >> np.uint32(32 + SLICE_BITS - FILTER_BITS)
+        table = np.zeros(1 << FILTER_BITS - SLICE_BITS, dtype=bool)
+        table[found] = True
+        return pa.table({"slice": group["slice"][:1], "bits": [np.packbits(table, bitorder="little").tobytes()]})
+
+    rows = docs.select("text").mapInArrow(keys, "slice int, keys array<int>").where(F.size("keys") > 0)
+    found = rows.groupBy("slice").applyInArrow(bits, "slice int, bits binary").toArrow()
+    table = np.zeros((1 << SLICE_BITS, 1 << FILTER_BITS - SLICE_BITS - 6), dtype=np.uint64)
+    for at, own in zip(found["slice"].to_pylist(), found["bits"].to_pylist()):
+        table[at] = np.frombuffer(own, dtype=np.uint64)
+    return table.reshape(-1)
+
+
+def _compared_runs(docs: DataFrame, length: int, group_bytes: int) -> DataFrame:
+    """``row, at, whole, key, spot, large`` of runs that an earlier document has, or may have in part.
+
+    ``at`` holds the start in the text and the number of strings. ``whole`` runs are repeats;
+    all others meet a different run of another document, and ``spot`` tells them apart.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_keys(docs, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[int, int], bytes] = {}
-            for _, data, runs in _runs(batch.column(0), length):
-                runs = runs[:, is_set(wanted.value, runs[0])]
-                if runs.size:
-                    text = data.tobytes()
-                    found.update({(key, piece): text[s:s + n + length - 1] for key, piece, s, n in runs.T.tolist()})
-            if found:
-                key, piece = zip(*found)
+            for block in text_blocks(batch.column(1)):
+                runs = cut_runs(block, length)
+                text, start, n, key, piece = runs[:, is_set(shared.value, runs[3])]
+                own = pa.array(text + block.first)
+                at = (start - block.offsets[text] << COUNT_BITS) + n
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array(piece, pa.int64()), pa.array(found.values(), pa.binary())],
-                    ["key", "piece_id", "piece"])
-
-    rows = docs.select("text").mapInArrow(cut, "key long, piece_id long, piece binary")
-    return rows.join(keys.select("key"), "key", "left_semi").dropDuplicates(["key", "piece_id"])
+                    [pa.array(key), pa.array(piece), batch.column(0).take(own), batch.column(2).take(own), pa.array(at)],
+                    ["key", "piece", "doc_id", "row", "at"])
+
+    runs = docs.select("doc_id", "text", "row").mapInArrow(cut, "key long, piece long, doc_id long, row long, at long")
+    same, near = Window.partitionBy("key", "piece"), Window.partitionBy("key")
+    size = F.col("at").bitwiseAND(F.lit((1 << COUNT_BITS) - 1)) + length - 1
+    whole = F.col("doc_id") > F.col("first")
+    met = runs.repartition("key").withColumn("first", F.min("doc_id").over(same)).select(
+        "key", "piece", "row", "at", whole.alias("whole"),
+        ((F.min("piece").over(near) < F.max("piece").over(near)) & (F.min("doc_id").over(near) < F.max("doc_id").over(near))).alias("mixed"),
+        (F.sum(F.when(~whole, size)).over(near) > group_bytes).alias("large"))
+    part = lambda column: F.when(~F.col("whole"), column)
+    return met.where("whole OR mixed").select(
+        "row", "at", "whole", part(F.col("key")).alias("key"), part(F.col("row").bitwiseXOR(F.col("piece"))).alias("spot"),
+        part(F.col("large")).alias("large"))
 
 
 def earlier_strings(pieces: list[bytes], firsts: list[int], length: int) -> list[list[int]]:
     """For each piece, the offsets of strings that a piece of an earlier document has too."""
     found: list[list[int]] = [[] for _ in pieces]
-    times = Counter(s for p in pieces for s in {p[i:i + length] for i in range(len(p) - length + 1)})
-    kept = [k for k, p in enumerate(pieces) if any(times[p[i:i + length]] > 1 for i in range(len(p) - length + 1))]
-    if len(kept) < 2:
-        return found
     symbols: list[int] = []
     owner: list[tuple[int, int]] = []
-    for k in kept:
-        owner += [(k, i) for i in range(len(pieces[k]) + 1)]
-        symbols += [b + 2 for b in pieces[k]] + [1]
+    for k, piece in enumerate(pieces):
+        owner += [(k, i) for i in range(len(piece) + 1)]
+        symbols += [b + 2 for b in piece] + [1]
     run: list[tuple[int, int]] = []
     text = b""
 
@@ -162,44 +191,98 @@ def earlier_strings(pieces: list[bytes], firsts: list[int], length: int) -> list
     return found
 
 
-def _marks(docs: DataFrame, distinct: DataFrame, length: int, group_bytes: int) -> DataFrame:
-    """``key, piece_id, offsets`` of pieces that share some strings with earlier documents."""
-    weights = distinct.groupBy("key").agg(F.count("*").alias("pieces"), F.sum(F.col("n") + length - 1).alias("bytes"))
-    weights = store(weights.where("pieces > 1"), "weights")
-    distinct = store(distinct.drop("n").join(_piece_bytes(docs, weights, length), ["key", "piece_id"]), "piece-bytes")
+def _least_and_most(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest and largest value among the entries of the same group, for every entry."""
+    order = np.argsort(groups, kind="stable")
+    own, values = groups[order], values[order]
+    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    sizes = np.diff(np.append(starts, len(own)))
+    out = np.empty((2, len(own)), dtype=values.dtype)
+    out[:, order] = np.repeat([np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)], sizes, axis=1)
+    return out[0], out[1]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped_rows(batches):
-            found = earlier_strings(group.column("piece").to_pylist(), group.column("first").to_pylist(), length)
-            keep = [k for k, offsets in enumerate(found) if offsets]
-            if keep:
+
+def repeats_among(keys: np.ndarray, docs: np.ndarray, pieces: list[bytes], length: int) -> np.ndarray:
+    """Piece, offset and number of strings of all repeats of an earlier document, by column.
+
+    Pieces with equal strings have the same key.
+    """
+    text = b"".join(pieces)
+    counts = np.array([len(p) - length + 1 for p in pieces])
+    owner = np.repeat(np.arange(len(pieces)), counts)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = np.arange(len(owner)) + owner * (length - 1)
+    sums = prefix_hashes(np.frombuffer(text, dtype=np.uint8))
+    least, most = _least_and_most(span_hashes(sums, place, place + length), docs[owner])
+    shared = np.flatnonzero(least < most)
+    if not len(shared):
+        return np.zeros((3, 0), dtype=np.int64)
+    new = np.append(True, (np.diff(shared) > 1) | (np.diff(owner[shared]) > 0))
+    begin = shared[new]
+    n = np.diff(np.append(np.flatnonzero(new), len(shared)))
+    start, own, at = place[begin], owner[begin], offset[begin]
+    names = span_hashes(sums, start, start + n + length - 1)
+    first, _ = _least_and_most(names, docs[own])
+    whole = docs[own] > first
+    repeats = [np.stack([own[whole], at[whole], n[whole]])]
+    # Of equal pieces one is compared; the key groups with a single piece left are done.
+    _, one, back = np.unique(names, return_index=True, return_inverse=True)
+    few, most = _least_and_most(keys[own[one]], np.arange(len(one)))
+    todo = np.flatnonzero(few < most)
+    todo = todo[np.argsort(keys[own[one[todo]]], kind="stable")]
+    offsets: dict[int, list[int]] = {}
+    for group in np.split(todo, np.flatnonzero(np.diff(keys[own[one[todo]]])) + 1) if len(todo) else ():
+        cut = [text[start[i]:start[i] + n[i] + length - 1] for i in one[group]]
+        offsets |= zip(group.tolist(), earlier_strings(cut, first[one[group]].tolist(), length))
+    rest = [(own[i], at[i] + o, 1) for i in np.flatnonzero(~whole) for o in offsets.get(back[i], ())]
+    return np.concatenate([*repeats, np.array(rest, dtype=np.int64).reshape(-1, 3).T], axis=1)
+
+
+def _partial_repeats(docs: DataFrame, met: DataFrame, length: int) -> DataFrame:
+    """``row, at`` of the repeats in runs that only share some strings with an earlier document."""
+    part = met.where("NOT whole")
+    large = np.array([r.key for r in part.where("large").select("key").distinct().collect()], dtype=np.int64)
+    wanted = docs.sparkSession.sparkContext.broadcast((bit_table(part.select(F.col("spot").alias("key")), FILTER_BITS), large))
+    names = ["key", "doc_id", "row", "at", "piece"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spots, large = wanted.value
+        for batch in batches:
+            row = batch.column(2).to_numpy()
+            for block in text_blocks(batch.column(1)):
+                runs = cut_runs(block, length)
+                text, start, n, key, _ = runs[:, is_set(spots, row[runs[0] + block.first] ^ runs[4])]
+                alone = np.isin(key, large)
+                if alone.any():
+                    times = np.where(alone, n, 1)
+                    within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    text, start, n, key, alone = (np.repeat(c, times) for c in (text, start, n, key, alone))
+                    start, n = start + within, np.where(alone, 1, n)
+                    strings = span_hashes(prefix_hashes(block.data), start, start + length).view(np.int64)
+                    key = np.where(alone, strings, key)
+                data = block.data.tobytes()
+                pieces = [data[s:e] for s, e in zip(start.tolist(), (start + n + length - 1).tolist())]
+                own = pa.array(text + block.first)
                 yield pa.RecordBatch.from_arrays(
-                    [group.column(c).combine_chunks().take(pa.array(keep)) for c in ("key", "piece_id")]
-                    + [pa.array([found[k] for k in keep], pa.list_(pa.int64()))], ["key", "piece_id", "offsets"])
-
-    small = distinct.join(weights.where(F.col("bytes") <= group_bytes).select("key"), "key", "left_semi")
-    by_suffix = small.select("key", "piece_id", "piece", "first").repartition("key").sortWithinPartitions("key").mapInArrow(
-        compare, "key long, piece_id long, offsets array<long>")
-    large = distinct.join(weights.where(F.col("bytes") > group_bytes).select("key"), "key", "left_semi").select(
-        "key", "piece_id", "first", "piece", F.explode(F.expr(f"sequence(1, octet_length(piece) - {length - 1})")).alias("i"))
-    strings = large.select("key", "piece_id", "first", (F.col("i") - 1).cast("long").alias("i"),
-                           F.expr(f"substring(piece, i, {length})").alias("string"))
-    least = strings.groupBy("string").agg(F.min("first").alias("least"))
-    alone = strings.join(least, "string").where("first > least").groupBy("key", "piece_id").agg(
-        F.collect_list("i").alias("offsets"))
-    return by_suffix.unionAll(alone)
-
-
-def _cut_out(data: bytes, ranges: list[dict], length: int) -> tuple[bytes, int, int]:
+                    [pa.array(key), batch.column(0).take(own), batch.column(2).take(own),
+                     pa.array(start - block.offsets[text]), pa.array(pieces, pa.binary())], names)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches):
+            key, doc, row, at = (rows[c].to_numpy() for c in names[:4])
+            piece, offset, n = repeats_among(key, doc, rows["piece"].to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([pa.array(row[piece]), pa.array((at[piece] + offset << COUNT_BITS) + n)], ["row", "at"])
+
+    return docs.select("doc_id", "text", "row").mapInArrow(
+        cut, "key long, doc_id long, row long, at long, piece binary").repartition("key").sortWithinPartitions("key").mapInArrow(
+        compare, "row long, at long")
+
+
+def _cut_out(data: bytes, spots: np.ndarray, length: int) -> tuple[bytes, int, int]:
     change = np.zeros(len(data) + 1, dtype=np.int64)
-    for r in ranges:
-        if r["offsets"] is None:
-            change[r["start"]] += 1
-            change[r["start"] + r["n"] + length - 1] -= 1
-        else:
-            at = np.array(r["offsets"], dtype=np.int64) + r["start"]
-            np.add.at(change, at, 1)
-            np.add.at(change, at + length, -1)
+    start = spots >> COUNT_BITS
+    np.add.at(change, start, 1)
+    np.add.at(change, start + (spots & (1 << COUNT_BITS) - 1) + length - 1, -1)
     gone = np.cumsum(change)[:-1] > 0
     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
     return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone.sum()), spans
@@ -219,28 +302,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, group_bytes: int = GRO
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("doc_id", "text"))
     known = docs.where("doc_id IS NOT NULL")
-    pieces = store(_pieces(known, length), "pieces")
-    distinct = store(pieces.groupBy("key", "piece_id").agg(F.min("doc_id").alias("first"), F.first("n").alias("n")), "distinct")
-    marks = store(_marks(known, distinct, length, group_bytes), "marks")
-    where = ["key", "piece_id"]
-    ranges = pieces.join(distinct.drop("n"), where).join(marks, where, "left").where(
-        "doc_id > first OR offsets IS NOT NULL").select("row", F.struct(
-            "start", "n", F.expr("IF(doc_id > first, NULL, offsets)").alias("offsets")).alias("range"))
-    gathered = ranges.groupBy("row").agg(F.collect_list("range").alias("ranges"))
+    met = store(_compared_runs(known, length, group_bytes), "runs")
+    repeats = met.where("whole").select("row", "at").unionAll(_partial_repeats(known, met, length))
+    gathered = repeats.groupBy("row").agg(F.collect_list("at").alias("spots"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[] for _ in range(5)]
             for text, found in zip(batch.column(1), batch.column(2)):
                 data = text.as_py().encode()
-                kept, removed, spans = _cut_out(data, found.as_py() or [], length)
+                spots = found.values.to_numpy() if found.is_valid else np.zeros(0, dtype=np.int64)
+                kept, removed, spans = _cut_out(data, spots, length)
                 for column, value in zip(columns, (len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept)):
                     column.append(value)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return docs.join(gathered, "row", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return docs.join(gathered, "row", "left").select("doc_id", "text", "spots").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 

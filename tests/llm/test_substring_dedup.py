@@ -1,10 +1,14 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from examflow.llm.substring_dedup import remove_repeats
+from examflow.llm import substring_dedup
+from examflow.llm.substring_dedup import cut_runs, remove_repeats, repeats_among
 from examflow.llm.suffix_array import suffix_array
+from examflow.llm.words import text_blocks
 
 
 def test_suffix_array_equals_sorting():
@@ -53,5 +57,24 @@ def test_removal_equals_definition(spark, group_bytes):
     assert sorted(map(tuple, got), key=key) == sorted(by_definition(rows, 50), key=key)
 
 
+def test_routing_hashes_use_their_whole_range():
+    rng = random.Random(3)
+    texts = pa.array(["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(20)])
+    keys = np.concatenate([cut_runs(block, 50)[3] for block in text_blocks(texts)]).view(np.uint64)
+    shares = np.bincount((keys >> np.uint64(61)).astype(int), minlength=8) / len(keys)
+    assert shares.min() > 0.1
+
+
+def test_only_different_shared_pieces_reach_the_suffix_array(monkeypatch):
+    lengths = []
+    monkeypatch.setattr(substring_dedup, "suffix_array", lambda symbols: lengths.append(len(symbols)) or suffix_array(symbols))
+    passage = bytes(range(60))
+    pieces = [b"left of one" + passage + b"right", b"another" + passage + b"end"]
+    found = repeats_among(np.array([7, 7]), np.array([1, 2]), pieces, 50)
+    assert found.T.tolist() == [[1, 7, 11]] and not lengths
+    found = repeats_among(np.array([7, 7, 7]), np.array([1, 2, 3]), [*pieces, passage[5:] + b"other"], 50)
+    assert sorted(found.T.tolist()) == [[1, 7, 11], *([2, i, 1] for i in range(6))] and lengths == [60 + 55 + 3]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
