@@ -36,6 +36,7 @@ SHARED_WORDS = 1 << 18
 SHARED_NGRAMS = 1 << 19
 FILTER_BITS = 28
 FILTER_SLICES = 10
+PREFIX_BITS = 20
 DISCOUNT = 0.7
 FOLDS, HELD_FOLD = 7, 2
 END = np.uint64(0x656E64)
@@ -253,10 +254,24 @@ class SharedArcs:
     gains: np.ndarray
     weights: np.ndarray
 
+    def __post_init__(self) -> None:
+        # Keys are hashes, so few of them have the same first bits.
+        starts = np.arange((1 << PREFIX_BITS) + 1, dtype=np.uint64)
+        self.starts = np.searchsorted(self.keys[:-1] >> np.uint64(64 - PREFIX_BITS), starts).astype(np.int32)
+
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """Place of each key, or -1 for an arc that is not shared."""
-        at = np.searchsorted(self.keys[:-1], keys)
-        return np.where((at < len(self.keys) - 1) & (self.keys[at] == keys), at, -1)
+        found = np.full(len(keys), -1)
+        prefix = (keys >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)
+        at, end = self.starts[prefix], self.starts[prefix + 1]
+        left = np.flatnonzero(at < end)
+        at, end = at[left], end[left]
+        while len(left):
+            same = self.keys[at] == keys[left]
+            found[left[same]] = at[same]
+            more = ~same & (at + 1 < end)
+            left, at, end = left[more], at[more] + 1, end[more]
+        return found
 
 
 def shared_arcs(arcs: list[DataFrame], words: int, ngrams: int) -> SharedArcs:
@@ -279,8 +294,9 @@ def _walked(docs: DataFrame, repeated: Broadcast[np.ndarray], shared: SharedArcs
         def others() -> list[pa.RecordBatch]:
             rows, keys = map(np.concatenate, zip(*pending))
             pending.clear()
-            first = rows.min(initial=np.iinfo(np.int64).max)
-            table = deal(keys, slices, keys=keys, rows=(rows - first).astype(np.uint32))
+            first = rows.min() if len(rows) else 0
+            rows = rows - first
+            table = deal(keys, slices, keys=keys, rows=rows.astype(np.uint16 if rows.max(initial=0) < 1 << 16 else np.uint32))
             return whole(table.append_column("row", pa.array(np.full(len(table), first))))
 
         def whole(table: pa.Table) -> list[pa.RecordBatch]:
@@ -346,7 +362,9 @@ def _add_arcs(walked: pa.Table, arcs: pa.Table) -> pa.Table:
     keys = unpack(uses["keys"], np.uint64)
     if not len(known) or not len(keys):
         return texts
-    rows = unpack(uses["rows"], np.uint32) + np.repeat(uses["row"].to_numpy(), pc.binary_length(uses["keys"]).to_numpy() // 8)
+    rows = np.concatenate([
+        np.frombuffer(own, dtype=np.uint16 if 4 * len(own) == size else np.uint32) + np.int64(first) for own, size, first in
+        zip(uses["rows"].to_pylist(), pc.binary_length(uses["keys"]).to_pylist(), uses["row"].to_pylist())])
     order = np.argsort(known)
     at = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
     found = known[at] == keys

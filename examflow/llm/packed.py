@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def slice_bits(entries: int, most: int = 1 << 19) -> int:
+def slice_bits(entries: int, most: int = 1 << 21) -> int:
     """Bits of the slice number with which about ``most`` of the entries fall into a slice."""
-    return min(max((entries // most).bit_length(), 4), 16)
+    return min(max((entries // most).bit_length(), 6), 16)
 
 
 def deal(keys: np.ndarray, bits: int, /, **columns: np.ndarray) -> pa.Table:

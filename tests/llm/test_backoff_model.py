@@ -3,10 +3,13 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 from examflow.llm.backoff_model import DISCOUNT, learn_arcs, score_texts
+from examflow.session import checkpoint_dir
 
 
 def tokens(text):
@@ -75,5 +78,26 @@ def test_model_keeps_every_repeated_ngram(spark):
         assert r.score == pytest.approx(model.score(tokens(texts[r.doc_id])))
 
 
+def test_learning_leaves_only_the_model_on_disk(spark):
+    docs = spark.createDataFrame([(i, f"a b c d{i % 7} e") for i in range(50)], "doc_id long, text string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file://"))
+    before = set(folder.iterdir())
+    arcs, *_ = learn_arcs(docs)
+    left = {unquote(urlparse(f).path).rsplit("/", 2)[-2] for a in arcs for f in a.inputFiles()}
+    assert {p.name for p in set(folder.iterdir()) - before if list(p.glob("*.parquet"))} == left
+
+
+def test_frequent_word_is_one_entry_for_each_task(spark):
+    # A word that fills most of a text and one text without any other word meet in the same slice.
+    rows = [(i, "the " * 500 + f"w{i}") for i in range(40)] + [(99, "the")]
+    model = Model([tokens(t) for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2], 3)
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), shared_words=0, shared_ngrams=0).collect()
+    assert len(got) == len(rows)
+    texts = dict(rows)
+    for r in got:
+        if r.doc_id % 10 == 9:
+            assert r.score == pytest.approx(model.score(tokens(texts[r.doc_id])))
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
