@@ -247,8 +247,8 @@ def unseen(total: int, distinct: int) -> float:
 
 
 @dataclass
-class SharedArcs:
-    """The most frequent arcs, sorted by key; the last entry stands for all others and adds nothing."""
+class SortedArcs:
+    """Arcs sorted by key; the last entry stands for all others and adds nothing."""
 
     keys: np.ndarray
     gains: np.ndarray
@@ -260,7 +260,7 @@ class SharedArcs:
         self.starts = np.searchsorted(self.keys[:-1] >> np.uint64(64 - PREFIX_BITS), starts).astype(np.int32)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Place of each key, or -1 for an arc that is not shared."""
+        """Place of each key, or -1 where it has no arc here."""
         found = np.full(len(keys), -1)
         prefix = (keys >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)
         at, end = self.starts[prefix], self.starts[prefix + 1]
@@ -274,16 +274,21 @@ class SharedArcs:
         return found
 
 
-def shared_arcs(arcs: list[DataFrame], words: int, ngrams: int) -> SharedArcs:
+def sorted_arcs(keys: np.ndarray, n: np.ndarray, weights: np.ndarray) -> SortedArcs:
+    order = np.argsort(keys)
+    columns = (keys, np.log10(n + 1.0), weights)
+    return SortedArcs(*(np.append(c[order], c.dtype.type(0)) for c in columns))
+
+
+def shared_arcs(arcs: list[DataFrame], words: int, ngrams: int) -> SortedArcs:
+    """The most frequent arcs."""
     first, *others = (most_frequent(a, words if not i else ngrams // max(len(arcs) - 1, 1)) for i, a in enumerate(arcs))
     rows = pd.concat([first, *(o.assign(n=0) for o in others)])
     keys = rows["key"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    columns = (keys, np.log10(rows["n"].to_numpy(dtype=float) + 1), rows["weight"].to_numpy(dtype=float))
-    return SharedArcs(*(np.append(c[order], c.dtype.type(0)) for c in columns))
+    return sorted_arcs(keys, rows["n"].to_numpy(dtype=float), rows["weight"].to_numpy(dtype=float))
 
 
-def _walked(docs: DataFrame, repeated: Broadcast[np.ndarray], shared: SharedArcs, rare: float, order: int, slices: int) -> DataFrame:
+def _walked(docs: DataFrame, repeated: Broadcast[np.ndarray], shared: SortedArcs, rare: float, order: int, slices: int) -> DataFrame:
     """Scores of each text by the shared arcs, and in slices the keys that may have other arcs with the rows that use them."""
     model = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -365,15 +370,17 @@ def _add_arcs(walked: pa.Table, arcs: pa.Table) -> pa.Table:
     rows = np.concatenate([
         np.frombuffer(own, dtype=np.uint16 if 4 * len(own) == size else np.uint32) + np.int64(first) for own, size, first in
         zip(uses["rows"].to_pylist(), pc.binary_length(uses["keys"]).to_pylist(), uses["row"].to_pylist())])
-    order = np.argsort(known)
-    at = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
-    found = known[at] == keys
-    at = at[found]
+    # Keys of a slice have the same first bits, so these go last.
+    turn = lambda k: k << np.uint64(16) | k >> np.uint64(48)
+    own_arcs = sorted_arcs(turn(known), n, weight)
+    at = own_arcs.look_up(turn(keys))
+    found = at >= 0
+    gains, weights = own_arcs.gains[at[found]], own_arcs.weights[at[found]]
     row, own = np.unique(rows[found], return_inverse=True)
     more = pa.table({
         "row": row, "doc_id": pa.nulls(len(row), pa.int64()), "n_tokens": np.zeros(len(row), dtype=np.int64),
-        "n_known": np.bincount(own[n[at] > 0], minlength=len(row)), "base": np.bincount(own, np.log10(n[at] + 1.0), len(row)),
-        "score": np.bincount(own, weight[at], len(row))})
+        "n_known": np.bincount(own[gains > 0], minlength=len(row)), "base": np.bincount(own, gains, len(row)),
+        "score": np.bincount(own, weights, len(row))})
     return pa.concat_tables([texts, more.cast(texts.schema)])
 
 
