stream_late_request_facts: read each micro-batch and its history once

Symptom: every micro-batch was scanned six times, and the history of its requests was read, joined and deduplicated twice, once for the arrival log and once for the request fact.
Evidence: over 988,732 result rows the job read 18,683,828 rows and shuffled 586 MB.
Fix: the micro-batch is kept while its steps run, and the fact takes the newest row per request from the log rows just written, which now carry the request status.
Effect: at 1 GB of input CPU 1152 -> 1054 s, shuffle 4.33 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.00 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 321 -> 321 MB; at 6 GB of input CPU 11453 -> 6692 s, shuffle 72.88 -> 44.41 GB, spill 0.00 -> 0.00 GB, read 51.72 -> 37.38 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 447 -> 448 MB; with hot keys, at 1 GB of input CPU 1271 -> 980 s, shuffle 4.81 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 739 -> 739 MB.

@@ -223,7 +223,7 @@ def stream_request_change_audit(spark: SparkSession, folder: str, root: str | No
 
 
 CLASS_SCHEMA = ("source_system string, source_record_id string, extraction_timestamp timestamp_ntz, "
-                "exam_request_id string, arrival_class string, days_late int")
+                "exam_request_id string, arrival_class string, days_late int, request_status string")
 
 
 def classify_arrivals(history: DataFrame, late_days: int = 7) -> DataFrame:
@@ -237,7 +237,7 @@ def classify_arrivals(history: DataFrame, late_days: int = 7) -> DataFrame:
     cls = (F.when(first, "NEW").when(changes & (days_late > late_days), "LATE_ARRIVING").when(changes, "UPDATE")
            .otherwise("CURRENT"))
     return history.select("source_system", "source_record_id", "extraction_timestamp", "exam_request_id",
-                          cls.alias("arrival_class"), days_late.cast("int").alias("days_late"))
+                          cls.alias("arrival_class"), days_late.cast("int").alias("days_late"), "request_status")
 
 
 def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None = None, deliver: bool = True) -> DataFrame:
@@ -251,15 +251,17 @@ def stream_late_request_facts(spark: SparkSession, folder: str, root: str | None
                                            "source_record_id string, request_status string", ["exam_request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _history_rows(batch)
-        touched = _request_history(history, rows, batch_id)
-        log.write(classify_arrivals(touched), rows, batch_id)
-        newest = latest_per_key(touched, ["exam_request_id"], ["extraction_timestamp", "source_record_id"],
+        rows = _history_rows(batch).persist()  # read by each of the steps below
+        log.write(classify_arrivals(_request_history(history, rows, batch_id)), rows, batch_id)
+        # The log now holds every row of the touched requests, so the newest ones come from there
+        # and not from a second pass over the history.
+        newest = latest_per_key(log.written(batch_id), ["exam_request_id"], ["extraction_timestamp", "source_record_id"],
                                 ["extraction_timestamp", "source_record_id", "request_status"])
         fact.write(newest, rows, batch_id)
+        rows.unpersist()
 
     run_available(stream, process, f"{root}/checkpoint")
-    return log.current()
+    return log.current().drop("request_status")
 
 
 def late_rows(requests: DataFrame, late_days: int = 7) -> DataFrame:

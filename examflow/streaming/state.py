@@ -53,6 +53,10 @@ class AppendLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{self.PART}={batch_id}")
 
+    def written(self, batch_id: int) -> DataFrame:
+        """Rows that this micro-batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self.PART}={batch_id}")
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
@@ -97,6 +101,10 @@ class KeyedLog:
         self.keys.write(touched.select(*self.key_names).distinct(), batch_id)
         self.rows.write(rows, batch_id)
 
+    def written(self, batch_id: int) -> DataFrame:
+        """Rows of all keys that this micro-batch touched, as it wrote them."""
+        return self.rows.written(batch_id)
+
     def current(self, upto: int | None = None) -> DataFrame:
         part = AppendLog.PART
         newest = self.keys.read_tagged(upto).groupBy(*self.key_names).agg(F.max(part).alias(part))

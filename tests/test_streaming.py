@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from examflow.functions.cleanse import upper_trim
-from examflow.sources.files import write_by_period
+from examflow.sources.files import declared_schema, write_by_period
 from examflow.sources.tables import read_table
 from examflow.streaming import jobs as J
-from examflow.streaming.state import KeyedHistory
+from examflow.streaming.state import AppendLog, KeyedHistory, KeyedLog
 from examflow.plans.warehouse import veteran_dimension
 from tests.compare import duckdb_over
 
@@ -86,6 +86,66 @@ def test_change_audit_and_late_facts_equal_batch_answer(spark, odd_dir, tmp_path
     assert {r[0] for r in late.select("arrival_class").distinct().collect()} >= {"NEW", "UPDATE", "CURRENT"}
 
 
+REQUEST_ROWS = [  # request, month and day of extraction, record, status; made up for these tests
+    ("r1", "03-01", "s3", "closed "), ("r1", "03-01", "s3", "closed "), ("r1", "01-05", "s1", "received"),
+    ("r1", "02-01", "s2", "assigned"), ("r2", "01-07", "s4", "received"), ("r2", "03-09", "s5", None),
+    ("r3", "02-02", "s6", "received"), (None, "02-03", "s7", "received"), (None, "03-03", "s8", "closed")]
+
+
+def request_rows(spark, rows=REQUEST_ROWS):
+    """Extract rows of these requests; r1's first row of March comes twice, and two rows have no request."""
+    few = spark.createDataFrame(rows, "exam_request_id string, day string, source_record_id string, request_status string")
+    known = {"exam_request_id": F.col("exam_request_id"), "source_record_id": F.col("source_record_id"),
+             "request_status": F.col("request_status"), "source_system": F.lit("OMS"),
+             "extraction_timestamp": F.concat(F.lit("2025-"), "day").cast("timestamp_ntz"),
+             "request_received_date": F.lit("2025-01-02").cast("date")}
+    return few.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in declared_schema("exam_request_extracts")])
+
+
+def run_late_months_last(spark, job, folder, root):
+    """Run the job over March, then over the months before it."""
+    rows = request_rows(spark)
+    for part in (rows.where("extraction_timestamp >= '2025-03-01'"), rows.where("extraction_timestamp < '2025-03-01'")):
+        write_by_period(part, f"{root}/source")
+        result = job(spark, folder, root=root, deliver=False)
+    return result
+
+
+def note_writes(monkeypatch):
+    """List of (table, files read for it) that fills with every write of a stream's tables."""
+    writes, write = [], AppendLog.write
+
+    def noted(log, df, batch_id):
+        writes.append((log.path, df.inputFiles()))
+        write(log, df, batch_id)
+
+    monkeypatch.setattr(AppendLog, "write", noted)
+    return writes
+
+
+def test_late_facts_read_the_history_once_per_micro_batch(spark, odd_dir, tmp_path, monkeypatch):
+    writes, root = note_writes(monkeypatch), str(tmp_path / "late")
+    late = run_late_months_last(spark, J.stream_late_request_facts, odd_dir, root)
+    assert [path.removeprefix(f"{root}/") for path, files in writes if any("/history/" in f for f in files)] == ["arrivals/rows"] * 2
+    assert late.columns == ["source_system", "source_record_id", "extraction_timestamp", "exam_request_id", "arrival_class", "days_late"]
+    assert _rows(late, ["exam_request_id", "source_record_id", "arrival_class", "days_late"]) == [
+        ("r1", "s1", "NEW", 3), ("r1", "s2", "LATE_ARRIVING", 30), ("r1", "s3", "LATE_ARRIVING", 58),
+        ("r2", "s4", "NEW", 5), ("r2", "s5", "LATE_ARRIVING", 66), ("r3", "s6", "NEW", 31)]
+    fact = KeyedLog(spark, f"{root}/fact", "exam_request_id string, extraction_timestamp timestamp_ntz, "
+                                           "source_record_id string, request_status string", ["exam_request_id"])
+    found = {r["exam_request_id"]: (r["source_record_id"], r["request_status"]) for r in fact.current().collect()}
+    assert found == {"r1": ("s3", "CLOSED"), "r2": ("s5", None), "r3": ("s6", "RECEIVED")}
+
+
+def test_late_facts_pass_a_micro_batch_without_requests(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "late")
+    write_by_period(request_rows(spark).where("exam_request_id IS NULL"), f"{root}/source")
+    assert J.stream_late_request_facts(spark, odd_dir, root=root, deliver=False).count() == 0
+    write_by_period(request_rows(spark).where("exam_request_id = 'r2'"), f"{root}/source")
+    late = J.stream_late_request_facts(spark, odd_dir, root=root, deliver=False)
+    assert _rows(late, ["source_record_id", "arrival_class"]) == [("s4", "NEW"), ("s5", "LATE_ARRIVING")]
+
+
 def test_batch_metrics_count_each_row_once(spark, odd_dir, tmp_path):
     raw = read_table(spark, odd_dir, "appointment_extracts")
     got = run_in_two_phases(spark, J.stream_batch_metrics, odd_dir, str(tmp_path / "metrics"), raw)
@@ -119,8 +179,6 @@ def test_cancelled_rows_become_deletes(spark, status):
 
 
 def test_keyed_log_takes_each_keys_newest_micro_batch(spark, tmp_path):
-    from examflow.streaming.state import KeyedLog
-
     schema = "k string, v int"
     log = KeyedLog(spark, str(tmp_path / "keyed"), schema, ["k"])
     log.write(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema),
